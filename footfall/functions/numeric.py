@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def double_literal(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def sum_of_squares(terms: Iterable[str]) -> str:
+    """SQL text that adds the squares of the terms, from first to last."""
+    return " + ".join(f"({term}) * ({term})" for term in terms)
+
+
 def ratio_or_zero(numerator: str, denominator: str) -> Column:
     """The quotient of two SQL expressions, or 0 where it is undefined."""
     return F.expr(f"coalesce(try_divide({numerator}, {denominator}), 0D)")

@@ -24,7 +24,7 @@ from footfall.functions.vectors import to_matrix
 from footfall.models.base import Learner, Model, Trial, distinct_fits, require_both_classes
 from footfall.operators.passes import PARTIAL_SUMS, add_up, partial_sum
 from footfall.operators.sampling import row_key
-from footfall.runtime import checkpoint, ship_package
+from footfall.runtime import checkpoint, private_cache, ship_package
 from footfall.settings import DEFAULTS
 
 Job = TypeVar("Job")
@@ -85,7 +85,7 @@ class Shards:
         )
 
     def __enter__(self) -> Shards:
-        self.frame.persist()
+        self.frame = private_cache(self.frame)
         return self
 
     def __exit__(self, *_: object) -> None:

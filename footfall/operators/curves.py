@@ -8,13 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.numeric import ratio_or_zero
+from footfall.functions.numeric import double_literal, ratio_or_zero
 from footfall.operators.joins import Lookup
 from footfall.operators.running import running_totals
 from footfall.settings import DEFAULTS
 
 SHORT_CURVE_POINTS = 200
 
+# 95 % of a normal distribution lie within this many standard deviations of its mean.
+NORMAL_95 = 1.959964
+
 # A model's first level also yields point 0, where nothing is predicted positive.
 _POINTS = "explode(if(levels_so_far = 1, array(0L, 1L), array(levels_so_far))) AS point"
 
@@ -39,6 +42,54 @@ def roc_auc(levels: DataFrame, by: str = "model") -> DataFrame:
     )
 
 
+def auc_interval(levels: DataFrame) -> DataFrame:
+    """Each model's AUC with its standard error and 95 % interval (DeLong et al. 1988).
+
+    A case's placement is the share of the other class that it is ranked correctly against. The AUC
+    is the mean placement of either class, and its variance follows from theirs.
+    """
+    placed = levels.where("positives_total > 1 AND negatives_total > 1").selectExpr(
+        "*",
+        "1 - (negatives_so_far - negatives / 2) / negatives_total AS positives_placed",
+        "(positives_so_far - positives / 2) / positives_total AS negatives_placed",
+    )
+
+    def mean(cases: str, power: int) -> str:
+        return f"sum({cases} * pow({cases}_placed, {power})) / sum({cases})"
+
+    variance = " + ".join(
+        f"greatest({mean(cases, 2)} - pow({mean(cases, 1)}, 2), 0D) / (sum({cases}) - 1)"
+        for cases in ("positives", "negatives")
+    )
+    areas = placed.groupBy("model").agg(
+        F.expr(f"{mean('negatives', 1)} AS auc"), F.expr(f"sqrt({variance}) AS std_error")
+    )
+    margin = f"{double_literal(NORMAL_95)} * std_error"
+    return areas.selectExpr("*", f"greatest(auc - {margin}, 0D) AS low", f"least(auc + {margin}, 1D) AS high")
+
+
+def gains_by_decile(levels: DataFrame) -> DataFrame:
+    """The share of buyers reached by contacting each model's best-scored tenths of the cases, and the lift.
+
+    A tie that straddles a boundary counts in proportion, as if it were broken at random.
+    """
+    wanted = "decile * (positives_total + negatives_total) / 10"
+    surplus = f"(positives_so_far + negatives_so_far - {wanted}) / (positives + negatives)"
+    tenths = "10 * ({}) div (positives_total + negatives_total)"
+    return (
+        levels.where("positives_total > 0")
+        .selectExpr(
+            "*",
+            f"{tenths.format('positives_so_far + negatives_so_far - positives - negatives')} AS passed",
+            f"{tenths.format('positives_so_far + negatives_so_far')} AS reached",
+        )
+        .where("reached > passed")
+        .selectExpr("*", "explode(sequence(int(passed) + 1, int(reached))) AS decile")
+        .selectExpr("model", "decile", f"(positives_so_far - positives * {surplus}) / positives_total AS gain")
+        .selectExpr("*", "gain * 10 / decile AS lift")
+    )
+
+
 def roc_curve(levels: DataFrame) -> DataFrame:
     """False and true positive rates at every distinct score, from the origin. No point is dropped."""
     return levels.selectExpr("*", _POINTS).selectExpr(

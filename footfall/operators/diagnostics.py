@@ -149,3 +149,20 @@ def label_leak_audit(
         F.expr("coalesce(auc IN (0D, 1D), false) AS separates"),
         F.col("feature").isin(list(excluded)).alias("excluded"),
     )
+
+
+def feature_drift(fitted_on: DataFrame, applied_to: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How differently each feature is distributed in the table that a model is applied to.
+
+    `distance` is the exact Kolmogorov-Smirnov statistic: 0 for equal distributions, 1 for disjoint ones.
+    """
+    values = feature_values(fitted_on, columns).withColumn("label", F.lit(0))
+    values = values.union(feature_values(applied_to, columns).withColumn("label", F.lit(1)))
+    # The tables may have been computed by different programs, whose rounding errors are no drift.
+    levels = score_levels(values.withColumn("prob", F.expr("double(float(value))")), by="feature")
+    gap = "abs(try_divide(positives_so_far, positives_total) - try_divide(negatives_so_far, negatives_total))"
+    return levels.groupBy("feature").agg(
+        F.expr("sum(negatives) AS fitted_rows"),
+        F.expr("sum(positives) AS applied_rows"),
+        F.expr(f"max({gap}) AS distance"),
+    )

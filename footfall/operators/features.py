@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.calendar import DAY_MS, utc_date
+from footfall.functions.calendar import DAY_MS
 from footfall.functions.funnel import CART, TRANSACTION, VIEW, any_purchase, count_events
 from footfall.operators.cleaning import ScreenedEvents, with_time_columns
-from footfall.operators.sessions import TIMED_VISITS, mark_session_starts
+from footfall.operators.sessions import mark_session_starts
 from footfall.schemas import FEATURE_TYPES
 from footfall.settings import DEFAULTS
 
@@ -124,25 +124,3 @@ def leak_free_features(log: ScreenedEvents, gap_seconds: int = DEFAULTS.session_
     buyers = purchase_labels(log.where(is_purchase))
     labelled = features.select("visitorid", *model_columns(features)).join(buyers, "visitorid", "left")
     return labelled.fillna({"purchased": 0})
-
-
-def daily_funnel(events: DataFrame) -> DataFrame:
-    """Per UTC day of the clean events: who came, came back, viewed, carted, bought or left a cart."""
-    visits = (
-        events.where(TIMED_VISITS)
-        .groupBy("visitorid", utc_date().alias("event_date"))
-        .agg(
-            count_events(VIEW).alias("views"),
-            count_events(CART).alias("carts"),
-            count_events(TRANSACTION).alias("purchases"),
-        )
-        .withColumn("first_date", F.expr("min(event_date) OVER (PARTITION BY visitorid)"))
-    )
-    return visits.groupBy("event_date").agg(
-        F.expr("count(*) AS visitors"),
-        F.expr("count_if(event_date > first_date) AS returning_visitors"),
-        F.expr("count_if(views > 0) AS viewers"),
-        F.expr("count_if(carts > 0) AS carters"),
-        F.expr("count_if(purchases > 0) AS buyers"),
-        F.expr("count_if(carts > purchases) AS abandoners"),
-    )

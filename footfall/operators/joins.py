@@ -1,4 +1,4 @@
-"""Joins against a table that is usually small but has no fixed bound."""
+"""Joins that avoid shuffling a large table, without broadcasting anything of unknown size."""
 
 from __future__ import annotations
 
@@ -14,6 +14,9 @@ BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 32 * 2**20
 SALTS = 32
 
+# A key filter has at most 2^22 words of 64 bits, which is selective for up to about 50 million keys.
+FILTER_WORD_BITS = 22
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -36,15 +39,27 @@ class Lookup:
     def where(self, condition: str) -> Lookup:
         return Lookup(self.frame.where(condition), self.small)
 
-    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner", skewed: bool = True) -> DataFrame:
-        """Join `rows` (the left side) to this table. Pass `skewed=False` if no key of `rows` can be hot."""
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join `rows`, the left side, to this table. Their columns stay in front and in order."""
         if self.small:
             joined = rows.join(F.broadcast(self.frame), list(on), how)
-        elif skewed:
+        else:
             left = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {SALTS})"))
             right = self.frame.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
             joined = left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
-        else:
-            joined = rows.join(self.frame.hint("merge"), list(on), how)
-        own = rows.columns
-        return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys(own + joined.columns)))
+        return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys(rows.columns + joined.columns)))
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All `rows` whose key occurs in `wanted`, and the rows of a few other keys. Nulls match.
+
+    The keys are summarised in a Bloom filter of bounded size, so `rows` is scanned but not shuffled.
+    The more keys there are, the more other keys get through; no wanted key is ever lost.
+    """
+    fingerprint = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"shiftrightunsigned({fingerprint}, {64 - FILTER_WORD_BITS})")
+    bits = (f"shiftleft(1L, int(shiftright({fingerprint}, {shift}) & 63))" for shift in (0, 6, 12))
+    mask = F.expr(" | ".join(bits))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    matches = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), matches, "left_semi")

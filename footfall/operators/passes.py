@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 PARTIAL_SUMS = "item bigint, piece bigint, amounts array<double>"
 
+FEWEST_ROWS_PER_TASK = 10_000
+MOST_ROWS_PER_TASK = 1_000_000
+
 # Partial sums of at most this many numbers in all are fetched as they are, which saves a shuffle.
 UNMERGED_NUMBERS = 2_000_000
 
@@ -38,6 +42,12 @@ def add_up(partials: DataFrame, numbers: int) -> dict[int, np.ndarray]:
     return {item: np.concatenate(list(parts.values())) for item, parts in pieces.items()}
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions suit repeated passes: one per core, unless they would be tiny or huge."""
+    fewest, most = (math.ceil(rows / size) for size in (MOST_ROWS_PER_TASK, FEWEST_ROWS_PER_TASK))
+    return max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a stored table that has too few partitions for costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

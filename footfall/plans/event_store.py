@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import DAY_MS, period_no
-from footfall.operators.joins import Lookup
+from footfall.operators.joins import Lookup, narrow_to
 from footfall.schemas import EVENT_COLUMNS, EVENT_TYPES, ddl
 from footfall.sources.batch_tables import BatchTable
 
-WEEK_MS = 7 * DAY_MS
-
 
 class EventStore:
     """Distinct events, partitioned by delivery and by the week in which they happened."""
@@ -30,26 +28,23 @@ class EventStore:
         A batch that has been added before is left as it is.
         """
         if self.table.is_new(batch):
-            new = delivery.select(*EVENT_COLUMNS, period_no(WEEK_MS).alias("week")).distinct()
+            new = delivery = delivery.select(*EVENT_COLUMNS)
             if self.table.batches():
-                new = new.subtract(self._possible_repeats(new))
+                new = new.subtract(narrow_to(self.same_weeks(delivery), delivery, EVENT_COLUMNS))
             # Rebalancing gathers each week into few files, and splits a week that is too large for a task.
-            self.table.write(batch, new.hint("rebalance", "week"))
+            self.table.write(batch, new.distinct().withColumn("week", _week()).hint("rebalance", "week"))
         return self.table.read([batch]).select(*EVENT_COLUMNS)
 
-    def same_weeks(self, rows: DataFrame) -> DataFrame:
-        """The stored events of the values of `week` in `rows`. Other partitions are not read."""
-        weeks = [week for (week,) in rows.select("week").distinct().collect()]
+    def same_weeks(self, events: DataFrame) -> DataFrame:
+        """The stored events of the weeks that `events` fall in. Other partitions are not read."""
+        weeks = [week for (week,) in events.select(_week()).distinct().collect()]
         listed = ", ".join(["NULL", *(str(week) for week in weeks if week is not None)])
         wanted = f"week IN ({listed})" + (" OR week IS NULL" if None in weeks else "")
-        return self.table.read().where(wanted).drop("batch")
-
-    def _possible_repeats(self, delivery: DataFrame) -> DataFrame:
-        """The stored events whose fingerprint occurs in the delivery, to be compared in full."""
-        fingerprint = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint")
-        delivered = Lookup.of(delivery.select(fingerprint, "week").distinct())
-        stored = self.same_weeks(delivered.frame).select("*", fingerprint)
-        return delivered.join(stored, ["fingerprint"], "left_semi", skewed=False).drop("fingerprint")
+        return self.table.read().where(wanted).select(*EVENT_COLUMNS)
+
+
+def _week() -> Column:
+    return period_no(7 * DAY_MS)
 
 
 def in_order_of_arrival(history: DataFrame, deliveries: DataFrame) -> Iterator[tuple[int, DataFrame]]:

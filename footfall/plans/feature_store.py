@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import screen_events
 from footfall.operators.features import ACTIVITY_SCHEMA, derive_features, visitor_activity
-from footfall.operators.joins import Lookup
-from footfall.runtime import run_together
+from footfall.operators.joins import Lookup, narrow_to
+from footfall.runtime import checkpoint, run_together
 from footfall.schemas import EVENT_COLUMNS, EVENT_TYPES, ddl
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources.batch_tables import BatchTable, UpsertTable
@@ -42,10 +42,11 @@ class FeatureStore:
             return
         affected = arrived = delivery.select(*EVENT_COLUMNS).where("visitorid IS NOT NULL")
         if applied := self.activity.log.batches():
-            arrived = Lookup.of(self.bots.read(applied)).join(arrived, ["visitorid"], "left_anti")
-            mentioned = Lookup.of(arrived.select("visitorid").distinct())
-            history = mentioned.join(self.events.read(applied).drop("batch"), ["visitorid"], "left_semi")
-            affected = history.union(arrived)
+            known_bots = Lookup.of(self.bots.read(applied))
+            arrived = known_bots.join(arrived, ["visitorid"], "left_anti")
+            history = narrow_to(self.events.read(applied).drop("batch"), arrived, ["visitorid"])
+            # Screening reads its input three times, and the history should be scanned only once.
+            affected = checkpoint(known_bots.join(history, ["visitorid"], "left_anti").union(arrived))
         log = screen_events(affected, self.settings.bot_threshold)
 
         anonymous = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.models.base import Learner, Model
 from footfall.models.mllib import as_learner
-from footfall.models.validation import cross_validate, learning_curve
+from footfall.models.validation import validate
 from footfall.operators import curves, metrics
 from footfall.operators.sampling import class_sizes
 from footfall.runtime import checkpoint, run_together
@@ -35,16 +35,11 @@ def evaluate(
     classifier: Learner | Estimator, train: DataFrame, test: DataFrame, settings: Settings = DEFAULTS
 ) -> Evaluation:
     """Cross-validate any classifier that gives probabilities, trace its learning curve, fit it and score."""
-    learner, seed = as_learner(classifier), settings.seed
+    learner = as_learner(classifier)
     if not all(sizes := class_sizes(test)):
         warnings.warn(f"the test set has {sizes[1]} buyers and {sizes[0]} non-buyers", stacklevel=2)
-    model, folds, curve = run_together(
-        train.sparkSession,
-        [
-            lambda: learner.fit(train),
-            lambda: checkpoint(cross_validate(learner, train, settings.cv_folds, seed)),
-            lambda: learning_curve(learner, train, settings.curve_steps, settings.curve_folds, seed),
-        ],
+    model, (folds, curve) = run_together(
+        train.sparkSession, [lambda: learner.fit(train), lambda: validate(learner, train, settings)]
     )
     predictions = model.transform(test).selectExpr("visitorid AS row_id", "purchased AS label", "prob", "pred")
     return Evaluation(model, predictions, folds, curve)
@@ -111,4 +106,5 @@ def write_model_results(results: DataFrame, output: str) -> None:
         for name, kind in results.dtypes
         if kind == "double"
     )
-    write_csv(results.select("model", *figures).repartition(1).sortWithinPartitions("model"), output, "model_results")
+    one_file = results.select("model", *figures).repartition(1).sortWithinPartitions("model")
+    write_csv(one_file, output, "model_results")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import diagnostics, reduction
-from footfall.operators.features import model_columns
+from footfall.operators.cleaning import screen_events
+from footfall.operators.features import model_columns, user_features
 from footfall.plans import feature_checks
 from footfall.runtime import new_folder
 from footfall.sources.tables import read_table
@@ -47,6 +48,13 @@ def label_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.label_leak_audit(profiles, model_columns(profiles, excluded=()))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far this shop's visitors differ from the profiles, before a model of those is trusted on them."""
+    profiles, columns = _profiles(spark, data_dir)
+    visitors = user_features(screen_events(read_table(spark, data_dir, "shop_events")))
+    return diagnostics.feature_drift(profiles, visitors, columns)
+
+
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features on a common scale."""
     profiles, columns = _profiles(spark, data_dir)

@@ -1,5 +1,7 @@
 """The feature diagnostics in DuckDB's SQL."""
 
+from footfall.queries.events_sql import cleaning_steps
+from footfall.queries.visitors_sql import feature_steps
 from footfall.schemas import FEATURE_COLUMNS
 from footfall.settings import DEFAULTS
 
@@ -10,13 +12,13 @@ def _present(name: str) -> str:
     return f"if(isnan({name}), NULL, {name}::DOUBLE)"
 
 
-def _cells(features: list[str]) -> str:
+def _cells(features: list[str], table: str = "visitor_profiles") -> str:
     """A common table expression `cells` with a row per visitor and feature. `x` is null if missing."""
     names, values = ", ".join(map(repr, features)), ", ".join(map(_present, features))
     return f"""cells AS (
         SELECT visitorid, purchased, unnest([{names}]) AS feature, unnest([{values}]) AS x,
             unnest(range({len(features)})) AS column_no
-        FROM visitor_profiles)"""
+        FROM {table})"""
 
 
 def _z_score(name: str) -> str:
@@ -60,3 +62,19 @@ areas AS (
 SELECT feature, n, auc, coalesce(auc IN (0, 1), false) AS separates,
     feature IN ('total_trans', 'c2p', 'trans_rate') AS excluded
 FROM areas"""
+
+FEATURE_DRIFT = f"""
+WITH {cleaning_steps()}, {feature_steps()},
+both_shops AS (
+    (WITH {_cells(_MODEL_FEATURES)} SELECT feature, x::FLOAT AS x, 0 AS applied FROM cells)
+    UNION ALL
+    (WITH {_cells(_MODEL_FEATURES, "features")} SELECT feature, x::FLOAT, 1 FROM cells)),
+shares AS (
+    SELECT feature, applied,
+        sum(applied) OVER rising / sum(applied) OVER whole AS applied_share,
+        sum(1 - applied) OVER rising / sum(1 - applied) OVER whole AS fitted_share
+    FROM both_shops WHERE x IS NOT NULL
+    WINDOW whole AS (PARTITION BY feature), rising AS (PARTITION BY feature ORDER BY x))
+SELECT feature, count(*) FILTER (applied = 0) AS fitted_rows, count(*) FILTER (applied = 1) AS applied_rows,
+    max(abs(applied_share - fitted_share)) AS distance
+FROM shares GROUP BY feature"""

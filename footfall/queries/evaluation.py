@@ -27,6 +27,16 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.roc_auc(_levels(spark, data_dir))
 
 
+def auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's AUC with a 95 % interval, which shows whether a lead over another model means much."""
+    return curves.auc_interval(_levels(spark, data_dir))
+
+
+def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the buyers a campaign reaches if it contacts each model's best-scored tenths."""
+    return curves.gains_by_decile(_levels(spark, data_dir))
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC curve of every model."""
     return curves.roc_curve(_levels(spark, data_dir))

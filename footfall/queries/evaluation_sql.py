@@ -100,6 +100,29 @@ rates AS (
 rises AS (SELECT *, recall - lag(recall) OVER (PARTITION BY model ORDER BY point) AS rise FROM rates)
 SELECT * EXCLUDE (rise), sum("precision" * rise) OVER (PARTITION BY model) AS average_precision FROM rises"""
 
+GAINS_BY_DECILE = f"""
+WITH {_SCORES},
+placed AS (
+    SELECT model, label, rank() OVER (PARTITION BY model ORDER BY prob DESC) - 1 AS ahead,
+        count(*) OVER (PARTITION BY model, prob) AS tied, count(*) OVER (PARTITION BY model) AS cases
+    FROM scores)
+SELECT model, decile::INT AS decile, avg(least(1, greatest(0, (decile * cases / 10 - ahead) / tied))) AS gain,
+    gain * 10 / decile AS lift
+FROM placed, range(1, 11) tenths (decile) WHERE label = 1 GROUP BY model, decile"""
+
+AUC_INTERVAL = f"""
+WITH {_SCORES}, {_AREAS},
+placed AS (
+    SELECT model, label, mid_rank - rank() OVER (PARTITION BY model, label ORDER BY prob)
+        - (count(*) OVER (PARTITION BY model, label, prob) - 1) / 2 AS others_below
+    FROM ranked)
+SELECT model, auc,
+    sqrt(var_samp(others_below / negatives) FILTER (label = 1) / positives
+        + var_samp(others_below / positives) FILTER (label = 0) / negatives) AS std_error,
+    greatest(auc - 1.959964 * std_error, 0) AS low, least(auc + 1.959964 * std_error, 1) AS high
+FROM placed JOIN areas USING (model) WHERE positives > 1 AND negatives > 1
+GROUP BY model, auc, positives, negatives"""
+
 CALIBRATION = f"""
 WITH {_SCORES}
 SELECT model, len(list_filter(range(1, 10), lambda tenth: tenth / 10 < prob))::INT AS bin,

@@ -12,7 +12,6 @@ from footfall.models.trees import BOOSTED, load_tree_models
 from footfall.operators import cluster_scores, kmeans, segments
 from footfall.operators.cleaning import screen_events
 from footfall.operators.features import model_columns
-from footfall.operators.passes import spread
 from footfall.plans import segmentation
 from footfall.plans.feature_checks import reduce_features
 from footfall.plans.loading import publish_features
@@ -43,7 +42,7 @@ def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the start centres to the data by k-means, so that clusters keep their numbers between runs."""
     fits = kmeans.refine_centres(_vectors(spark, data_dir), _centre_sets(spark, data_dir))
-    return kmeans.centres_table(spark, fits)
+    return kmeans.coordinate_table(spark, fits)
 
 
 def scan_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +62,7 @@ def davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean silhouette of each candidate segmentation: exact up to 10,000 visitors, estimated above."""
-    assigned = kmeans.with_clusters(spread(_vectors(spark, data_dir)), _centre_sets(spark, data_dir))
-    return cluster_scores.silhouette(checkpoint(assigned))
+    return cluster_scores.silhouette(checkpoint(_assigned(spark, data_dir)))
 
 
 def segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:

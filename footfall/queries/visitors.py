@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import audits, features, sessions
+from footfall.operators import audits, features, sessions, trends
 from footfall.operators.cleaning import ScreenedEvents, screen_events
 from footfall.plans.loading import publish_features
 from footfall.runtime import new_folder
@@ -78,7 +78,12 @@ def session_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many visitors came, came back, carted, bought or left a cart behind."""
-    return features.daily_funnel(_log(spark, data_dir).by_visitor())
+    return trends.daily_funnel(_log(spark, data_dir).by_visitor())
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new visitors come back, and buy, in the weeks after."""
+    return trends.weekly_retention(_log(spark, data_dir).rows)
 
 
 def _log(spark: SparkSession, data_dir: str) -> ScreenedEvents:

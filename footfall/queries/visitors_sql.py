@@ -109,3 +109,13 @@ SELECT event_date, count(DISTINCT visitorid) AS visitors,
     count(DISTINCT visitorid) FILTER (event = 'transaction') AS buyers,
     count(DISTINCT visitorid) FILTER (open_carts > 0) AS abandoners
 FROM timed GROUP BY event_date"""
+
+WEEKLY_RETENTION = f"""
+WITH {cleaning_steps()},
+timed AS (
+    SELECT *, date_trunc('week', min(event_date) OVER (PARTITION BY visitorid))::DATE AS cohort
+    FROM clean WHERE visitorid IS NOT NULL AND event_date IS NOT NULL),
+sizes AS (SELECT cohort, count(DISTINCT visitorid) AS size FROM timed GROUP BY cohort)
+SELECT cohort, ((event_date - cohort) // 7)::INT AS weeks_later, count(DISTINCT visitorid) AS visitors,
+    count(DISTINCT visitorid) FILTER (event = 'transaction') AS buyers, visitors / max(size) AS retention
+FROM timed JOIN sizes USING (cohort) GROUP BY 1, 2"""

@@ -61,6 +61,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def private_cache(frame: DataFrame) -> DataFrame:
+    """Cache `frame` for repeated passes. Lost blocks are recomputed; the caller unpersists the result.
+
+    Spark shares one cache entry among equal plans. A filter that is always true makes this plan unique,
+    so a job running beside it neither waits for the entry nor releases it.
+    """
+    return frame.where(f"'{uuid.uuid4().hex}' IS NOT NULL").persist()
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent steps side by side, so that short Spark jobs do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
@@ -69,17 +78,17 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the application's Python tasks, whether or not it is installed there."""
+    """Make this package importable in the application's Python tasks, even where it is not installed."""
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to:
             return
         package = Path(__file__).parent
         if package.is_dir():
-            archive = Path(SparkFiles.getRootDirectory(), "package", f"{package.name}.zip")
+            archive = Path(SparkFiles.getRootDirectory(), "package", f"{package.name}-{uuid.uuid4().hex}.zip")
             archive.parent.mkdir(parents=True, exist_ok=True)
             with zipfile.ZipFile(archive, "w") as bundle:
                 for source in sorted(package.rglob("*.py")):
-                    bundle.writestr(zipfile.ZipInfo(str(source.relative_to(package.parent))), source.read_bytes())
+                    bundle.writestr(str(source.relative_to(package.parent)), source.read_bytes())
             context.addPyFile(str(archive))
         _shipped_to.add(context.applicationId)

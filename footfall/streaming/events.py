@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.calendar import period_no, utc_date
-from footfall.operators.joins import Lookup
+from footfall.functions.calendar import utc_date
+from footfall.operators.joins import Lookup, narrow_to
 from footfall.operators.sessions import TIMED_VISITS, number_spans, session_fragments
-from footfall.plans.event_store import WEEK_MS, EventStore
+from footfall.plans.event_store import EventStore
 from footfall.plans.feature_store import FeatureStore
 from footfall.settings import DEFAULTS, Settings
 from footfall.sources.batch_tables import UpsertTable
@@ -60,11 +60,9 @@ class BotAlerts(_BatchByBatch):
             return
         day = self.alerts.key
         new = self.store.add(batch, events.where(TIMED_VISITS)).withColumn("event_date", utc_date())
-        changed = Lookup.of(new.select(*day, period_no(WEEK_MS).alias("week")).distinct())
-        stored = self.store.same_weeks(changed.frame).withColumn("event_date", utc_date())
-
-        counts = stored.groupBy(*day).agg(F.expr("count(*) AS events")).where(f"events > {self.threshold}")
-        over = Lookup.of(changed.join(counts, day, "left_semi", skewed=False))
+        stored = self.store.same_weeks(new).withColumn("event_date", utc_date())
+        counts = narrow_to(stored, new, day).groupBy(*day).agg(F.expr("count(*) AS events"))
+        over = Lookup.of(counts.where(f"events > {self.threshold}"))
         # Each task passes on only its earliest events of a day, so a crawler's day is no hot key.
         crossings = (
             over.join(stored.select(*day, "timestamp_ms"), day)
@@ -91,9 +89,7 @@ class LiveSessions(_BatchByBatch):
         if not self.sessions.log.is_new(batch):
             return
         new = self.store.add(batch, events.where(TIMED_VISITS))
-        mentioned = Lookup.of(new.select("visitorid").distinct())
-        versions = mentioned.join(self.sessions.versions(), ["visitorid"], "left_semi", skewed=False)
-        known = self.sessions.latest(versions)
+        known = self.sessions.latest(narrow_to(self.sessions.versions(), new, ["visitorid"]))
         spans = known.selectExpr("*", "true AS stored").unionByName(
             session_fragments(new, self.gap_seconds).selectExpr("*", "false AS stored")
         )

@@ -57,7 +57,7 @@ def test_refining_equals_plain_kmeans(spark, request, folder):
 
 
 def test_planted_groups_are_found_also_when_one_is_tiny(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "POINTS_PER_TASK", 5000)
+    monkeypatch.setattr(passes, "MOST_ROWS_PER_TASK", 5000)
     monkeypatch.setattr(passes, "UNMERGED_NUMBERS", 0)
     vectors, groups = blobs([12_000, 6000, 3])
     vectors[groups == 2] *= 20

@@ -17,7 +17,18 @@ from footfall.streaming.events import BotAlerts, EventIngest, LiveFeatures, Live
 from footfall.streaming.feeds import read_deliveries
 from footfall.streaming.monitors import HourlyAudit, ModelMonitor
 from footfall.streaming.scoring import LiveScores
-from tests.support import DAY, HOUR, MONDAY, assert_same_rows, event, event_frame, fetch, run_sql, vector_table
+from tests.support import (
+    DAY,
+    HOUR,
+    MONDAY,
+    assert_same_rows,
+    event,
+    event_frame,
+    fetch,
+    physical_plan,
+    run_sql,
+    vector_table,
+)
 
 # For each job: the table it reads, what it should end up with, and the last table that a batch writes.
 JOBS = {
@@ -119,8 +130,19 @@ def test_snapshots_bound_what_an_upsert_table_reads(spark, tmp_path, monkeypatch
     assert set(fetch(table.versions()).batch) == {6, 7}
 
 
-@pytest.mark.parametrize("name", ["merge_event_batches", "refresh_user_features", "stream_bot_alerts", "stream_sessions"])
+@pytest.mark.parametrize(
+    "name", ["merge_event_batches", "refresh_user_features", "stream_bot_alerts", "stream_sessions"]
+)
 def test_deliveries_too_large_to_broadcast_give_the_same_tables(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "FILTER_WORD_BITS", 1)
     expected = run_sql(getattr(deliveries_sql, name.upper()), odd_dir)
     assert_same_rows(getattr(deliveries, name)(spark, odd_dir), expected)
+
+
+def test_narrowing_keeps_every_wanted_key_without_shuffling_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORD_BITS", 8)
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    kept = joins.narrow_to(rows, rows.where("key IS NULL OR key < 1000"), ["key"])
+    assert kept.where("key IS NULL OR key < 1000").count() == 1000 and kept.count() < 3000
+    assert "hashpartitioning(key" not in physical_plan(kept)

@@ -15,7 +15,7 @@ HEADER = "timestamp,visitorid,event,itemid"
 
 
 def test_columns_bind_by_each_files_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(f"﻿{HEADER}\r\n1,2,view,3\r\n".encode())
+    (tmp_path / "a.csv").write_bytes(f"\ufeff{HEADER}\r\n1,2,view,3\r\n".encode())
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"itemid,event,device,visitorid,timestamp\n6,x,tv,5,4"))
     lines = event_csv.read_event_lines(spark, str(tmp_path))
     rows = lines.select("file_name", "timestamp_ms", "visitorid", "itemid", "device").collect()
@@ -67,7 +67,8 @@ def test_an_export_round_trips_and_replaces_the_previous_one(spark, tmp_path):
 
 
 def test_model_results_are_one_file_with_four_decimals(spark, tmp_path):
-    results = spark.createDataFrame([("b, c", 0.00012, None), ("a", 1.0, -0.56789)], "model string, f1 double, mcc double")
+    rows = [("b, c", 0.00012, None), ("a", 1.0, -0.56789)]
+    results = spark.createDataFrame(rows, "model string, f1 double, mcc double")
     write_model_results(results, str(tmp_path))
     (file,) = (tmp_path / "model_results").glob("*.csv")
     assert file.read_text().splitlines() == ["model,f1,mcc", "a,1.0000,-0.5679", '"b, c",0.0001,']

@@ -9,8 +9,11 @@ import pytest
 
 from footfall import cli, runtime
 from footfall.models.logistic import Logistic
+from footfall.models.trees import load_tree_models
 from footfall.operators.cleaning import screen_events
+from footfall.operators.kmeans import load_centres, with_cluster
 from footfall.operators.metrics import HEADLINE_METRICS
+from footfall.operators.reduction import Projection
 from footfall.plans.forecast import past_and_outcome
 from footfall.plans.scorecards import evaluate
 from footfall.plans.study import run_study
@@ -19,7 +22,20 @@ from footfall.schemas import SEGMENT_TYPES
 from footfall.settings import Settings
 from footfall.sources.event_csv import restore_files
 from footfall.sources.tables import read_table
-from tests.support import DAY, MONDAY, distances, event, event_frame, fetch, model_features, planted, read_export, ridge_optimum, run_sql, vector_frame
+from tests.support import (
+    DAY,
+    MONDAY,
+    distances,
+    event,
+    event_frame,
+    fetch,
+    model_features,
+    planted,
+    read_export,
+    ridge_optimum,
+    run_sql,
+    vector_frame,
+)
 
 # The study's steps with fewer and smaller fits. The learners have their own tests.
 BRIEF = Settings(
@@ -96,6 +112,17 @@ def test_the_study_writes_every_report_and_touches_nothing_else(study, output):
     assert (output / "notes.txt").read_text() == "kept"
 
 
+def test_what_the_study_saved_gives_its_clusters_and_scores_again(spark, study, output):
+    fitted = str(output / "fitted")
+    vectors = Projection.load(f"{fitted}/projection").transform(read_table(spark, str(output), "user_features"))
+    (centres,) = load_centres(read_table(spark, fitted, "centres")).values()
+    boosted = load_tree_models(read_table(spark, fitted, "tree_nodes"))["boosted"]
+    again = fetch(boosted.transform(with_cluster(vectors, centres)), "visitorid").set_index("visitorid")
+    assert again.cluster.to_list() == fetch(study.segmentation.visitors, "visitorid").cluster.to_list()
+    tested = pd.read_parquet(output / "test_predictions.parquet").query("model == 'Boosted Trees'")
+    np.testing.assert_allclose(again.prob[tested.row_id], tested.prob)
+
+
 def test_the_scorecard_agrees_with_its_own_counts(spark, tiny_dir):
     card = classifiers.model_scorecard(spark, tiny_dir).first()
     assert card.test_rows == math.ceil(read_table(spark, tiny_dir, "visitor_vectors").count() / 5)
