@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.numeric import predicted_label
@@ -24,10 +24,17 @@ class Model(ABC):
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `prob`, the purchase probability, and `pred`, the predicted label."""
 
+    def node_table(self, spark: SparkSession) -> DataFrame:
+        """The model's trees in the form that `load_tree_models` reads. Fails if it has none."""
+        raise ValueError(f"this {type(self).__name__} is not made of trees")
+
 
 @dataclass(frozen=True)
 class Trial:
-    """Fit `learner` on the rows that meet the SQL condition `fit_on`; score those that meet `score_on`."""
+    """Fit `learner` on the rows that meet the SQL condition `fit_on`; score those that meet `score_on`.
+
+    The conditions may use `purchased` and columns with few values, such as fold numbers.
+    """
 
     learner: Learner
     fit_on: str
@@ -71,6 +78,10 @@ def distinct_fits(trials: Sequence[Trial]) -> list[tuple[Learner, str]]:
     return list(dict.fromkeys((trial.learner, trial.fit_on) for trial in trials))
 
 
+def training_columns(rows: DataFrame) -> DataFrame:
+    return rows.select(*row_key(rows), "components", "purchased")
+
+
 def with_probability(rows: DataFrame, prob: Column) -> DataFrame:
     return rows.withColumn("prob", prob).withColumn("pred", predicted_label())
 

@@ -2,8 +2,10 @@
 
 Tuning, cross-validation, stacking and learning curves fit hundreds of models on subsets of the same
 rows. Fitting them one by one would read the rows hundreds of times as often. Instead the rows are
-dealt into random shards of bounded size and cached, each row marked with the subsets it belongs to,
-and every pass advances all models.
+dealt into random shards of bounded size and cached, and every pass advances all models.
+
+Subsets are conditions on the label and on marks such as fold numbers. Rows that agree in all of these
+form a cell, so the conditions are evaluated once per cell and a row carries only its cell's number.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.draws import random_index
 from footfall.functions.vectors import to_matrix
-from footfall.models.base import Learner, Model, Trial, distinct_fits, require_both_classes
+from footfall.models.base import Learner, Model, Trial, distinct_fits, require_both_classes, training_columns
 from footfall.operators.passes import PARTIAL_SUMS, add_up, partial_sum
 from footfall.operators.sampling import row_key
 from footfall.runtime import checkpoint, private_cache, ship_package
@@ -31,7 +33,8 @@ Job = TypeVar("Job")
 
 SHARD_ROWS = 50_000
 MIN_SHARDS = 2
-ALL_ROWS = "true"
+MAX_CELLS = 100_000
+ALL_ROWS, NO_ROWS = "true", "false"
 
 # Models are fitted in waves whose largest possible sizes add up to no more than this.
 WAVE_SIZE = 10**8
@@ -40,16 +43,21 @@ WAVE_SIZE = 10**8
 class Shard:
     """The rows of one task."""
 
-    def __init__(self, table: pa.Table, subsets: Sequence[str]) -> None:
+    def __init__(self, table: pa.Table, cells_of: Mapping[str, np.ndarray]) -> None:
         self.table = table
         self.number = table["shard"][0].as_py()
         self.vectors = to_matrix(table["components"])
         self.labels = table["purchased"].to_numpy()
-        self.members = dict(zip(subsets, to_matrix(table["member"]).T, strict=True))
+        self._cells, self._cells_of = table["cell"].to_numpy(), cells_of
+
+    def members(self, condition: str) -> np.ndarray:
+        """The positions of the rows that meet one of the conditions given to `Shards`."""
+        return np.flatnonzero(self._cells_of[condition][self._cells])
 
     def subset(self, condition: str) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors and labels of the rows that meet one of the conditions given to `Shards`."""
-        return self.vectors[self.members[condition]], self.labels[self.members[condition]]
+        """The vectors and labels of those rows."""
+        members = self.members(condition)
+        return self.vectors[members], self.labels[members]
 
 
 class Shards:
@@ -61,27 +69,30 @@ class Shards:
     """
 
     def __init__(self, rows: DataFrame, subsets: Iterable[str], models: int = 1) -> None:
-        self.subsets = list(dict.fromkeys([ALL_ROWS, *subsets]))
-        key = row_key(rows)
-        member = ", ".join(f"({condition}) IS TRUE" for condition in self.subsets)
-        marked = rows.selectExpr(*key, "components", "purchased", f"array({member}) AS member")
-
-        memberships = marked.selectExpr("purchased", "size(components) AS width", "posexplode(member)")
-        census = memberships.where("col").groupBy("pos", "purchased").agg(F.count("*"), F.max("width"))
-        self.sizes, self.width = {condition: [0, 0] for condition in self.subsets}, 0
-        for place, label, size, width in census.collect():
-            self.sizes[self.subsets[place]][label] = size
-            self.width = max(self.width, width)
-
-        ship_package(rows.sparkSession)
-        self._context = rows.sparkSession.sparkContext
+        spark, key = rows.sparkSession, row_key(rows)
+        marks = [name for name in rows.columns if name not in (*key, "components")]
+        cells = _count_cells(rows, marks)
+        conditions = list(dict.fromkeys([ALL_ROWS, *subsets]))
+        meets = f"array({', '.join(f'({condition}) IS TRUE' for condition in conditions)}) AS meets"
+        census = sorted(cells.selectExpr("cell", "purchased", "cell_rows", "width", meets).collect())
+
+        membership = np.array([cell.meets for cell in census], bool).reshape(len(census), len(conditions))
+        by_class = np.array([[cell.cell_rows * (cell.purchased == label) for cell in census] for label in (0, 1)], int)
+        self._cells_of = dict(zip(conditions, membership.T, strict=True))
+        self.sizes = {condition: (by_class @ inside).tolist() for condition, inside in self._cells_of.items()}
+        self.width = max((cell.width for cell in census), default=0)
+
+        ship_package(spark)
+        self._context = spark.sparkContext
         self.count = max(MIN_SHARDS, math.ceil(sum(self.sizes[ALL_ROWS]) / SHARD_ROWS))
         self.lanes = math.ceil(min(models, self._context.defaultParallelism) / self.count)
         self.frame = (
-            marked.withColumn("shard", random_index(self.count, DEFAULTS.seed, "shards", *key))
+            rows.join(F.broadcast(cells), marks)
+            .select(*key, "components", "purchased", "cell")
+            .withColumn("shard", random_index(self.count, DEFAULTS.seed, "shards", *key))
             .withColumn("lane", F.expr(f"explode(sequence(0, {self.lanes - 1}))"))
             .repartitionById(self.count * self.lanes, F.expr(f"int(shard * {self.lanes} + lane)"))
-            .sortWithinPartitions(*key)
+            .sortWithinPartitions(*key, *marks)
         )
 
     def __enter__(self) -> Shards:
@@ -100,7 +111,7 @@ class Shards:
         only: Iterable[int] | None = None,
     ) -> Iterator[DataFrame]:
         """What `work` yields for each job on each shard, or on `only` some. Valid inside the `with` block."""
-        subsets = self.subsets
+        cells_of = self._cells_of
         by_lane = [
             self._context.broadcast({n: job for n, job in jobs.items() if n // self.count % self.lanes == lane})
             for lane in range(self.lanes)
@@ -108,7 +119,7 @@ class Shards:
 
         def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if parts := list(batches):
-                shard = Shard(pa.Table.from_batches(parts).combine_chunks(), subsets)
+                shard = Shard(pa.Table.from_batches(parts).combine_chunks(), cells_of)
                 for number, job in by_lane[shard.table["lane"][0].as_py()].value.items():
                     yield from work(shard, number, job)
 
@@ -156,7 +167,7 @@ class ShardedLearner(Learner):
         return 1
 
     def fit(self, rows: DataFrame) -> ArrayModel:
-        with Shards(rows, []) as shards:
+        with Shards(training_columns(rows), []) as shards:
             require_both_classes(shards.sizes[ALL_ROWS])
             return self.fit_together(shards, [(self, ALL_ROWS)])[0]
 
@@ -172,7 +183,7 @@ class ShardedLearner(Learner):
             model, conditions = job
             for number, condition in conditions:
                 prob = model.probability(shard.subset(condition)[0])
-                scored = shard.table.select(kept).filter(shard.members[condition])
+                scored = shard.table.select(kept).take(shard.members(condition))
                 scored = scored.append_column("trial", [np.full(len(prob), number, np.int32)])
                 yield from scored.append_column("prob", [prob]).to_batches()
 
@@ -187,6 +198,14 @@ class ShardedLearner(Learner):
         return scores
 
 
+def _count_cells(rows: DataFrame, marks: Sequence[str]) -> DataFrame:
+    counts = rows.groupBy(*marks).agg(F.expr("count(*) AS cell_rows"), F.expr("max(size(components)) AS width"))
+    table = counts.limit(MAX_CELLS + 1).toArrow()
+    if len(table) > MAX_CELLS:
+        raise ValueError(f"the columns {', '.join(marks)} have too many values to define subsets by")
+    return rows.sparkSession.createDataFrame(table.append_column("cell", [np.arange(len(table))]))
+
+
 def _waves(shards: Shards, fits: Sequence[tuple[ShardedLearner, str]]) -> Iterator[list]:
     """The fits in groups that are small enough to be broadcast together."""
     wave, load = [], 0.0

@@ -2,6 +2,7 @@
 
 A node table has `node_id`, `model`, `tree_id`, `left_id`, `right_id`, `component` (from 1), `threshold`,
 `cover`, `impurity` and `leaf_value`. A row goes left if its component is at most the threshold.
+Node ids need to be unique only within their tree.
 """
 
 from __future__ import annotations
@@ -118,7 +119,6 @@ class TreeModel(ArrayModel):
         return with_probability(rows, apply_model(rows.sparkSession, TreeModel.probability, self, "double"))
 
     def node_table(self, spark: SparkSession) -> DataFrame:
-        """The model as a table that `load_tree_models` reads."""
         trees = self.trees
         ids = np.arange(len(trees.left))
         leaf = trees.left == ids

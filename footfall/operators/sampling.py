@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from footfall.functions.draws import random_key
 from footfall.settings import DEFAULTS
 
-# After a shuffle within classes, buyers take turns from 0 up and non-buyers from -1 down. The turns have
-# no gaps, so folds dealt by them differ by at most one row within each class and overall.
-DEALING_TURN = "if(purchased = 1, draw - 1, -draw)"
-
 # The random order is cut into 2^12 equal slices, which are numbered by separate tasks.
 _SLICE_BITS = 12
 
@@ -87,11 +83,15 @@ def stratified_split(
     return drawn.select(*rows.columns, F.expr(f"if(draw <= {quota}, 'test', 'train') AS split"))
 
 
-def fold_number(folds: int, turn: str = DEALING_TURN) -> str:
-    """SQL text for the fold, from 0, that a row is dealt to."""
+def fold_number(folds: int) -> str:
+    """SQL text for the fold, from 0, of a row that was shuffled within its class.
+
+    Buyers are dealt from the first fold up and non-buyers from the last fold down, so sizes differ
+    by at most one within each class and overall.
+    """
     if folds < 2:
         raise ValueError(f"at least two folds are needed, not {folds}")
-    return f"int(pmod({turn}, {folds}))"
+    return f"int(pmod(if(purchased = 1, draw - 1, -draw), {folds}))"
 
 
 def stratified_folds(rows: DataFrame, folds: Mapping[str, int], seed: int = DEFAULTS.seed) -> DataFrame:

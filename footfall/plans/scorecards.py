@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.ml import Estimator
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.models.base import Learner, Model
 from footfall.models.mllib import as_learner
+from footfall.models.stacking import Stack
 from footfall.models.validation import validate
 from footfall.operators import curves, metrics
 from footfall.operators.sampling import class_sizes
@@ -29,20 +30,33 @@ class Evaluation:
     predictions: DataFrame
     folds: DataFrame
     learning_curve: DataFrame
+    members: Mapping[str, Evaluation] = field(default_factory=dict)
 
 
 def evaluate(
     classifier: Learner | Estimator, train: DataFrame, test: DataFrame, settings: Settings = DEFAULTS
 ) -> Evaluation:
-    """Cross-validate any classifier that gives probabilities, trace its learning curve, fit it and score."""
+    """Cross-validate any classifier that gives probabilities, trace its learning curve, fit it and score.
+
+    A stack fits its members on the way, so their evaluations come with it.
+    """
     learner = as_learner(classifier)
+    members = learner.members if isinstance(learner, Stack) else {}
     if not all(sizes := class_sizes(test)):
         warnings.warn(f"the test set has {sizes[1]} buyers and {sizes[0]} non-buyers", stacklevel=2)
-    model, (folds, curve) = run_together(
-        train.sparkSession, [lambda: learner.fit(train), lambda: validate(learner, train, settings)]
+    model, (own_tables, *member_tables) = run_together(
+        train.sparkSession,
+        [lambda: learner.fit(train), lambda: validate([learner, *members.values()], train, settings)],
     )
-    predictions = model.transform(test).selectExpr("visitorid AS row_id", "purchased AS label", "prob", "pred")
-    return Evaluation(model, predictions, folds, curve)
+
+    def predictions(fitted: Model) -> DataFrame:
+        return fitted.transform(test).selectExpr("visitorid AS row_id", "purchased AS label", "prob", "pred")
+
+    of_members = {
+        name: Evaluation(model.members[name], predictions(model.members[name]), *tables)
+        for name, tables in zip(members, member_tables, strict=True)
+    }
+    return Evaluation(model, predictions(model), *own_tables, of_members)
 
 
 def publish_scorecards(

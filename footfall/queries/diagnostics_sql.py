@@ -8,13 +8,14 @@ from footfall.settings import DEFAULTS
 _MODEL_FEATURES = [name for name in FEATURE_COLUMNS if name not in DEFAULTS.excluded_features]
 
 
-def _present(name: str) -> str:
-    return f"if(isnan({name}), NULL, {name}::DOUBLE)"
+def present(name: str) -> str:
+    """A column with NaN as null. DuckDB may optimise `isnan` away, because Parquet statistics omit NaN."""
+    return f"if(isfinite({name}), {name}::DOUBLE, NULL)"
 
 
 def _cells(features: list[str], table: str = "visitor_profiles") -> str:
     """A common table expression `cells` with a row per visitor and feature. `x` is null if missing."""
-    names, values = ", ".join(map(repr, features)), ", ".join(map(_present, features))
+    names, values = ", ".join(map(repr, features)), ", ".join(map(present, features))
     return f"""cells AS (
         SELECT visitorid, purchased, unnest([{names}]) AS feature, unnest([{values}]) AS x,
             unnest(range({len(features)})) AS column_no
@@ -22,7 +23,7 @@ def _cells(features: list[str], table: str = "visitor_profiles") -> str:
 
 
 def _z_score(name: str) -> str:
-    x = _present(name)
+    x = present(name)
     scaled = f"({x} - avg({x}) OVER ()) / stddev_pop({x}) OVER ()"
     return f"if(min({x}) OVER () = max({x}) OVER (), 0 * {x}, {scaled}) AS {name}"
 

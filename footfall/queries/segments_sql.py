@@ -1,5 +1,6 @@
 """The queries on candidate segmentations in DuckDB's SQL."""
 
+from footfall.queries.diagnostics_sql import present
 from footfall.queries.explanations_sql import TREE_SCORES
 from footfall.schemas import FEATURE_TYPES, STORED_COMPONENTS
 
@@ -53,9 +54,7 @@ SEGMENT_SIZES = f"""
 WITH {_NAMED}
 SELECT k, segment, count(*)::INT AS clusters, sum(visitors)::BIGINT AS visitors FROM named GROUP BY ALL"""
 
-_NAN_AS_NULL = ", ".join(
-    f"if(isnan({name}), NULL, {name}) AS {name}" for name, kind in FEATURE_TYPES.items() if kind == "double"
-)
+_NAN_AS_NULL = ", ".join(f"{present(name)} AS {name}" for name, kind in FEATURE_TYPES.items() if kind == "double")
 
 WRITE_SEGMENTS_CSV = f"""
 WITH {_NAMED}

@@ -24,7 +24,6 @@ _shipped_to: set[str] = set()
 
 def session_builder(app_name: str = "footfall") -> SparkSession.Builder:
     """A session builder with the recommended options. No result depends on them."""
-    state_store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
@@ -32,7 +31,6 @@ def session_builder(app_name: str = "footfall") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.streaming.stateStore.providerClass", state_store)
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.calendar import hour_start
 from footfall.functions.funnel import CART, TRANSACTION, VIEW, count_events, funnel_stage
@@ -13,6 +13,9 @@ from footfall.operators.metrics import outcome_totals
 from footfall.sources.batch_tables import UpsertTable
 from footfall.streaming.feeds import StreamingJob, upsert_into
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class HourlyAudit(StreamingJob):
     """Volume, funnel mix and missing values of the raw feed, per UTC hour of event time.
@@ -47,7 +50,7 @@ class ModelMonitor(StreamingJob):
     """Confusion counts, F1 and Brier score of every model, as its scored cases arrive.
 
     A case counts once however late it is repeated, so the state holds a key for each model and case.
-    Use the RocksDB state store, as `session_builder` does, to keep those keys off the heap.
+    Unless the session names a state store, RocksDB is used, which keeps those keys off the heap.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -56,6 +59,17 @@ class ModelMonitor(StreamingJob):
             f1 double, brier double"""
         self.figures = UpsertTable(spark, f"{folder}/figures", schema, ["model"])
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        conf = stream.sparkSession.conf
+        if conf.get(_STATE_STORE, None):
+            return super().start(stream, every)
+        # A query copies the session's options when it starts, so other queries are not affected.
+        conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return super().start(stream, every)
+        finally:
+            conf.unset(_STATE_STORE)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         figures = (
             stream.dropDuplicates(["model", "row_id"])

@@ -12,7 +12,7 @@ def spark(tmp_path_factory):
         session_builder("footfall-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "2g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Results are in UTC whatever the session's zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
@@ -39,7 +39,7 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def many_partitions(spark):
     """Keep small shuffles apart, as large ones would be."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

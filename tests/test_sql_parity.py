@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,11 +18,23 @@ def statement_of(query):
 STATED = {name: query for name, query in ready_made_queries().items() if statement_of(query)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, tiny_dir, name):
-    assert_same_rows(STATED[name](spark, tiny_dir), run_sql(statement_of(STATED[name]), tiny_dir))
+@pytest.fixture(scope="module", params=["tiny_dir", "odd_dir"], ids=["sample", "awkward"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, many_partitions):
+    """The queries of the selected tests, started side by side: alone, each would leave most cores idle."""
+    selected = {test.callspec.params["name"] for test in request.session.items if test.path == request.path}
+
+    def run(name):
+        return STATED[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, odd_dir, many_partitions, name):
-    assert_same_rows(STATED[name](spark, odd_dir), run_sql(statement_of(STATED[name]), odd_dir))
+def test_the_query_equals_its_sql(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(statement_of(STATED[name]), data_dir))
