@@ -62,6 +62,10 @@ class Trees:
 
         return cls(*(joined(field.name) for field in fields(cls)))
 
+    @property
+    def is_leaf(self) -> np.ndarray:
+        return self.left == np.arange(len(self.left))
+
     def leaves(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree in turn, the leaf that each row reaches."""
         cells, row_starts = vectors.ravel(), np.arange(len(vectors)) * vectors.shape[1]
@@ -120,8 +124,7 @@ class TreeModel(ArrayModel):
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         trees = self.trees
-        ids = np.arange(len(trees.left))
-        leaf = trees.left == ids
+        ids, leaf = np.arange(len(trees.left)), trees.is_leaf
         nodes = {
             "node_id": ids,
             "model": pa.repeat(self.kind, len(ids)),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from footfall.functions.numeric import double_literal, present_value
 from footfall.operators.curves import roc_auc, score_levels
 from footfall.operators.moments import complete_moments, pair_moments
 from footfall.operators.running import running_totals
+from footfall.runtime import small_table
 from footfall.settings import DEFAULTS
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -38,8 +38,7 @@ def require_columns(frame: DataFrame, columns: Sequence[str]) -> None:
 def feature_names(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per feature with its `position` from 1, so that a feature without values is still reported."""
     require_columns(frame, columns)
-    names = pa.table({"feature": list(columns), "position": pa.array(range(1, len(columns) + 1), pa.int32())})
-    return frame.sparkSession.createDataFrame(names)
+    return small_table(frame.sparkSession, enumerate(columns, 1), "position int, feature string")
 
 
 def feature_values(frame: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
@@ -130,9 +129,12 @@ def variance_inflation(frame: DataFrame, columns: Sequence[str], high: float = D
         slopes = np.linalg.lstsq(moments.correlations[np.ix_(others, others)], links, rcond=_NEGLIGIBLE)[0]
         explained[feature] = links @ slopes
     r2 = np.where(explained > 1 - _NEGLIGIBLE, 1.0, np.maximum(explained, 0.0))
-    vif = 1 / (1 - r2 + VIF_FLOOR)
-    table = pa.table({"feature": list(columns), "r2": r2, "vif": vif, "high_vif": vif > high})
-    return frame.sparkSession.createDataFrame(table).where(F.lit(moments.rows >= 2))
+    rows = zip(columns, r2, strict=True) if moments.rows >= 2 else []
+    return (
+        small_table(frame.sparkSession, rows, "feature string, r2 double")
+        .withColumn("vif", 1 / (1 - F.col("r2") + VIF_FLOOR))
+        .withColumn("high_vif", F.col("vif") > high)
+    )
 
 
 def label_leak_audit(

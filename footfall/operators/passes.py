@@ -4,42 +4,41 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 
-PARTIAL_SUMS = "item bigint, piece bigint, amounts array<double>"
+# The numbers travel as bytes, which the JVM passes on without converting them one by one.
+PARTIAL_SUMS = "item bigint, start bigint, amounts binary"
 
 FEWEST_ROWS_PER_TASK = 10_000
 MOST_ROWS_PER_TASK = 1_000_000
 
 # Partial sums of at most this many numbers in all are fetched as they are, which saves a shuffle.
-UNMERGED_NUMBERS = 2_000_000
+UNMERGED_NUMBERS = 4_000_000
 
-# Long arrays travel in pieces of this length, so that no reducer has to add up a whole one.
-_PIECE = 16_384
+# Long arrays are cut into pieces of this length, so that no reducer has to add up a whole one.
+_PIECE = 8_192
 
 
-def partial_sum(item: int, amounts: np.ndarray) -> pa.RecordBatch:
+def partial_sum(item: int, amounts: np.ndarray, start: int = 0) -> pa.RecordBatch:
     """One task's share of the array numbered `item`, as rows of `PARTIAL_SUMS`."""
-    starts = np.arange(0, amounts.size, _PIECE)
-    pieces = pa.ListArray.from_arrays([*starts, amounts.size], amounts.astype(float, copy=False).ravel())
-    return pa.record_batch({"item": np.full(len(starts), item), "piece": starts, "amounts": pieces})
+    flat = amounts.astype(float, copy=False).ravel()
+    offsets = np.arange(0, len(flat), _PIECE)
+    pieces = [flat[offset : offset + _PIECE].tobytes() for offset in offsets]
+    return pa.record_batch({"item": np.full(len(pieces), item), "start": start + offsets, "amounts": pieces})
 
 
 def add_up(partials: DataFrame, numbers: int) -> dict[int, np.ndarray]:
     """The flat total of each item, given partial sums that hold at most `numbers` values in all."""
     if numbers > UNMERGED_NUMBERS:
-        total = vector_to_array(Summarizer.sum(array_to_vector("amounts")))
-        partials = partials.groupBy("item", "piece").agg(total.alias("amounts"))
-    table = partials.toArrow().sort_by([("item", "ascending"), ("piece", "ascending")])
-    pieces: dict[int, dict] = defaultdict(lambda: defaultdict(float))
-    for item, piece, amounts in zip(*table.columns, strict=True):
-        pieces[item.as_py()][piece.as_py()] += amounts.values.to_numpy()
-    return {item: np.concatenate(list(parts.values())) for item, parts in pieces.items()}
+        partials = partials.repartition("item", "start").mapInArrow(_merge, PARTIAL_SUMS)
+    pieces = defaultdict(list)
+    for (item, _), total in sorted(_piece_totals(partials.toArrow().to_batches()).items()):
+        pieces[item].append(total)
+    return {item: np.concatenate(parts) for item, parts in pieces.items()}
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
@@ -52,3 +51,16 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a stored table that has too few partitions for costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, "visitorid")
+
+
+def _piece_totals(batches: Iterable[pa.RecordBatch]) -> dict[tuple[int, int], np.ndarray]:
+    totals: dict = defaultdict(float)
+    for batch in batches:
+        for row in batch.to_pylist():
+            totals[row["item"], row["start"]] += np.frombuffer(row["amounts"])
+    return totals
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (item, start), total in _piece_totals(batches).items():
+        yield partial_sum(item, total, start)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.runtime import small_table
+
 # An upsert table is rewritten in full once in this many batches, which bounds what a reader must merge.
 BATCHES_PER_SNAPSHOT = 16
 
@@ -45,7 +47,7 @@ class BatchTable:
         """The rows of the given batches, by default all complete ones, with their `batch` number."""
         folders = [f"{self.path}/batch={batch}" for batch in (self.batches() if batches is None else batches)]
         if not folders:
-            return self.spark.createDataFrame([], self.schema).where("false")
+            return small_table(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
 
