@@ -36,8 +36,8 @@ MIN_SHARDS = 2
 MAX_CELLS = 100_000
 ALL_ROWS, NO_ROWS = "true", "false"
 
-# Models are fitted in waves whose largest possible sizes add up to no more than this.
-WAVE_SIZE = 10**8
+# Models are fitted in waves of about this many tree nodes, some 400 MB, which bounds what is broadcast.
+WAVE_SIZE = 10**7
 
 
 class Shard:
@@ -64,11 +64,11 @@ class Shards:
     """Training rows dealt at random into cached partitions, in an order that depends only on their keys.
 
     While there are fewer shards than cores, each shard is repeated in several lanes that divide the
-    `models` among them. `sizes` holds the non-buyers and buyers of each subset, and `width` the
+    `jobs` among them. `sizes` holds the non-buyers and buyers of each subset, and `width` the
     number of components.
     """
 
-    def __init__(self, rows: DataFrame, subsets: Iterable[str], models: int = 1) -> None:
+    def __init__(self, rows: DataFrame, subsets: Iterable[str], jobs: int = 1) -> None:
         spark, key = rows.sparkSession, row_key(rows)
         marks = [name for name in rows.columns if name not in (*key, "components")]
         cells = _count_cells(rows, marks)
@@ -85,7 +85,7 @@ class Shards:
         ship_package(spark)
         self._context = spark.sparkContext
         self.count = max(MIN_SHARDS, math.ceil(sum(self.sizes[ALL_ROWS]) / SHARD_ROWS))
-        self.lanes = math.ceil(min(models, self._context.defaultParallelism) / self.count)
+        self.lanes = max(1, math.ceil(min(jobs, self._context.defaultParallelism) / self.count))
         self.frame = (
             rows.join(F.broadcast(cells), marks)
             .select(*key, "components", "purchased", "cell")
@@ -154,20 +154,21 @@ class ArrayModel(Model):
 class ShardedLearner(Learner):
     """A learner whose fits share their passes over `Shards`."""
 
-    # Whether a pass costs enough for it to be worth dividing the models among idle cores.
-    heavy = True
-
     @classmethod
     @abstractmethod
     def fit_together(cls, shards: Shards, fits: Sequence[tuple[ShardedLearner, str]]) -> list[ArrayModel]:
         """One model for each learner and subset."""
 
-    def largest_size(self, shard_rows: float) -> float:
-        """Roughly how many nodes a model can have if each shard has this many of its rows."""
+    def busy_cores(self) -> int:
+        """How many cores one fit can keep busy on little data. 0 if its passes are too cheap to divide."""
+        return 0
+
+    def expected_nodes(self, shard_rows: float) -> float:
+        """A generous estimate of a model's size if each shard has this many of its rows."""
         return 1
 
     def fit(self, rows: DataFrame) -> ArrayModel:
-        with Shards(training_columns(rows), []) as shards:
+        with Shards(training_columns(rows), [], self.busy_cores()) as shards:
             require_both_classes(shards.sizes[ALL_ROWS])
             return self.fit_together(shards, [(self, ALL_ROWS)])[0]
 
@@ -189,7 +190,7 @@ class ShardedLearner(Learner):
 
         subsets = [condition for trial in trials for condition in (trial.fit_on, trial.score_on)]
         scores = None
-        with Shards(rows, subsets, len(targets) if cls.heavy else 1) as shards:
+        with Shards(rows, subsets, sum(learner.busy_cores() for learner, _ in targets)) as shards:
             for wave in _waves(shards, list(targets)):
                 jobs = zip(cls.fit_together(shards, wave), map(targets.get, wave), strict=True)
                 with shards.each(dict(enumerate(jobs)), score, schema) as scored:
@@ -210,7 +211,7 @@ def _waves(shards: Shards, fits: Sequence[tuple[ShardedLearner, str]]) -> Iterat
     """The fits in groups that are small enough to be broadcast together."""
     wave, load = [], 0.0
     for learner, condition in fits:
-        size = learner.largest_size(sum(shards.sizes[condition]) / shards.count)
+        size = learner.expected_nodes(sum(shards.sizes[condition]) / shards.count)
         if wave and load + size > WAVE_SIZE:
             yield wave
             wave, load = [], 0.0

@@ -28,11 +28,12 @@ class EventStore:
         A batch that has been added before is left as it is.
         """
         if self.table.is_new(batch):
-            new = delivery = delivery.select(*EVENT_COLUMNS)
+            # Repeats within the delivery go first, so that a much repeated row is no hot key of the join.
+            new = delivery.select(*EVENT_COLUMNS).distinct()
             if self.table.batches():
                 new = new.subtract(narrow_to(self.same_weeks(delivery), delivery, EVENT_COLUMNS))
             # Rebalancing gathers each week into few files, and splits a week that is too large for a task.
-            self.table.write(batch, new.distinct().withColumn("week", _week()).hint("rebalance", "week"))
+            self.table.write(batch, new.withColumn("week", _week()).hint("rebalance", "week"))
         return self.table.read([batch]).select(*EVENT_COLUMNS)
 
     def same_weeks(self, events: DataFrame) -> DataFrame:

@@ -92,8 +92,8 @@ def ship_package(spark: SparkSession) -> None:
             return
         package = Path(__file__).parent
         if package.is_dir():
-            archive = Path(SparkFiles.getRootDirectory(), "package", f"{package.name}-{uuid.uuid4().hex}.zip")
-            archive.parent.mkdir(parents=True, exist_ok=True)
+            # Written where Spark would copy it to. In local mode, running tasks would race to make that copy.
+            archive = Path(SparkFiles.getRootDirectory(), f"{package.name}-{uuid.uuid4().hex}.zip")
             with zipfile.ZipFile(archive, "w") as bundle:
                 for source in sorted(package.rglob("*.py")):
                     bundle.writestr(str(source.relative_to(package.parent)), source.read_bytes())
