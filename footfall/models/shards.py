@@ -14,6 +14,7 @@ import math
 from abc import abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import TypeVar
 
 import numpy as np
@@ -31,10 +32,13 @@ from footfall.settings import DEFAULTS
 
 Job = TypeVar("Job")
 
+ALL_ROWS, NO_ROWS = "true", "false"
+
+# A task holds one shard in memory. Even a small table has two, so that every size takes the same path.
 SHARD_ROWS = 50_000
 MIN_SHARDS = 2
+
 MAX_CELLS = 100_000
-ALL_ROWS, NO_ROWS = "true", "false"
 
 # Models are fitted in waves of about this many tree nodes, some 400 MB, which bounds what is broadcast.
 WAVE_SIZE = 10**7
@@ -43,16 +47,16 @@ WAVE_SIZE = 10**7
 class Shard:
     """The rows of one task."""
 
-    def __init__(self, table: pa.Table, cells_of: Mapping[str, np.ndarray]) -> None:
+    def __init__(self, table: pa.Table, cells_in: Mapping[str, np.ndarray]) -> None:
         self.table = table
         self.number = table["shard"][0].as_py()
         self.vectors = to_matrix(table["components"])
         self.labels = table["purchased"].to_numpy()
-        self._cells, self._cells_of = table["cell"].to_numpy(), cells_of
+        self._cells, self._cells_in = table["cell"].to_numpy(), cells_in
 
     def members(self, condition: str) -> np.ndarray:
         """The positions of the rows that meet one of the conditions given to `Shards`."""
-        return np.flatnonzero(self._cells_of[condition][self._cells])
+        return np.flatnonzero(self._cells_in[condition][self._cells])
 
     def subset(self, condition: str) -> tuple[np.ndarray, np.ndarray]:
         """The vectors and labels of those rows."""
@@ -60,6 +64,29 @@ class Shard:
         return self.vectors[members], self.labels[members]
 
 
+class _Cells:
+    """The cells of a training set, counted in one pass, and which of them each condition includes."""
+
+    def __init__(self, rows: DataFrame, conditions: Sequence[str]) -> None:
+        self.marks = [name for name in rows.columns if name not in (*row_key(rows), "components")]
+        counted = rows.groupBy(*self.marks).agg(F.expr("count(*) AS n"), F.expr("max(size(components)) AS width"))
+        census = counted.limit(MAX_CELLS + 1).toArrow()
+        if len(census) > MAX_CELLS:
+            raise ValueError(f"the columns {', '.join(self.marks)} have too many values to define subsets by")
+        self.width = max(census["width"].to_pylist(), default=0)
+        self._rows, self._labels = census["n"].to_numpy(), census["purchased"].to_numpy()
+        numbered = census.select(self.marks).append_column("cell", [np.arange(len(census))])
+        self.frame = rows.sparkSession.createDataFrame(numbered)
+
+        tests = ", ".join(f"({condition}) IS TRUE" for condition in conditions)
+        verdicts = [met for _, met in sorted(self.frame.selectExpr("cell", f"array({tests})").collect())]
+        by_condition = np.array(verdicts, bool).reshape(len(census), len(conditions)).T
+        self.included = dict(zip(conditions, by_condition, strict=True))
+
+    def class_sizes(self, condition: str) -> list[int]:
+        return [int(self._rows[self.included[condition] & (self._labels == label)].sum()) for label in (0, 1)]
+
+
 class Shards:
     """Training rows dealt at random into cached partitions, in an order that depends only on their keys.
 
@@ -69,30 +96,22 @@ class Shards:
     """
 
     def __init__(self, rows: DataFrame, subsets: Iterable[str], jobs: int = 1) -> None:
-        spark, key = rows.sparkSession, row_key(rows)
-        marks = [name for name in rows.columns if name not in (*key, "components")]
-        cells = _count_cells(rows, marks)
-        conditions = list(dict.fromkeys([ALL_ROWS, *subsets]))
-        meets = f"array({', '.join(f'({condition}) IS TRUE' for condition in conditions)}) AS meets"
-        census = sorted(cells.selectExpr("cell", "purchased", "cell_rows", "width", meets).collect())
-
-        membership = np.array([cell.meets for cell in census], bool).reshape(len(census), len(conditions))
-        by_class = np.array([[cell.cell_rows * (cell.purchased == label) for cell in census] for label in (0, 1)], int)
-        self._cells_of = dict(zip(conditions, membership.T, strict=True))
-        self.sizes = {condition: (by_class @ inside).tolist() for condition, inside in self._cells_of.items()}
-        self.width = max((cell.width for cell in census), default=0)
-
-        ship_package(spark)
-        self._context = spark.sparkContext
+        ship_package(rows.sparkSession)
+        self._context = rows.sparkSession.sparkContext
+        self._cells = _Cells(rows, list(dict.fromkeys([ALL_ROWS, *subsets])))
+        self.sizes = {condition: self._cells.class_sizes(condition) for condition in self._cells.included}
+        self.width = self._cells.width
         self.count = max(MIN_SHARDS, math.ceil(sum(self.sizes[ALL_ROWS]) / SHARD_ROWS))
         self.lanes = max(1, math.ceil(min(jobs, self._context.defaultParallelism) / self.count))
+
+        key = row_key(rows)
         self.frame = (
-            rows.join(F.broadcast(cells), marks)
-            .select(*key, "components", "purchased", "cell")
+            rows.join(F.broadcast(self._cells.frame), self._cells.marks)
             .withColumn("shard", random_index(self.count, DEFAULTS.seed, "shards", *key))
             .withColumn("lane", F.expr(f"explode(sequence(0, {self.lanes - 1}))"))
             .repartitionById(self.count * self.lanes, F.expr(f"int(shard * {self.lanes} + lane)"))
-            .sortWithinPartitions(*key, *marks)
+            .sortWithinPartitions(*key, *self._cells.marks)
+            .select(*key, "components", "purchased", "cell", "shard", "lane")
         )
 
     def __enter__(self) -> Shards:
@@ -111,7 +130,7 @@ class Shards:
         only: Iterable[int] | None = None,
     ) -> Iterator[DataFrame]:
         """What `work` yields for each job on each shard, or on `only` some. Valid inside the `with` block."""
-        cells_of = self._cells_of
+        cells_in = self._cells.included
         by_lane = [
             self._context.broadcast({n: job for n, job in jobs.items() if n // self.count % self.lanes == lane})
             for lane in range(self.lanes)
@@ -119,7 +138,7 @@ class Shards:
 
         def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if parts := list(batches):
-                shard = Shard(pa.Table.from_batches(parts).combine_chunks(), cells_of)
+                shard = Shard(pa.Table.from_batches(parts).combine_chunks(), cells_in)
                 for number, job in by_lane[shard.table["lane"][0].as_py()].value.items():
                     yield from work(shard, number, job)
 
@@ -189,22 +208,13 @@ class ShardedLearner(Learner):
                 yield from scored.append_column("prob", [prob]).to_batches()
 
         subsets = [condition for trial in trials for condition in (trial.fit_on, trial.score_on)]
-        scores = None
+        scores = []
         with Shards(rows, subsets, sum(learner.busy_cores() for learner, _ in targets)) as shards:
             for wave in _waves(shards, list(targets)):
                 jobs = zip(cls.fit_together(shards, wave), map(targets.get, wave), strict=True)
                 with shards.each(dict(enumerate(jobs)), score, schema) as scored:
-                    stored = checkpoint(scored)
-                scores = stored if scores is None else scores.union(stored)
-        return scores
-
-
-def _count_cells(rows: DataFrame, marks: Sequence[str]) -> DataFrame:
-    counts = rows.groupBy(*marks).agg(F.expr("count(*) AS cell_rows"), F.expr("max(size(components)) AS width"))
-    table = counts.limit(MAX_CELLS + 1).toArrow()
-    if len(table) > MAX_CELLS:
-        raise ValueError(f"the columns {', '.join(marks)} have too many values to define subsets by")
-    return rows.sparkSession.createDataFrame(table.append_column("cell", [np.arange(len(table))]))
+                    scores.append(checkpoint(scored))
+        return reduce(DataFrame.union, scores)
 
 
 def _waves(shards: Shards, fits: Sequence[tuple[ShardedLearner, str]]) -> Iterator[list]:

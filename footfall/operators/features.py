@@ -52,6 +52,7 @@ def visitor_activity(events: DataFrame, gap_seconds: int = DEFAULTS.session_gap_
 
     Going through (visitor, item) gives the item counts without a distinct aggregate or a collected set.
     """
+    # An event opens a day if its pause reaches back beyond midnight, or if it is the first with a time.
     opens_day = f"coalesce(gap_sec > pmod(timestamp_ms, {DAY_MS}) / 1000D, timestamp_ms IS NOT NULL)"
     additive = {
         "total_views": count_events(VIEW),

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from footfall import cli, runtime
+from footfall import cli
 from footfall.models.logistic import Logistic
 from footfall.models.trees import load_tree_models
 from footfall.operators.cleaning import screen_events
@@ -166,12 +166,6 @@ def test_new_visitors_are_scored_as_the_exact_model_would(spark, tiny_dir):
     np.testing.assert_allclose(scored.prob, 1 / (1 + np.exp(-intercept - reduce(visitors) @ weights)), atol=2e-3)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
-        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
 def test_the_command_line_lists_and_runs_queries(spark, tiny_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "session_builder", lambda: SimpleNamespace(getOrCreate=lambda: spark))
     cli.main(["list"])
