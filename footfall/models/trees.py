@@ -28,7 +28,6 @@ FOREST, BOOSTED = "forest", "boosted"
 MAX_STORED_NODES = 5_000_000
 
 _WALKS_AT_ONCE = 2**14
-_STEPS_BETWEEN_CHECKS = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,20 +67,27 @@ class Trees:
 
     def leaves(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree in turn, the leaf that each row reaches."""
-        cells, row_starts = vectors.ravel(), np.arange(len(vectors)) * vectors.shape[1]
-        together = max(1, _WALKS_AT_ONCE // max(len(vectors), 1))
+        size, columns = len(vectors), np.ascontiguousarray(vectors.T)
+        column_start, is_split = self.component.astype(np.intp) * size, ~self.is_leaf
+        together = max(1, _WALKS_AT_ONCE // max(size, 1))
+        walks = np.arange(together * size)
+        rows = np.tile(np.arange(size), together)
+
         for first in range(0, len(self.roots), together):
             roots = self.roots[first : first + together]
-            reached = node = np.repeat(roots, len(vectors))
-            walk, start = np.arange(len(node)), np.tile(row_starts, len(roots))
-            while len(walk):
-                for _ in range(_STEPS_BETWEEN_CHECKS):
-                    goes_right = cells.take(start + self.component.take(node)) > self.threshold.take(node)
-                    node = self.left.take(node) + goes_right
-                reached[walk] = node
-                going = np.flatnonzero(self.left.take(node) != node)
-                walk, start, node = walk[going], start[going], node[going]
-            yield from reached.reshape(len(roots), len(vectors))
+            goes_right = columns[self.component[roots]] > self.threshold[roots, None]
+            reached = node = (self.left[roots, None] + goes_right).ravel()
+            walk, row = walks[: len(node)], rows[: len(node)]
+            while len(node):
+                goes_right = columns.take(column_start.take(node) + row) > self.threshold.take(node)
+                node = self.left.take(node) + goes_right
+                # Finished walks idle at their leaves until there are enough of them to be worth dropping.
+                going = is_split.take(node)
+                if np.count_nonzero(going) <= len(node) // 2:
+                    reached[walk] = node
+                    kept = np.flatnonzero(going)
+                    node, walk, row = node[kept], walk[kept], row[kept]
+            yield from reached.reshape(len(roots), size)
 
     def total(self, vectors: np.ndarray) -> np.ndarray:
         """The sum of the leaf values that each row reaches."""

@@ -65,6 +65,7 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete visitor's score on the principal components that keep 90 % of the variance."""
     profiles, columns = _profiles(spark, data_dir)
     projection = feature_checks.reduce_features(profiles, columns, new_folder(spark, "pca_project"))
+    # A plain explode would make Spark compute the scores a second time, to test that there are any.
     scores = projection.transform(profiles).selectExpr("visitorid", "posexplode_outer(components)")
     return scores.where("pos IS NOT NULL").selectExpr("visitorid", "pos + 1 AS component", "col AS score")
 

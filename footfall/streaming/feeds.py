@@ -62,7 +62,8 @@ def upsert_into(table: UpsertTable) -> Callable[[DataFrame, int], None]:
 
     def write(changes: DataFrame, batch: int) -> None:
         if table.log.is_new(batch):
-            table.apply(batch, changes)
+            # Without rebalancing, every state partition would leave a tiny file in every batch.
+            table.apply(batch, changes.hint("rebalance"))
         else:
             # The table has this batch already, but Spark saves its state only if the batch is computed.
             changes.write.format("noop").mode("append").save()

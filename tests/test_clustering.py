@@ -84,6 +84,12 @@ def test_equal_vectors_make_one_cluster(spark):
     assert fit.members.tolist() == [9] and fit.rounds < 5
 
 
+def test_a_rare_vector_still_fills_the_last_cluster(spark):
+    value = "if(id = 0, 0.001D, id % 3 - 1)"
+    rows = spark.range(300_001).selectExpr("id AS visitorid", f"array({value}) AS components")
+    assert kmeans.fit_kmeans(rows, [4], restarts=1)[4].members.tolist() == [100_000, 100_000, 100_000, 1]
+
+
 def test_clustering_rejects_empty_input(spark):
     with pytest.raises(ValueError, match="no vectors"):
         kmeans.fit_kmeans(vector_frame(spark, np.zeros((0, 2))), [2])
