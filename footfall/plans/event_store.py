@@ -31,7 +31,7 @@ class EventStore:
             # Repeats within the delivery go first, so that a much repeated row is no hot key of the join.
             new = delivery.select(*EVENT_COLUMNS).distinct()
             if self.table.batches():
-                new = new.subtract(narrow_to(self.same_weeks(delivery), delivery, EVENT_COLUMNS))
+                new = new.subtract(self._possible_repeats(delivery))
             # Rebalancing gathers each week into few files, and splits a week that is too large for a task.
             self.table.write(batch, new.withColumn("week", _week()).hint("rebalance", "week"))
         return self.table.read([batch]).select(*EVENT_COLUMNS)
@@ -43,6 +43,15 @@ class EventStore:
         wanted = f"week IN ({listed})" + (" OR week IS NULL" if None in weeks else "")
         return self.table.read().where(wanted).select(*EVENT_COLUMNS)
 
+    def _possible_repeats(self, delivery: DataFrame) -> DataFrame:
+        """Every stored event that the delivery repeats, and few others.
+
+        Most of a delivery is later than anything stored. Only the rest needs room in the key filter.
+        """
+        stored = self.same_weeks(delivery)
+        time, latest = F.col("timestamp_ms"), stored.agg(F.max("timestamp_ms")).scalar()
+        return narrow_to(stored, delivery.where(time.isNull() | (time <= latest)), EVENT_COLUMNS)
+
 
 def _week() -> Column:
     return period_no(7 * DAY_MS)

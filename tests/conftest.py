@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "2g")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Results are in UTC whatever the session's zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

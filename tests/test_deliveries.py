@@ -11,6 +11,7 @@ from footfall.operators import joins
 from footfall.plans.event_store import EventStore
 from footfall.plans.feature_store import FeatureStore
 from footfall.queries import deliveries, deliveries_sql
+from footfall.schemas import EVENT_TYPES, ddl
 from footfall.sources import batch_tables
 from footfall.sources.batch_tables import BatchTable, UpsertTable
 from footfall.streaming.events import BotAlerts, EventIngest, LiveFeatures, LiveSessions
@@ -24,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     event,
     event_frame,
+    event_table,
     fetch,
     physical_plan,
     run_sql,
@@ -73,6 +75,21 @@ def test_a_stream_resumes_after_stops_around_its_last_write(spark, odd_dir, tmp_
     assert_same_rows(job(spark, str(tmp_path / "job")).read(), run_sql(sql, odd_dir))
 
 
+def test_a_job_that_keeps_running_picks_up_new_files(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    job = LiveFeatures(spark, str(tmp_path / "job"))
+    query = job.start(read_deliveries(spark, str(tmp_path / "landing"), ddl(EVENT_TYPES)), every="1 second")
+    try:
+        for visitor in (1, 2):
+            # A file must appear in the landing folder all at once.
+            pq.write_table(event_table([event(MONDAY, visitor)]), tmp_path / "upload")
+            (tmp_path / "upload").rename(tmp_path / "landing" / f"{visitor}.parquet")
+            query.processAllAvailable()
+            assert job.read().count() == visitor
+    finally:
+        query.stop()
+
+
 def test_a_restarted_scorer_appends_only_what_is_new(spark, tmp_path):
     table = vector_table([[-2.0], [-1.0], [1.0], [2.0]])
     job = LiveScores(spark, str(tmp_path / "job"), np.array([[1.0], [-1.0]]), LinearModel(np.array([0.0, 1.0])))
