@@ -56,10 +56,16 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     The keys are summarised in a Bloom filter of bounded size, so `rows` is scanned but not shuffled.
     The more keys there are, the more other keys get through; no wanted key is ever lost.
     """
+    return split_by(rows, wanted, on)[0]
+
+
+def split_by(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of `narrow_to`, and the others, whose keys are certainly not in `wanted`."""
+    wanted = wanted.select(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     fingerprint = f"xxhash64({', '.join(on)})"
     word = F.expr(f"shiftrightunsigned({fingerprint}, {64 - FILTER_WORD_BITS})")
     bits = (f"shiftleft(1L, int(shiftright({fingerprint}, {shift}) & 63))" for shift in (0, 6, 12))
     mask = F.expr(" | ".join(bits))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     matches = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), matches, "left_semi")
+    return tuple(rows.join(F.broadcast(words), matches, how) for how in ("left_semi", "left_anti"))
