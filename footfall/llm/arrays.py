@@ -1,13 +1,45 @@
-"""Arrow and NumPy helpers for code that runs inside tasks."""
+"""Running Python over batches of text in little memory, and Arrow and NumPy helpers for such tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from footfall.runtime import ship_package
+
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts.
+
+    Spark's default batches of 64 MB exist in several copies at once, outside the executor's heap, and their
+    memory stays with the idle worker. So batches are made small, unless the session has chosen a size, and a
+    task hands its memory back when it ends.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+    @wraps(work)
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(task, schema)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -43,20 +75,27 @@ def binary_slices(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+def bounded_batches(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about `size` bytes of `column`, plus at most one longer value."""
-    for batch in batches:
-        before = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1)[:-1]
-        for first, end in pairwise([*run_starts(before // size), len(batch)]):
-            yield batch.slice(first, end - first)
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        passed = 0
+        for batch in batches:
+            bounds = passed + offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1)
+            yield from _runs(batch, bounds[:-1] // size)
+            passed = bounds[-1]
+
+    return (pa.concat_batches([rows for _, rows in parts]) for _, parts in groupby(numbered(), itemgetter(0)))
 
 
 def batches_by_group(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
     """Each value of a sorted integer column with its rows, which are streamed rather than gathered."""
+    runs = (run for batch in batches for run in _runs(batch, batch[column].to_numpy()))
+    return ((value, map(itemgetter(1), parts)) for value, parts in groupby(runs, itemgetter(0)))
 
-    def slices() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end in pairwise([*run_starts(batch[column].to_numpy()), len(batch)]):
-                yield batch.slice(first, end - first)
 
-    return groupby(slices(), lambda rows: rows[column][0].as_py())
+def _runs(batch: pa.RecordBatch, numbers: np.ndarray) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for first, end in pairwise([*run_starts(numbers), len(batch)]):
+        yield int(numbers[first]), batch.slice(first, end - first)

@@ -25,13 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.arrays import bounded_batches
+from footfall.llm.arrays import bounded_batches, map_batches
 from footfall.llm.components import connected_components
 from footfall.llm.documents import one_row_per_id
 from footfall.llm.prefix_index import candidate_families, gather_families, prefix_entries, sketch_sets
 from footfall.llm.shingles import Block, consensus, contains, shingle_sets, similar
 from footfall.operators.joins import narrow_to, split_by
-from footfall.runtime import ship_package
 from footfall.sources.tables import keep_table
 
 # A block holds about this many shingles or this many sets, whichever is less. Neither changes the result.
@@ -66,7 +65,6 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-    ship_package(docs.sparkSession)
     ratio = Fraction(threshold).limit_denominator(10**6)
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
     sketches = keep_table(sketch_sets(texts, shingle_words, ratio), "sketches")
@@ -117,7 +115,7 @@ def _build_blocks(texts: DataFrame, members: DataFrame, width: int, threshold: F
         F.expr("explode(sequence(0L, blocks - 1)) AS block"),
     )
     rows = grouped.join(voters.hint("shuffle_hash"), ["family", "block"], "left")
-    return rows.mapInArrow(partial(_encode_blocks, width, threshold), from_arrow_schema(_BLOCKS))
+    return map_batches(rows, partial(_encode_blocks, width, threshold), from_arrow_schema(_BLOCKS))
 
 
 def _encode_blocks(width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +158,7 @@ def _links_between(blocks: DataFrame, pairs: DataFrame, threshold: Fraction) ->
                 found.append(block.links(other, threshold))
             yield pa.record_batch(list(np.hstack(found)), names=["doc_id", "links", "reaches"])
 
-    return tiles.mapInArrow(compare, "doc_id bigint, links bigint, reaches bigint")
+    return map_batches(tiles, compare, "doc_id bigint, links bigint, reaches bigint")
 
 
 def _links_in_cores(blocks: DataFrame) -> DataFrame:

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.functions.draws import random_index
-from footfall.llm.arrays import batches_by_group, bounded_batches
+from footfall.llm.arrays import batches_by_group, bounded_batches, map_batches
 from footfall.llm.tokens import ID_TYPE, TEXT_BYTES_AT_ONCE, Encoder, encoder_for
-from footfall.runtime import ship_package
 from footfall.settings import DEFAULTS
 
 # A pool's sequences are numbered from the pool's number times this.
@@ -51,7 +50,6 @@ def pack_documents(
     """
     if capacity < 1 or pool_size < 1:
         raise ValueError("capacity and pool_size must be positive")
-    ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
     pools = max(1, math.ceil(texts.count() / pool_size))
 
@@ -65,7 +63,7 @@ def pack_documents(
         texts.withColumn("pool", random_index(pools, seed, "packing", "doc_id").cast("int"))
         .repartitionById(pools, F.col("pool"))
         .sortWithinPartitions("pool", "doc_id", "text")
-        .mapInArrow(pack, from_arrow_schema(_PIECES))
+        .transform(map_batches, pack, from_arrow_schema(_PIECES))
     )
 
 

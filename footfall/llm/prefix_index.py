@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from footfall.llm.arrays import bounded_batches, offsets_of
+from footfall.llm.arrays import bounded_batches, map_batches, offsets_of
 from footfall.llm.shingles import shingle_sets
 from footfall.sources.tables import keep_table
 
@@ -53,7 +53,7 @@ def sketch_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id bigint, size bigint, digest binary, counted bigint, front array<bigint>")
+    return map_batches(texts, sketch, "doc_id bigint, size bigint, digest binary, counted bigint, front array<bigint>")
 
 
 def prefix_entries(sketches: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.draws import random_key
-from footfall.llm.arrays import binary_slices, bounded_batches, flat_bytes, offsets_of, ranges
+from footfall.llm.arrays import binary_slices, bounded_batches, flat_bytes, map_batches, offsets_of, ranges
 from footfall.llm.chain_crf import ChainCrf
 from footfall.llm.documents import one_row_per_id
 from footfall.llm.line_features import FEATURES, describe_lines
-from footfall.runtime import ship_package, small_table
+from footfall.runtime import small_table
 from footfall.settings import DEFAULTS
 
 # Labels taken from documents never change along a chain, so the data alone would forbid any change. This
@@ -48,7 +48,6 @@ def fit_line_model(
     Other and null labels are ignored, a document with both labels counts as good, and rows that share an id
     count once. Without any labelled line the model has no opinion and scores everything with a line 0.5.
     """
-    ship_package(docs.sparkSession)
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("good"))
     drawn = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = drawn.withColumn("draw", random_key(seed, "line model", "doc_id"))
@@ -63,7 +62,7 @@ def fit_line_model(
             yield batch.select(["draw", "good"]).append_column("features", features)
 
     labelled = one_row_per_id(docs.select("doc_id", "text")).join(F.broadcast(sample), "doc_id")
-    chains = labelled.mapInArrow(excerpts, "draw bigint, good int, features binary").toArrow().sort_by("draw")
+    chains = map_batches(labelled, excerpts, "draw bigint, good int, features binary").toArrow().sort_by("draw")
     data, bounds = flat_bytes(chains["features"].combine_chunks())
     features = data.view(np.float32).reshape(-1, FEATURES)
     counts = np.diff(bounds) // (FEATURES * features.itemsize)
@@ -79,7 +78,6 @@ def score_documents(docs: DataFrame, model: ChainCrf) -> DataFrame:
     the `text` alone. Null, empty and blank texts score 0. Rows are scored one by one, so repeated rows and
     null ids are kept as they are. No rows give no rows, and other columns are ignored.
     """
-    ship_package(docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
@@ -96,7 +94,7 @@ def score_documents(docs: DataFrame, model: ChainCrf) -> DataFrame:
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    scored = texts.mapInArrow(score, "doc_id bigint, score double, line_scores array<double>")
+    scored = map_batches(texts, score, "doc_id bigint, score double, line_scores array<double>")
     return scored.selectExpr("doc_id", "score", "int(score >= 0.5) AS predicted", "line_scores")
 
 

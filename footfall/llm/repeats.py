@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.llm.arrays import map_batches
 from footfall.llm.documents import one_row_per_id, or_empty
 from footfall.llm.segments import SEGMENT_COLUMNS, Anchoring
 from footfall.operators.joins import narrow_to, split_by
-from footfall.runtime import ship_package
 from footfall.sources.tables import keep_table
 
 # The most segments in one suffix array. It changes the plan, never the result.
@@ -67,7 +67,6 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """Each input `row` as a struct, with its text's `bytes` and the `spans` to remove."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    ship_package(docs.sparkSession)
     docs = one_row_per_id(docs)
     texts = docs.select(F.col("doc_id").alias("key"), or_empty("text").cast("binary").alias("bytes"))
     spans = keep_table(_merged(_covered(texts, Anchoring(min_bytes, (min_bytes + 1) // 2))), "spans")
@@ -85,7 +84,7 @@ def _covered(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     Aggregates are stored before they are joined back, which lets Spark split the hot keys of those joins.
     """
     schema = ", ".join([texts.select("key").schema.toDDL(), *(f"{name} bigint" for name in SEGMENT_COLUMNS)])
-    segments = keep_table(texts.mapInArrow(anchoring.segments, schema), "segments")
+    segments = keep_table(map_batches(texts, anchoring.segments, schema), "segments")
     anchors = segments.groupBy("anchor").agg(F.sum("copies").alias("uses")).where("uses > 1").select("anchor")
     anchors = keep_table(anchors, "anchors")
     shared = keep_table(segments.join(anchors.hint("shuffle_hash"), "anchor", "left_semi"), "shared")
@@ -120,7 +119,7 @@ def _partly_covered(texts: DataFrame, kinds: DataFrame, anchoring: Anchoring) ->
     room = anchoring.window - anchoring.anchor
     is_crowded = (F.col("rivals") > SEGMENTS_PER_ARRAY) & F.lit(room > 0)
     grouped = pieces.where(~is_crowded).repartition("anchor").sortWithinPartitions("anchor")
-    found = grouped.mapInArrow(anchoring.compare, "anchor bigint, digest bigint, first bigint, last bigint")
+    found = map_batches(grouped, anchoring.compare, "anchor bigint, digest bigint, first bigint, last bigint")
     if rivalries.where(is_crowded).count() == 0:
         return found
     crowded = pieces.where(is_crowded).select(F.struct(*_KIND).alias("key"), "bytes")

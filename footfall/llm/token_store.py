@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from footfall.llm.arrays import binary_slices, bounded_batches
+from footfall.llm.arrays import binary_slices, bounded_batches, map_batches
 from footfall.llm.documents import one_row_per_id
 from footfall.llm.grammar import GRAMMAR_COLUMNS, Grammar
 from footfall.llm.tokens import TEXT_BYTES_AT_ONCE, encoder_for
 from footfall.operators.running import running_totals
-from footfall.runtime import ship_package
 
 _EXTENT = "first_doc_id bigint, last_doc_id bigint, n_tokens bigint"
 _SHARDS = f"{_EXTENT}, doc_ids array<bigint>, doc_ends array<bigint>, {GRAMMAR_COLUMNS}"
@@ -56,7 +55,6 @@ def write_token_store(
     never replaced: writing to one fails.
     """
     spark = docs.sparkSession
-    ship_package(spark)
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
     schema = to_arrow_schema(StructType.fromDDL(_SHARDS))
 
@@ -68,7 +66,7 @@ def write_token_store(
             row = extent | {"doc_ids": doc_ids, "doc_ends": offsets[1:]} | Grammar.compress(ids).to_columns()
             yield pa.RecordBatch.from_pylist([row], schema)
 
-    shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(compress, _SHARDS)
+    shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").transform(map_batches, compress, _SHARDS)
     shards.write.options(**_LAYOUT).parquet(f"{folder}/shards")
 
     extents = _shards(spark, folder).select("first_doc_id", "last_doc_id", "n_tokens", F.lit(0).alias("store"))
@@ -83,11 +81,10 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: tuple[int, int]
     `ids` holds little-endian unsigned 32-bit integers. With an inclusive range of `doc_ids`, other shards are
     skipped at the scan and only the wanted part of the remaining ones is expanded.
     """
-    ship_package(spark)
     low, high = doc_ids
     shards = _shards(spark, folder).where((F.col("last_doc_id") >= low) & (F.col("first_doc_id") <= high))
     schema = "doc_id bigint, shard bigint, offset bigint, n_tokens bigint, ids binary"
-    return shards.mapInArrow(partial(_expand, low, high), schema)
+    return map_batches(shards, partial(_expand, low, high), schema)
 
 
 def with_corpus_start(documents: DataFrame, folder: str) -> DataFrame:

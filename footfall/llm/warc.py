@@ -28,12 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.arrays import batches_by_group, bounded_batches
+from footfall.llm.arrays import batches_by_group, bounded_batches, map_batches
 from footfall.llm.documents import one_row_per_id, or_empty
 from footfall.llm.warc_format import info_record, page_record, read_pages
 from footfall.operators.joins import Lookup
 from footfall.operators.running import running_totals
-from footfall.runtime import ship_package
 from footfall.sources.tables import keep_table
 
 # The first ids of the ranges are sent to all tasks. Beyond this many, ranges get longer and roll more files.
@@ -92,7 +91,6 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout())
     empty manifest. Other columns are ignored. Writing to a folder that has a manifest fails.
     """
     spark = pages.sparkSession
-    ship_package(spark)
     pages = one_row_per_id(pages.select(F.col("page_id").cast("bigint"), "url", "html"), "page_id", "html")
     pages = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
     digests = pages.selectExpr("page_id", "unhex(sha2(payload, 256)) AS digest", "bigint(length(payload)) AS bytes")
@@ -109,7 +107,7 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout())
         .withColumn("range", range_of("page_id"))
         .repartitionById(len(later_ranges) + 1, F.col("range"))
         .sortWithinPartitions("page_id")
-        .mapInArrow(partial(_write_ranges, folder, layout), from_arrow_schema(_MANIFEST))
+        .transform(map_batches, partial(_write_ranges, folder, layout), from_arrow_schema(_MANIFEST))
         .write.json(f"{folder}/manifest")
     )
     return read_manifest(spark, folder)
@@ -126,10 +124,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     The columns are `page_id`, `payload_bytes`, `payload_digest` (SHA-256), `record_type`, `refers_to`,
     `target_uri`, `file` and `payload`. A revisit has a null payload; the page that it refers to holds it.
     """
-    ship_package(spark)
     manifest = read_manifest(spark, folder)
     files = manifest.repartitionByRange(max(1, manifest.count()), "file")
-    return files.mapInArrow(partial(_read_files, folder), from_arrow_schema(_RECORDS))
+    return map_batches(files, partial(_read_files, folder), from_arrow_schema(_RECORDS))
 
 
 def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
