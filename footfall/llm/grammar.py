@@ -1,7 +1,8 @@
 """Re-Pair compression of one shard of token ids (Larsson and Moffat 2000), with random access.
 
 The most frequent pairs of neighbouring symbols are replaced by new symbols, again and again. Each sweep
-replaces many pairs at once; where two of them overlap, the more frequent one wins.
+replaces many pairs at once; where two of them overlap, the more frequent one wins. A pair that is too rare
+once stays so, and later sweeps count only the places that are still open.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ MARK_SPACING = 256
 _FIRST_QUOTA = 256
 
 _MARK_TYPE = np.dtype("<i8")
-_SLOT_BITS = 20
+_KEYS_AT_ONCE = 2**15
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
@@ -53,9 +54,9 @@ class Grammar:
         codes[alphabet] = np.arange(len(alphabet))
         sequence, lengths = codes[ids], np.ones(len(alphabet), ID_TYPE)
 
-        rules, quota = [np.zeros((0, 2), symbol)], _FIRST_QUOTA
-        while len(pairs := _frequent_pairs(sequence, min(quota, np.iinfo(symbol).max + 1 - len(lengths)))):
-            sequence, added = _replace(sequence, pairs, len(lengths))
+        rules, quota, is_open = [np.zeros((0, 2), symbol)], _FIRST_QUOTA, np.ones(len(sequence), bool)
+        while room := np.iinfo(symbol).max + 1 - len(lengths):
+            sequence, is_open, added = _sweep(sequence, is_open, min(quota, room), len(lengths))
             if not len(added):
                 break
             rules.append(added)
@@ -103,50 +104,63 @@ def _symbol_type(different_ids: int) -> np.dtype:
     return np.dtype("<u2" if different_ids <= 2**16 - 2**13 else "<u4")
 
 
-def _pair_keys(sequence: np.ndarray) -> np.ndarray:
-    """Each symbol together with the next, read as one integer of twice the width."""
+def _sweep(sequence: np.ndarray, is_open: np.ndarray, quota: int, next_symbol: int) -> tuple[np.ndarray, ...]:
+    """Make at most `quota` rules. Returns the shorter sequence, the places where a pair is open, and the rules."""
     width = sequence.itemsize
-    return np.ndarray(max(len(sequence) - 1, 0), f"<u{2 * width}", sequence, strides=width).copy()
-
-
-def _frequent_pairs(sequence: np.ndarray, quota: int) -> np.ndarray:
-    """The keys of at most `quota` pairs that are worth a rule, the most frequent first."""
-    keys = _pair_keys(sequence)
-    keys.sort()
+    # Each symbol together with the next, read as one integer of twice the width.
+    keys = np.ndarray(max(len(sequence) - 1, 0), f"<u{2 * width}", sequence, strides=width)
+    open_places = None if is_open.all() else np.flatnonzero(is_open[:-1])
+    keys = keys.copy() if open_places is None else keys[open_places]
+    frequent = _frequent_pairs(keys)
+    pairs = frequent[:quota]
+    suspects, ranks = _probe(keys, pairs)
+    hits = np.flatnonzero(pairs[ranks] == keys[suspects])
+    suspects = suspects if open_places is None else open_places[suspects]
+    places, ranks = _without_overlaps(suspects[hits], ranks[hits])
+
+    worthwhile = np.bincount(ranks, minlength=len(pairs)) >= FEWEST_USES
+    chosen = np.flatnonzero(worthwhile[ranks])
+    places = places[chosen]
+    sequence[places] = (next_symbol - 1 + worthwhile.cumsum())[ranks[chosen]]
+    if len(frequent) <= quota:
+        is_open = np.zeros_like(is_open)
+        is_open[suspects] = True
+    is_open[places - 1] = True
+    stays = np.ones(len(sequence), bool)
+    stays[places + 1] = False
+    return sequence[stays], is_open[stays], pairs[worthwhile].view(sequence.dtype).reshape(-1, 2)
+
+
+def _frequent_pairs(keys: np.ndarray) -> np.ndarray:
+    """The keys of the pairs that are worth a rule, the most frequent first."""
     # In sorted keys, a pair with n uses equals the key so many places on exactly n - reach times.
-    reach = FEWEST_USES - 1
+    keys, reach = np.sort(keys), FEWEST_USES - 1
     surplus = keys[reach:][keys[reach:] == keys[:-reach]]
     starts = run_starts(surplus)
-    return surplus[starts[np.argsort(-np.diff(starts, append=len(surplus)), kind="stable")[:quota]]]
+    return surplus[starts[np.argsort(-np.diff(starts, append=len(surplus)), kind="stable")]]
 
 
-def _occurrences(sequence: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the given pairs occur, and which. Of two that share a hash slot, the rarer waits for a later sweep."""
-    keys, bits = _pair_keys(sequence), 8 * pairs.itemsize
+def _probe(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys have the hash of one of the pairs, and of which. Of two pairs with one hash, the rarer must wait."""
+    bits, slot_bits = 8 * pairs.itemsize, max(len(pairs).bit_length() + 4, 16)
 
     def slots(values: np.ndarray) -> np.ndarray:
-        return (values * (_GOLDEN_RATIO >> (64 - bits))) >> (bits - _SLOT_BITS)
+        return (values * (_GOLDEN_RATIO >> (64 - bits))) >> (bits - slot_bits)
 
-    table = np.zeros(2**_SLOT_BITS, sequence.dtype)
+    is_taken, rank_at = np.zeros(2**slot_bits, bool), np.zeros(2**slot_bits, np.int32)
     taken, first = np.unique(slots(pairs), return_index=True)
-    table[taken] = first
-    ranks = table.take(slots(keys))
-    places = np.flatnonzero(pairs.take(ranks) == keys)
-    return places, ranks[places].astype(np.intp)
+    is_taken[taken], rank_at[taken] = True, first
+    parts = np.array_split(keys, 1 + len(keys) // _KEYS_AT_ONCE)
+    suspects = np.flatnonzero(np.concatenate([is_taken.take(slots(part)) for part in parts]))
+    return suspects, rank_at.take(slots(keys[suspects]))
 
 
-def _replace(sequence: np.ndarray, pairs: np.ndarray, next_symbol: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence after one sweep, and the rules that the sweep made."""
-    places, ranks = _occurrences(sequence, pairs)
+def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # In a run of one symbol, every other occurrence wins.
     precedence = 2 * ranks + (places & 1)
     overlap, earlier_wins = np.diff(places) == 1, precedence[:-1] < precedence[1:]
-    chosen = np.ones(len(places), bool)
-    chosen[1:] &= ~(overlap & earlier_wins)
-    chosen[:-1] &= ~(overlap & ~earlier_wins)
-
-    worthwhile = np.bincount(ranks[chosen], minlength=len(pairs)) >= FEWEST_USES
-    chosen = np.flatnonzero(chosen & worthwhile[ranks])
-    places, ranks = places[chosen], ranks[chosen]
-    sequence[places] = (next_symbol - 1 + worthwhile.cumsum())[ranks]
-    return np.delete(sequence, places + 1), pairs[worthwhile].view(sequence.dtype).reshape(-1, 2)
+    wins = np.ones(len(places), bool)
+    wins[1:] &= ~(overlap & earlier_wins)
+    wins[:-1] &= ~(overlap & ~earlier_wins)
+    winners = np.flatnonzero(wins)
+    return places[winners], ranks[winners]

@@ -7,25 +7,36 @@ piece goes through the tokenizer only once. The ids are those of encoding each t
 from __future__ import annotations
 
 import os
+import re
+import string
+import struct
+import sys
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from footfall.llm.arrays import binary_slices, flat_bytes, offsets_of, ranges
+from footfall.llm.arrays import binary_slices, flat_bytes
 
 # Ids are stored and handed on as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
 TEXT_BYTES_AT_ONCE = 6 * 2**20
-REMEMBERED_BYTES = 10 * 2**20
+REMEMBERED_BYTES = 112 * 2**20
 
-_PIECES_AT_ONCE = 1_000
+# What Python needs for a remembered piece beyond its bytes and its ids: two objects and their place in a dict.
+_ENTRY_BYTES = 2 * sys.getsizeof(b"") + 56
+
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
 # A tokenizer that gives other ids for these texts once they are cut is given whole texts instead.
-_PROBES = ["One two,  three.\n\nFour's  é ü,\tfive... 12 345 \n x.y, (z) 漢字 of the  end. ", " a b", "a\n"]
+_PROBES = [
+    "One two,  three.\n\nFour's  é ü,\tfive... 12 345 \n x.y, (z) 漢字 of the  end. ",
+    f"{_LATIN_LETTERS} {_LATIN_LETTERS[::-1]}\n",
+    " a b",
+]
 
 
 def tokenizer_path(name: str) -> str:
@@ -39,61 +50,60 @@ class Encoder:
     """A tokenizer with a bounded memory of the pieces that it has encoded."""
 
     def __init__(self, path: str) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._pieces, self._ids = pa.array([], pa.binary()), np.zeros(0, ID_TYPE)
-        self._lengths, self._uses = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self._model, self._spelling = self._tokenizer.model, _spelling(self._tokenizer)
+        # The ids, as bytes, of the pieces that have occurred in several batches and of those seen in just one.
+        self._common: dict[bytes, bytes] = {}
+        self._rare: dict[bytes, bytes] = {}
+        self._remembered = 0
+
         self.cuts_texts = True
-        by_pieces, _ = self._encode_texts(pa.array(_PROBES))
-        self.cuts_texts = np.array_equal(by_pieces, self._tokenize(_PROBES)[0])
+        whole = [[*self._tokenizer.encode(probe, add_special_tokens=False).ids, 0] for probe in _PROBES]
+        if not np.array_equal(self.encode(pa.array(_PROBES), 0)[0], np.concatenate(whole)):
+            self.cuts_texts, self._spelling, self._rare = False, None, {}
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the texts' offsets in them. Null reads as empty."""
-        ids, offsets = self._encode_texts(texts)
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
         is_cut = _safe_cuts(data) if self.cuts_texts else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        numbers = self._number(binary_slices(data, cuts))
-        lengths = self._lengths[numbers]
-        ids = self._ids[ranges(offsets_of(self._lengths)[numbers], lengths)]
-        if self._pieces.nbytes > REMEMBERED_BYTES:
-            self._forget_rare_pieces()
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, bounds)]
-
-    def _number(self, pieces: pa.Array) -> np.ndarray:
-        """The place of each piece among the remembered ones, to which the new ones are added."""
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = numbered.dictionary
-        encoded = [(self._ids, self._lengths)]
-        for first in range(known, len(self._pieces), _PIECES_AT_ONCE):
-            encoded.append(self._tokenize(self._pieces.slice(first, _PIECES_AT_ONCE).cast(pa.string()).to_pylist()))
-        self._ids, self._lengths = map(np.concatenate, zip(*encoded, strict=True))
-
-        numbers = numbered.indices.to_numpy()[known:].astype(np.intp)
-        uses = np.bincount(numbers, minlength=len(self._pieces))
-        uses[:known] += self._uses
-        self._uses = uses
-        return numbers
-
-    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int32)
-
-    def _forget_rare_pieces(self) -> None:
-        """Keep the most used pieces that fit in three quarters of the memory."""
-        order = np.argsort(-self._uses)
-        sizes = np.diff(flat_bytes(self._pieces)[1])[order] + np.dtype(np.int32).itemsize
-        kept = order[sizes.cumsum() <= REMEMBERED_BYTES * 3 // 4]
-        self._ids = self._ids[ranges(offsets_of(self._lengths)[kept], self._lengths[kept])]
-        self._pieces, self._lengths, self._uses = self._pieces.take(kept), self._lengths[kept], self._uses[kept]
+        pieces, ends = binary_slices(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        table = [self._common.get(piece) or self._learn(piece) for piece in different]
+        table.append(struct.pack("<I", end_id))
+        numbers = np.insert(pieces.indices.to_numpy(), ends[1:], len(different))
+        ids, offsets = flat_bytes(pa.array(table, pa.large_binary()).take(numbers))
+        return ids.view(ID_TYPE), offsets[ends + np.arange(len(ends))] // ID_TYPE.itemsize
+
+    def _learn(self, piece: bytes) -> bytes:
+        if (ids := self._rare.pop(piece, None)) is not None:
+            self._common[piece] = ids
+            return ids
+        ids = self._rare[piece] = self._tokenize(piece.decode())
+        self._remembered += len(piece) + len(ids) + _ENTRY_BYTES
+        if self._remembered > REMEMBERED_BYTES:
+            self._forget()
+        return ids
+
+    def _tokenize(self, text: str) -> bytes:
+        """Two thirds of the tokenizer's time goes into preparing text for its model, which a plain word can skip."""
+        if self._spelling and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _forget(self) -> None:
+        """Drop the rare pieces, and the common ones too if they fill most of the memory."""
+        common = self._common
+        self._rare = {}
+        self._remembered = sum(map(len, common)) + sum(map(len, common.values())) + len(common) * _ENTRY_BYTES
+        if self._remembered > REMEMBERED_BYTES * 7 // 8:
+            self._common, self._remembered = {}, 0
 
 
 @lru_cache(maxsize=1)
@@ -102,13 +112,27 @@ def encoder_for(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the tokenizer spells each Latin letter, and a leading space, for its model."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(_PLAIN_WORD.fullmatch(token.content) for token in added):
+        return None
+
+    def prepared(text: str) -> str:
+        normal = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return "".join(word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    space = prepared(" a").removesuffix(prepared("a"))
+    return str.maketrans({letter: prepared(letter) for letter in _LATIN_LETTERS} | {" ": space})
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each position in UTF-8 text, whether a word ends there: before white space, a comma or a full stop."""
     is_cut = np.zeros(len(data) + 1, bool)
     lead, last, following = data[:-2], data[1:-1], data[2:]
-    # No two-byte character from U+00C0 on is white space.
+    # No two-byte character from U+00C0 on is white space, and those from ß to ö are letters.
     after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead > 0xC2) & (lead < 0xE0))
-    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    after_letter = ((last >= ord("a")) & (last <= ord("z"))) | ((lead == 0xC3) & (last >= 0x9F) & (last <= 0xB6))
     is_cut[2:-1] = after_visible & ((following == ord(" ")) | (following == ord("\n")))
     is_cut[2:-1] |= after_letter & ((following == ord(",")) | (following == ord(".")))
     return is_cut
