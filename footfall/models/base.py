@@ -24,6 +24,11 @@ class Model(ABC):
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `prob`, the purchase probability, and `pred`, the predicted label."""
 
+    @property
+    def has_trees(self) -> bool:
+        """Whether `node_table` works, and so whether the model has Shapley values."""
+        return False
+
     def node_table(self, spark: SparkSession) -> DataFrame:
         """The model's trees in the form that `load_tree_models` reads. Fails if it has none."""
         raise ValueError(f"this {type(self).__name__} is not made of trees")

@@ -11,6 +11,7 @@ form a cell, so the conditions are evaluated once per cell and a row carries onl
 from __future__ import annotations
 
 import math
+import pickle
 from abc import abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.draws import random_index
+from footfall.functions.draws import random_key
 from footfall.functions.vectors import to_matrix
 from footfall.models.base import Learner, Model, Trial, distinct_fits, require_both_classes, training_columns
 from footfall.operators.passes import PARTIAL_SUMS, add_up, partial_sum
@@ -34,9 +35,8 @@ Job = TypeVar("Job")
 
 ALL_ROWS, NO_ROWS = "true", "false"
 
-# A task holds one shard in memory. Even a small table has two, so that every size takes the same path.
+# A task holds one shard in memory. Every pass sums over all shards, so their size changes no model.
 SHARD_ROWS = 50_000
-MIN_SHARDS = 2
 
 MAX_CELLS = 100_000
 
@@ -45,11 +45,12 @@ WAVE_SIZE = 10**7
 
 
 class Shard:
-    """The rows of one task."""
+    """The rows of one task. `keys` holds a hash of each row's key, from which its random draws follow."""
 
     def __init__(self, table: pa.Table, cells_in: Mapping[str, np.ndarray]) -> None:
         self.table = table
-        self.number = table["shard"][0].as_py()
+        self.number, self.lane = table["shard"][0].as_py(), table["lane"][0].as_py()
+        self.keys = table["random_key"].to_numpy()
         self.vectors = to_matrix(table["components"])
         self.labels = table["purchased"].to_numpy()
         self._cells, self._cells_in = table["cell"].to_numpy(), cells_in
@@ -101,17 +102,18 @@ class Shards:
         self._cells = _Cells(rows, list(dict.fromkeys([ALL_ROWS, *subsets])))
         self.sizes = {condition: self._cells.class_sizes(condition) for condition in self._cells.included}
         self.width = self._cells.width
-        self.count = max(MIN_SHARDS, math.ceil(sum(self.sizes[ALL_ROWS]) / SHARD_ROWS))
+        self.count = max(1, math.ceil(sum(self.sizes[ALL_ROWS]) / SHARD_ROWS))
         self.lanes = max(1, math.ceil(min(jobs, self._context.defaultParallelism) / self.count))
 
         key = row_key(rows)
         self.frame = (
             rows.join(F.broadcast(self._cells.frame), self._cells.marks)
-            .withColumn("shard", random_index(self.count, DEFAULTS.seed, "shards", *key))
+            .withColumn("random_key", random_key(DEFAULTS.seed, "shards", *key, *map(F.isnull, key)))
+            .withColumn("shard", F.pmod("random_key", F.lit(self.count)))
             .withColumn("lane", F.expr(f"explode(sequence(0, {self.lanes - 1}))"))
             .repartitionById(self.count * self.lanes, F.expr(f"int(shard * {self.lanes} + lane)"))
             .sortWithinPartitions(*key, *self._cells.marks)
-            .select(*key, "components", "purchased", "cell", "shard", "lane")
+            .select(*key, "components", "purchased", "cell", "random_key", "shard", "lane")
         )
 
     def __enter__(self) -> Shards:
@@ -121,42 +123,44 @@ class Shards:
     def __exit__(self, *_: object) -> None:
         self.frame.unpersist()
 
+    @contextmanager
+    def sent(self, jobs: Mapping[int, Job]) -> Iterator[Callable[[int], dict[int, Job]]]:
+        """Broadcast the jobs. Inside the `with` block, tasks can call the result for the jobs of a lane."""
+        shares = ({n: job for n, job in jobs.items() if n % self.lanes == lane} for lane in range(self.lanes))
+        packed, unpacked = self._context.broadcast([pickle.dumps(share) for share in shares]), {}
+
+        def jobs_of(lane: int) -> dict[int, Job]:
+            if lane not in unpacked:
+                unpacked[lane] = pickle.loads(packed.value[lane])
+            return unpacked[lane]
+
+        try:
+            yield jobs_of
+        finally:
+            packed.destroy()
+
     @contextmanager
     def each(
-        self,
-        jobs: Mapping[int, Job],
-        work: Callable[[Shard, int, Job], Iterable[pa.RecordBatch]],
-        schema: str,
-        only: Iterable[int] | None = None,
+        self, jobs: Mapping[int, Job], work: Callable[[Shard, dict[int, Job]], Iterable[pa.RecordBatch]], schema: str
     ) -> Iterator[DataFrame]:
-        """What `work` yields for each job on each shard, or on `only` some. Valid inside the `with` block."""
+        """What `work` yields for each shard and its lane's jobs. Valid inside the `with` block."""
         cells_in = self._cells.included
-        by_lane = [
-            self._context.broadcast({n: job for n, job in jobs.items() if n // self.count % self.lanes == lane})
-            for lane in range(self.lanes)
-        ]
-
-        def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if parts := list(batches):
-                shard = Shard(pa.Table.from_batches(parts).combine_chunks(), cells_in)
-                for number, job in by_lane[shard.table["lane"][0].as_py()].value.items():
-                    yield from work(shard, number, job)
-
-        chosen = set(range(self.count) if only is None else only)
-        frame = self.frame if len(chosen) == self.count else self.frame.where(F.col("shard").isin(chosen))
-        try:
-            yield frame.mapInArrow(run_task, schema)
-        finally:
-            for broadcast in by_lane:
-                broadcast.destroy()
+        with self.sent(jobs) as jobs_of:
+
+            def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                if parts := list(batches):
+                    shard = Shard(pa.Table.from_batches(parts).combine_chunks(), cells_in)
+                    yield from work(shard, jobs_of(shard.lane))
+
+            yield self.frame.mapInArrow(run_task, schema)
 
     def total(
         self, jobs: Mapping[int, Job], measure: Callable[[Shard, Job], np.ndarray], size: int
     ) -> dict[int, np.ndarray]:
         """For every job, the flat sum of `measure` over all shards. Together they hold `size` numbers."""
 
-        def work(shard: Shard, number: int, job: Job) -> Iterator[pa.RecordBatch]:
-            yield partial_sum(number, measure(shard, job))
+        def work(shard: Shard, own: Mapping[int, Job]) -> Iterator[pa.RecordBatch]:
+            return (partial_sum(number, measure(shard, job)) for number, job in own.items())
 
         with self.each(jobs, work, PARTIAL_SUMS) as partials:
             return add_up(partials, size * self.count)
@@ -182,8 +186,8 @@ class ShardedLearner(Learner):
         """How many cores one fit can keep busy on little data. 0 if its passes are too cheap to divide."""
         return 0
 
-    def expected_nodes(self, shard_rows: float) -> float:
-        """A generous estimate of a model's size if each shard has this many of its rows."""
+    def expected_nodes(self, rows: int) -> float:
+        """A generous estimate of the size of a model that is fitted on this many rows."""
         return 1
 
     def fit(self, rows: DataFrame) -> ArrayModel:
@@ -199,13 +203,13 @@ class ShardedLearner(Learner):
         kept = [*row_key(rows), "purchased"]
         schema = f"{rows.select(*kept).schema.toDDL()}, trial int, prob double"
 
-        def score(shard: Shard, _: int, job: tuple[ArrayModel, list]) -> Iterator[pa.RecordBatch]:
-            model, conditions = job
-            for number, condition in conditions:
-                prob = model.probability(shard.subset(condition)[0])
-                scored = shard.table.select(kept).take(shard.members(condition))
-                scored = scored.append_column("trial", [np.full(len(prob), number, np.int32)])
-                yield from scored.append_column("prob", [prob]).to_batches()
+        def score(shard: Shard, jobs: Mapping[int, tuple[ArrayModel, list]]) -> Iterator[pa.RecordBatch]:
+            for model, conditions in jobs.values():
+                for number, condition in conditions:
+                    prob = model.probability(shard.subset(condition)[0])
+                    scored = shard.table.select(kept).take(shard.members(condition))
+                    scored = scored.append_column("trial", [np.full(len(prob), number, np.int32)])
+                    yield from scored.append_column("prob", [prob]).to_batches()
 
         subsets = [condition for trial in trials for condition in (trial.fit_on, trial.score_on)]
         scores = []
@@ -221,7 +225,7 @@ def _waves(shards: Shards, fits: Sequence[tuple[ShardedLearner, str]]) -> Iterat
     """The fits in groups that are small enough to be broadcast together."""
     wave, load = [], 0.0
     for learner, condition in fits:
-        size = learner.expected_nodes(sum(shards.sizes[condition]) / shards.count)
+        size = learner.expected_nodes(sum(shards.sizes[condition]))
         if wave and load + size > WAVE_SIZE:
             yield wave
             wave, load = [], 0.0

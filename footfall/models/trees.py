@@ -89,9 +89,9 @@ class Trees:
                     node, walk, row = node[kept], walk[kept], row[kept]
             yield from reached.reshape(len(roots), size)
 
-    def total(self, vectors: np.ndarray) -> np.ndarray:
-        """The sum of the leaf values that each row reaches."""
-        total = np.zeros(len(vectors))
+    def total(self, vectors: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
+        """`start` plus the leaf values that each row reaches."""
+        total = np.zeros(len(vectors)) + start
         for leaf in self.leaves(vectors):
             total += self.value.take(leaf)
         return total
@@ -128,6 +128,10 @@ class TreeModel(ArrayModel):
     def transform(self, rows: DataFrame) -> DataFrame:
         return with_probability(rows, apply_model(rows.sparkSession, TreeModel.probability, self, "double"))
 
+    @property
+    def has_trees(self) -> bool:
+        return True
+
     def node_table(self, spark: SparkSession) -> DataFrame:
         trees = self.trees
         ids, leaf = np.arange(len(trees.left)), trees.is_leaf

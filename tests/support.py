@@ -119,6 +119,22 @@ def ridge_optimum(vectors, labels):
     return point
 
 
+def principal_components(training):
+    """A function that projects a table on the components which keep over 90 % of the scaled training table."""
+    mean, deviation = training.mean(), training.std(ddof=0).replace(0, 1)
+    _, singular, axes = np.linalg.svd((training - mean) / deviation, full_matrices=False)
+    axes = axes[: 1 + np.argmax(np.cumsum(singular**2) > 0.9 * np.sum(singular**2))]
+    return lambda table: ((table[training.columns] - mean) / deviation).to_numpy() @ axes.T
+
+
+def depth_of(trees):
+    depth, nodes = -1, trees.roots
+    while len(nodes):
+        splits = trees.left[nodes[trees.left[nodes] != nodes]]
+        depth, nodes = depth + 1, np.concatenate([splits, splits + 1])
+    return depth
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -9,6 +9,7 @@ import pytest
 from footfall import runtime
 from footfall.models import shards
 from footfall.models.ensembles import Boosting
+from footfall.models.resident import Resident
 from footfall.operators import kmeans, passes
 from tests.support import planted, vector_frame
 
@@ -18,15 +19,19 @@ def lose_caches(spark, monkeypatch):
     """Once called, every pass starts without the cached blocks, as it would after the loss of all executors."""
     context, lost = spark.sparkContext._jsc, []
 
-    def add_up_after_a_loss(partials, numbers):
-        for cached in list(context.getPersistentRDDs()):
-            context.sc().env().blockManager().master().removeRdd(cached, True)
-            lost.append(cached)
-        return passes.add_up(partials, numbers)
+    def after_a_loss(step):
+        def disturbed(*arguments):
+            for cached in list(context.getPersistentRDDs()):
+                context.sc().env().blockManager().master().removeRdd(cached, True)
+                lost.append(cached)
+            return step(*arguments)
+
+        return disturbed
 
     def start():
+        monkeypatch.setattr(Resident, "conclude", after_a_loss(Resident.conclude))
         for module in (shards, kmeans):
-            monkeypatch.setattr(module, "add_up", add_up_after_a_loss)
+            monkeypatch.setattr(module, "add_up", after_a_loss(passes.add_up))
 
     yield start
     assert lost and not context.getPersistentRDDs().keys() & set(lost)
