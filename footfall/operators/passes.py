@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 # The numbers travel as bytes, which the JVM passes on without converting them one by one.
 PARTIAL_SUMS = "item bigint, start bigint, amounts binary"
@@ -41,10 +41,10 @@ def add_up(partials: DataFrame, numbers: int) -> dict[int, np.ndarray]:
     return {item: np.concatenate(parts) for item, parts in pieces.items()}
 
 
-def tasks_for(spark: SparkSession, rows: int) -> int:
+def tasks_for(rows: int, cores: int) -> int:
     """How many partitions suit repeated passes: one per core, unless they would be tiny or huge."""
     fewest, most = (math.ceil(rows / size) for size in (MOST_ROWS_PER_TASK, FEWEST_ROWS_PER_TASK))
-    return max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
+    return max(1, fewest, min(most, cores))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -79,6 +79,22 @@ def test_the_best_start_is_as_good_as_many_plain_restarts(spark, tiny_dir):
     assert np.square(assigned.distance).sum() <= 1.02 * lowest
 
 
+def test_each_restart_is_seeded_from_a_sample_of_its_own(spark):
+    vectors, _ = blobs([20_000, 10_000])
+    (first, weights), (second, _) = kmeans._Points(vector_frame(spark, vectors)).seeding_samples(2, seed=1, at_least=2)
+    assert len(np.intersect1d(first[:, 0], second[:, 0])) < 0.2 * len(first)
+    assert weights.sum() == pytest.approx(len(vectors), rel=0.1)
+
+
+def test_the_scan_query_scores_every_k_and_marks_the_best(spark, tiny_dir):
+    _, vectors, _ = stored_vectors(tiny_dir)
+    scan = fetch(queries.scan_k(spark, tiny_dir), "k")
+    assert list(scan) == ["k", "inertia", "silhouette", "davies_bouldin", "calinski_harabasz", "best"]
+    assert scan.k.to_list() == list(range(2, 9)) and scan.index[scan.best].to_list() == [scan.silhouette.idxmax()]
+    between = len(vectors) * vectors.var(axis=0).sum() - scan.inertia
+    np.testing.assert_allclose(scan.calinski_harabasz, between / (scan.k - 1) / scan.inertia * (len(vectors) - scan.k))
+
+
 def test_equal_vectors_make_one_cluster(spark):
     fit = kmeans.fit_kmeans(vector_frame(spark, np.full((9, 2), 0.1)), [3], restarts=2)[3]
     assert fit.members.tolist() == [9] and fit.rounds < 5

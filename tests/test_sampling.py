@@ -88,6 +88,49 @@ def test_neighbours_equal_brute_force(spark, monkeypatch, layout):
     np.testing.assert_allclose(found.distance, apart.ravel(), rtol=1e-12)
 
 
+def test_tiny_limits_bound_every_group_and_change_no_neighbour(spark, monkeypatch):
+    for name, limit in {"POINTS_PER_BOX": 32, "BOXES_PER_TREE": 2, "GUESTS_PER_TASK": 60}.items():
+        monkeypatch.setattr(neighbours, name, limit)
+    receive, steps = neighbours._receive, []
+
+    def receive_few(guests, hosts, work, schema):
+        def checked(party, residents):
+            assert len(party) <= 2 * 60 and len(residents) <= 4 * 32
+            return work(party, residents)
+
+        steps.append(schema)
+        return receive(guests, hosts, checked, schema)
+
+    monkeypatch.setattr(neighbours, "_receive", receive_few)
+    vectors = np.random.default_rng(4).normal(size=(1_500, 3))
+    found = fetch(neighbours.nearest_neighbours(vector_frame(spark, vectors)), "visitorid", "position")
+    assert found.neighbour_id.to_list() == brute_force_neighbours(vectors)[0].ravel().tolist()
+    assert len(steps) >= 5
+
+
+@pytest.mark.parametrize(("query", "recall"), [("buyer_neighbours", 1), ("approx_buyer_neighbours", 0.9)])
+def test_the_neighbour_queries_find_each_buyers_nearest(spark, small_dir, query, recall):
+    ids, vectors, labels = stored_vectors(small_dir)
+    order, _ = brute_force_neighbours(vectors[labels == 1])
+    found = fetch(getattr(training_data, query)(spark, small_dir), "visitorid", "position")
+    assert list(found) == ["visitorid", "position", "neighbour_id", "distance"]
+    assert found.position.to_list() == [1, 2, 3, 4, 5] * labels.sum()
+    assert np.mean(found.neighbour_id == ids[labels == 1][order].ravel()) >= recall
+
+
+def test_the_split_and_the_training_sets_of_the_sample_table_agree(spark, tiny_dir):
+    ids, _, labels = stored_vectors(tiny_dir)
+    split = fetch(training_data.stratified_split(spark, tiny_dir), "visitorid")
+    assert list(split) == ["visitorid", "purchased", "split"] and split.visitorid.to_list() == ids.tolist()
+    tested = labels[split.split == "test"]
+    assert len(tested) == -(-len(ids) // 5) and abs(tested.sum() - labels.mean() * len(tested)) <= 0.5
+
+    sets = fetch(training_data.prepare_training_sets(spark, tiny_dir)).set_index("stage")[["buyers", "non_buyers"]]
+    assert sets.loc["test"].to_list() == [tested.sum(), len(tested) - tested.sum()]
+    assert sets.loc["kept"].equals(sets.loc["train"] + sets.loc["test"])
+    assert sets.loc["balanced"].eq(sets.non_buyers["train"]).all()
+
+
 @pytest.mark.parametrize("size", [0, 1])
 def test_nobody_is_their_own_neighbour(spark, size):
     assert neighbours.nearest_neighbours(vector_frame(spark, np.zeros((size, 3)))).count() == 0
