@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.calendar import SATURDAY, utc_date, utc_hour, utc_weekday
 from footfall.functions.funnel import any_purchase, funnel_stage
-from footfall.operators.joins import Lookup
+from footfall.operators import joins
+from footfall.runtime import checkpoint
 from footfall.settings import DEFAULTS
 
 # A visitor with more raw rows than this is never sent to a single task.
@@ -24,22 +25,33 @@ SWEPT_THRESHOLDS = (25, 50, 100, 200, 400, 800)
 
 @dataclass(frozen=True)
 class ScreenedEvents:
-    """An event log without its bots.
+    """An event log without its `bots`.
 
-    `rows` still holds repeats, because the cheapest way to drop them depends on what comes next.
-    `evenly_spread` says that no remaining visitor is too large for one task.
+    `thinned` is the log without the bots that were broadcast: all of them, or the heaviest of very many. The
+    `light_bots` are then dropped where the log is shuffled by visitor anyway. Unless it `is_distinct`, the log
+    still holds repeats, because the cheapest way to drop them depends on what comes next. `evenly_spread` says
+    that no visitor of `thinned` is too large for one task.
     """
 
-    rows: DataFrame
-    bots: Lookup
+    thinned: DataFrame
+    bots: DataFrame
+    light_bots: DataFrame | None
     evenly_spread: bool
+    is_distinct: bool = False
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all real and anonymous visitors, repeats included."""
+        return self._without_light_bots(self.thinned)
 
     def where(self, condition: Column | str) -> ScreenedEvents:
-        return replace(self, rows=self.rows.where(condition))
+        return replace(self, thinned=self.thinned.where(condition))
 
     def clean(self) -> DataFrame:
         """One copy of every event, those without a visitor included."""
-        return self.rows.distinct()
+        if self.light_bots is None:
+            return self._once(self.thinned)
+        return self.by_visitor().union(self._once(self.thinned.where("visitorid IS NULL")))
 
     def by_visitor(self) -> DataFrame:
         """One copy of every event that has a visitor, laid out for per-visitor work.
@@ -47,8 +59,29 @@ class ScreenedEvents:
         An evenly spread log is shuffled once, and deduplication and every later window or aggregate
         keyed by the visitor reuse that shuffle. Otherwise each step pre-aggregates on its own keys.
         """
-        known = self.rows.where("visitorid IS NOT NULL")
-        return (known.repartition("visitorid") if self.evenly_spread else known).distinct()
+        known = self.thinned.where("visitorid IS NOT NULL")
+        if self.evenly_spread:
+            return self._once(self._without_light_bots(known.repartition("visitorid")))
+        return self._without_light_bots(self._once(known))
+
+    def per_visitor(self, *aggregates: Column) -> DataFrame:
+        """Aggregates that repeats cannot change, with one row for all anonymous events. The log is not shuffled."""
+        return self._without_light_bots(self.thinned.groupBy("visitorid").agg(*aggregates))
+
+    def end(self) -> DataFrame:
+        """One row with `timestamp_ms`, the time of anyone's latest event."""
+        latest = F.max("timestamp_ms").alias("timestamp_ms")
+        return (self.thinned if self.light_bots is None else self.per_visitor(latest)).agg(latest)
+
+    def _once(self, rows: DataFrame) -> DataFrame:
+        return rows if self.is_distinct else rows.distinct()
+
+    def _without_light_bots(self, rows: DataFrame) -> DataFrame:
+        if self.light_bots is None:
+            return rows
+        # Catalyst may move an anti join down to the raw rows, where it needs a shuffle of its own.
+        marked = joins.Lookup(self.light_bots.withColumn("_is_bot", F.lit(True)), small=False)
+        return marked.join(rows, ["visitorid"], "left").where("_is_bot IS NULL").drop("_is_bot")
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
@@ -56,14 +89,14 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     return events.groupBy(*(f"`{name}`" for name in events.columns)).agg(F.expr("count(*) AS copies"))
 
 
-def visitor_traffic(events: DataFrame, threshold: int = DEFAULTS.bot_threshold) -> DataFrame:
+def visitor_traffic(counted: DataFrame, threshold: int = DEFAULTS.bot_threshold) -> DataFrame:
     """Each visitor's raw rows, distinct events, busiest day and number of days over the threshold.
 
-    Events without a visitor form one row. Every step pre-aggregates, so a crawler is no hot key.
+    `counted` comes from `dedupe_events`. Events without a visitor form one row. Every step pre-aggregates, so
+    a crawler is no hot key.
     """
     daily = (
-        dedupe_events(events)
-        .groupBy("visitorid", F.when(F.expr("visitorid IS NOT NULL"), utc_date()).alias("day"))
+        counted.groupBy("visitorid", F.when(F.expr("visitorid IS NOT NULL"), utc_date()).alias("day"))
         .agg(F.expr("count(*) AS events"), F.expr("sum(copies) AS copies"), any_purchase().alias("purchased"))
         .withColumn("counted", F.expr("if(day IS NULL, 0, events)"))
     )
@@ -80,11 +113,12 @@ def visitor_traffic(events: DataFrame, threshold: int = DEFAULTS.bot_threshold)
 def suspect_traffic(events: DataFrame, threshold: int = DEFAULTS.bot_threshold) -> DataFrame:
     """`visitor_traffic` of the visitors with over `threshold` raw rows on one day, or without a time.
 
-    Every bot is among them. Finding them reads two columns, and only their rows are deduplicated.
+    Every bot is among them, and a few other visitors may be. Finding them reads two columns, and only their
+    rows are shuffled and deduplicated.
     """
-    raw_days = events.where("visitorid IS NOT NULL").groupBy("visitorid", utc_date()).count()
-    suspects = Lookup.of(raw_days.where(f"count > {threshold}").select("visitorid"))
-    return visitor_traffic(suspects.join(events, ["visitorid"], "left_semi"), threshold)
+    known = events.where("visitorid IS NOT NULL")
+    suspects = known.groupBy("visitorid", utc_date()).count().where(f"count > {threshold}")
+    return visitor_traffic(dedupe_events(joins.narrow_to(known, suspects, ["visitorid"])), threshold)
 
 
 def detect_bots(events: DataFrame, threshold: int = DEFAULTS.bot_threshold) -> DataFrame:
@@ -94,15 +128,25 @@ def detect_bots(events: DataFrame, threshold: int = DEFAULTS.bot_threshold) -> D
 
 
 def screen_events(events: DataFrame, threshold: int = DEFAULTS.bot_threshold) -> ScreenedEvents:
-    """Find the bots and drop all their events, quiet days included, before anything is shuffled."""
-    suspects = Lookup.of(suspect_traffic(events, threshold).select("visitorid", "days_over", "raw_events"))
-    bots = suspects.where("days_over > 0")
-    oversized = suspects.where(f"days_over = 0 AND raw_events > {ROWS_PER_VISITOR}")
-    return ScreenedEvents(
-        rows=bots.join(events, ["visitorid"], "left_anti"),
-        bots=bots,
-        evenly_spread=oversized.frame.isEmpty(),
-    )
+    """Find the bots and drop all their events, quiet days included."""
+    return drop_bots(events, suspect_traffic(events, threshold))
+
+
+def drop_bots(events: DataFrame, traffic: DataFrame, is_distinct: bool = False) -> ScreenedEvents:
+    """Drop the bots that a table of `visitor_traffic` shows. No heavy one's events are ever shuffled."""
+    is_bot, is_huge = "days_over > 0", f"raw_events > {ROWS_PER_VISITOR}"
+    notable = checkpoint(traffic.where(f"{is_bot} OR {is_huge}").select("visitorid", "days_over", "raw_events"))
+    count, bot_rows, huge_others = notable.selectExpr(
+        f"count_if({is_bot})", f"sum(raw_events) FILTER (WHERE {is_bot})", f"count_if(NOT {is_bot})"
+    ).first()
+    bots = notable.where(is_bot)
+    heavy, light = bots, None
+    if count > joins.BROADCAST_ROWS:
+        # At most n bots can each have an n-th of the bots' rows.
+        is_heavy = F.col("raw_events") * joins.BROADCAST_ROWS >= bot_rows
+        heavy, light = bots.where(is_heavy), bots.where(~is_heavy).select("visitorid")
+    thinned = joins.Lookup(heavy.select("visitorid"), small=True).join(events, ["visitorid"], "left_anti")
+    return ScreenedEvents(thinned, bots.select("visitorid"), light, not huge_others, is_distinct)
 
 
 def bot_threshold_sweep(events: DataFrame, thresholds: Sequence[int] = SWEPT_THRESHOLDS) -> DataFrame:

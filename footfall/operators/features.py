@@ -99,14 +99,12 @@ def derive_features(activity: DataFrame, log_end_ms: Column) -> DataFrame:
 
 def user_features(log: ScreenedEvents, gap_seconds: int = DEFAULTS.session_gap_seconds) -> DataFrame:
     """One row per visitor with 26 features and `purchased`. The log ends at anyone's latest event."""
-    log_end_ms = log.rows.agg(F.max("timestamp_ms")).scalar()
-    return derive_features(visitor_activity(log.by_visitor(), gap_seconds), log_end_ms)
+    return derive_features(visitor_activity(log.by_visitor(), gap_seconds), log.end().scalar())
 
 
 def purchase_labels(log: ScreenedEvents) -> DataFrame:
     """One row per visitor with `purchased` alone. Repeats cannot change it, so they are not dropped first."""
-    known = log.rows.where("visitorid IS NOT NULL")
-    return known.groupBy("visitorid").agg(any_purchase().alias("purchased"))
+    return log.where("visitorid IS NOT NULL").per_visitor(any_purchase().alias("purchased"))
 
 
 def model_columns(features: DataFrame, excluded: Sequence[str] = DEFAULTS.excluded_features) -> list[str]:

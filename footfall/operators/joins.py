@@ -12,7 +12,6 @@ from footfall.runtime import checkpoint
 
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 32 * 2**20
-SALTS = 32
 
 # A key filter has at most 2^22 words of 64 bits, which is selective for up to about 50 million keys.
 FILTER_WORD_BITS = 22
@@ -23,7 +22,7 @@ class Lookup:
     """A table that has been computed once and measured.
 
     A small one is broadcast, so the other side is not shuffled and its hot keys do no harm. A large
-    one is joined by a salted shuffle, which spreads each key of the other side over many tasks.
+    one is joined by a plain shuffle, whose hot keys Spark's adaptive execution splits.
     """
 
     frame: DataFrame
@@ -31,22 +30,16 @@ class Lookup:
 
     @classmethod
     def of(cls, frame: DataFrame) -> Lookup:
-        head = frame.limit(BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-            return cls(frame.sparkSession.createDataFrame(head, frame.schema), small=True)
-        return cls(checkpoint(frame), small=False)
+        stored = checkpoint(frame)
+        rows, size = stored.selectExpr("count(*)", "zeroifnull(sum(octet_length(to_json(struct(*)))))").first()
+        return cls(stored, small=rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES)
 
     def where(self, condition: str) -> Lookup:
         return Lookup(self.frame.where(condition), self.small)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows`, the left side, to this table. Their columns stay in front and in order."""
-        if self.small:
-            joined = rows.join(F.broadcast(self.frame), list(on), how)
-        else:
-            left = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {SALTS})"))
-            right = self.frame.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-            joined = left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        joined = rows.join(self.frame.hint("broadcast" if self.small else "merge"), list(on), how)
         return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys(rows.columns + joined.columns)))
 
 

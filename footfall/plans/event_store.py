@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.calendar import DAY_MS, period_no
-from footfall.operators.joins import Lookup, narrow_to
+from footfall.operators.joins import Lookup
 from footfall.schemas import EVENT_COLUMNS, EVENT_TYPES, ddl
-from footfall.sources.batch_tables import BatchTable
+from footfall.sources.batch_tables import ClusteredTable, visitor_day_cell
 
 
 class EventStore:
-    """Distinct events, partitioned by delivery and by the week in which they happened."""
+    """Distinct events, by delivery, and within one clustered by day and visitor.
+
+    A delivery reads only the stored files that cover its late and resent rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(spark, path, f"{ddl(EVENT_TYPES)}, week bigint", partition_by="week")
+        self.table = ClusteredTable(spark, path, ddl(EVENT_TYPES), visitor_day_cell())
 
     def read(self) -> DataFrame:
         return self.table.read().select(*EVENT_COLUMNS)
@@ -28,34 +30,11 @@ class EventStore:
         A batch that has been added before is left as it is.
         """
         if self.table.is_new(batch):
+            stored = self.table.candidates(delivery, EVENT_COLUMNS).select(*EVENT_COLUMNS)
             # Repeats within the delivery go first, so that a much repeated row is no hot key of the join.
-            new = delivery.select(*EVENT_COLUMNS).distinct()
-            if self.table.batches():
-                new = new.subtract(self._possible_repeats(delivery))
-            # Rebalancing gathers each week into few files, and splits a week that is too large for a task.
-            self.table.write(batch, new.withColumn("week", _week()).hint("rebalance", "week"))
+            self.table.write(batch, delivery.select(*EVENT_COLUMNS).distinct().subtract(stored))
         return self.table.read([batch]).select(*EVENT_COLUMNS)
 
-    def same_weeks(self, events: DataFrame) -> DataFrame:
-        """The stored events of the weeks that `events` fall in. Other partitions are not read."""
-        weeks = [week for (week,) in events.select(_week()).distinct().collect()]
-        listed = ", ".join(["NULL", *(str(week) for week in weeks if week is not None)])
-        wanted = f"week IN ({listed})" + (" OR week IS NULL" if None in weeks else "")
-        return self.table.read().where(wanted).select(*EVENT_COLUMNS)
-
-    def _possible_repeats(self, delivery: DataFrame) -> DataFrame:
-        """Every stored event that the delivery repeats, and few others.
-
-        Most of a delivery is later than anything stored. Only the rest needs room in the key filter.
-        """
-        stored = self.same_weeks(delivery)
-        time, latest = F.col("timestamp_ms"), stored.agg(F.max("timestamp_ms")).scalar()
-        return narrow_to(stored, delivery.where(time.isNull() | (time <= latest)), EVENT_COLUMNS)
-
-
-def _week() -> Column:
-    return period_no(7 * DAY_MS)
-
 
 def in_order_of_arrival(history: DataFrame, deliveries: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """The events of `history` as a first batch, then those of each `batch_no` of `deliveries`."""

@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import screen_events
 from footfall.operators.features import ACTIVITY_SCHEMA, derive_features, visitor_activity
-from footfall.operators.joins import Lookup, narrow_to
+from footfall.operators.joins import Lookup
+from footfall.plans.event_store import in_order_of_arrival
 from footfall.runtime import checkpoint, run_together
 from footfall.schemas import EVENT_COLUMNS, EVENT_TYPES, ddl
 from footfall.settings import DEFAULTS, Settings
-from footfall.sources.batch_tables import BatchTable, UpsertTable
+from footfall.sources.batch_tables import BatchTable, ClusteredTable, UpsertTable, visitor_cell
 
 
 class FeatureStore:
     """Always equals `user_features` of all events applied so far, however they were divided into batches.
 
     A delivery recomputes only the visitors that it mentions, from their stored events, so repeats and
-    late events come out right. Recency changes for everyone whenever the log's end moves, so it is
-    derived on reading; a row without a visitor holds the latest anonymous event for that purpose.
+    late events come out right. Those events are clustered by visitor, and the files of other visitors are not
+    read. Recency changes for everyone whenever the log's end moves, so it is derived on reading; a row without
+    a visitor holds the latest anonymous event for that purpose.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         self.spark, self.settings = spark, settings
-        self.events = BatchTable(spark, f"{path}/events", ddl(EVENT_TYPES))
+        self.events = ClusteredTable(spark, f"{path}/events", ddl(EVENT_TYPES), visitor_cell())
+        self.anonymous = BatchTable(spark, f"{path}/anonymous", "last_ms bigint")
         self.bots = BatchTable(spark, f"{path}/bots", "visitorid bigint")
         self.activity = UpsertTable(spark, f"{path}/activity", ACTIVITY_SCHEMA, ["visitorid"])
 
@@ -33,6 +36,12 @@ class FeatureStore:
         log_end_ms = activity.agg(F.max("last_ms")).scalar()
         return derive_features(activity.where("visitorid IS NOT NULL"), log_end_ms)
 
+    def apply_all(self, history: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """Start with `history`, apply each `batch_no` of `deliveries` in turn, and return the feature table."""
+        for batch, events in in_order_of_arrival(history, deliveries):
+            self.apply(batch, events)
+        return self.read()
+
     def apply(self, batch: int, delivery: DataFrame) -> None:
         """Insert new visitors, update changed ones and delete new bots. Repeating a batch does nothing.
 
@@ -40,32 +49,31 @@ class FeatureStore:
         """
         if not self.activity.log.is_new(batch):
             return
-        affected = arrived = delivery.select(*EVENT_COLUMNS).where("visitorid IS NOT NULL")
-        if applied := self.activity.log.batches():
-            known_bots = Lookup.of(self.bots.read(applied))
-            arrived = known_bots.join(arrived, ["visitorid"], "left_anti")
-            history = narrow_to(self.events.read(applied).drop("batch"), arrived, ["visitorid"])
-            # Screening reads its input three times, and the history should be scanned only once.
-            affected = checkpoint(known_bots.join(history, ["visitorid"], "left_anti").union(arrived))
-        log = screen_events(affected, self.settings.bot_threshold)
+        applied = self.activity.log.batches()
+        events = arrived = delivery.select(*EVENT_COLUMNS).where("visitorid IS NOT NULL")
+        history = arrived.limit(0)
+        if applied:
+            arrived = Lookup.of(self.bots.read(applied)).join(arrived, ["visitorid"], "left_anti")
+            # Several steps need these events, and the stored files should be read only once.
+            history = checkpoint(self.events.matching(arrived, ["visitorid"], applied).select(*EVENT_COLUMNS))
+            events = history.union(arrived)
+        log = screen_events(events, self.settings.bot_threshold)
+        clean = checkpoint(log.by_visitor())
 
-        anonymous = (
-            delivery.selectExpr("visitorid", "timestamp_ms AS last_ms")
-            .union(self.activity.versions().select("visitorid", "last_ms"))
-            .where("visitorid IS NULL")
-            .selectExpr("max(last_ms) AS last_ms")
-        )
-        changes = (
-            visitor_activity(log.by_visitor(), self.settings.session_gap_seconds)
-            .unionByName(anonymous, allowMissingColumns=True)
-            .selectExpr("*", "false AS deleted")
-            .unionByName(log.bots.frame.selectExpr("visitorid", "true AS deleted"), allowMissingColumns=True)
-        )
+        anonymous = delivery.where("visitorid IS NULL").selectExpr("timestamp_ms AS last_ms")
+        anonymous = anonymous.union(self.anonymous.read(applied[-1:]).select("last_ms"))
         run_together(
             self.spark,
             [
-                lambda: self.events.write(batch, log.bots.join(arrived, ["visitorid"], "left_anti")),
-                lambda: self.bots.write(batch, log.bots.frame.hint("rebalance")),
+                lambda: self.events.write(batch, clean.subtract(history)),
+                lambda: self.bots.write(batch, log.bots.hint("rebalance")),
+                lambda: self.anonymous.write(batch, anonymous.selectExpr("max(last_ms) AS last_ms")),
             ],
         )
+        changes = (
+            visitor_activity(clean, self.settings.session_gap_seconds)
+            .unionByName(self.anonymous.read([batch]).select("last_ms"), allowMissingColumns=True)
+            .selectExpr("*", "false AS deleted")
+            .unionByName(log.bots.selectExpr("visitorid", "true AS deleted"), allowMissingColumns=True)
+        )
         self.activity.apply(batch, changes)

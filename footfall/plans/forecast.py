@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.functions.calendar import DAY_MS
 from footfall.functions.funnel import TRANSACTION
@@ -21,6 +20,16 @@ from footfall.settings import DEFAULTS, Settings
 HORIZON_DAYS = 28
 
 
+def snapshot(
+    log: ScreenedEvents, cutoff_ms: int, until_ms: int | None = None, gap_seconds: int = DEFAULTS.session_gap_seconds
+) -> DataFrame:
+    """The feature table of the events before the cutoff, with `purchased` for the time from then up to `until_ms`."""
+    past = user_features(log.where(f"timestamp_ms < {cutoff_ms}"), gap_seconds).drop("purchased")
+    purchases = log.where(f"timestamp_ms >= {cutoff_ms} AND event = '{TRANSACTION}'")
+    buyers = purchase_labels(purchases if until_ms is None else purchases.where(f"timestamp_ms < {until_ms}"))
+    return past.join(buyers, "visitorid", "left").fillna({"purchased": 0})
+
+
 def past_and_outcome(
     log: ScreenedEvents, horizon_days: int = HORIZON_DAYS, gap_seconds: int = DEFAULTS.session_gap_seconds
 ) -> DataFrame:
@@ -29,14 +38,12 @@ def past_and_outcome(
     `components` holds their features from the events before it; `purchased` tells whether they bought
     from then on. Events without a time are on neither side.
     """
-    log_end = log.rows.agg(F.max("timestamp_ms")).first()[0]
+    log_end = log.end().first()[0]
     if log_end is None:
         raise ValueError("the log has no event with a time")
-    cutoff = log_end - horizon_days * DAY_MS
-    past = user_features(log.where(f"timestamp_ms < {cutoff}"), gap_seconds)
-    buyers = purchase_labels(log.where(f"timestamp_ms >= {cutoff} AND event = '{TRANSACTION}'"))
     inputs = f"array({', '.join(f'double({name})' for name in FEATURE_COLUMNS)}) AS components"
-    return past.selectExpr("visitorid", inputs).join(buyers, "visitorid", "left").fillna({"purchased": 0})
+    labelled = snapshot(log, log_end - horizon_days * DAY_MS, gap_seconds=gap_seconds)
+    return labelled.selectExpr("visitorid", inputs, "purchased")
 
 
 def forecast_purchases(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.models.trees import FOREST, load_tree_models
 from footfall.operators.kmeans import load_centres
-from footfall.plans.event_store import EventStore, in_order_of_arrival, merge_deliveries
+from footfall.plans.event_store import EventStore, merge_deliveries
 from footfall.plans.feature_store import FeatureStore
 from footfall.queries.segments import WORKING_K
 from footfall.runtime import new_folder
@@ -32,9 +32,7 @@ def merge_event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored feature table current through the deliveries, with late events and new bots."""
     store = FeatureStore(spark, new_folder(spark, "feature_store"))
-    for batch, events in in_order_of_arrival(*_log_and_deliveries(spark, data_dir)):
-        store.apply(batch, events)
-    return store.read()
+    return store.apply_all(*_log_and_deliveries(spark, data_dir))
 
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,21 +8,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.calendar import DAY_MS, period_no
+from footfall.operators.joins import narrow_to
 from footfall.runtime import small_table
 
 # An upsert table is rewritten in full once in this many batches, which bounds what a reader must merge.
 BATCHES_PER_SNAPSHOT = 16
 
+ROWS_PER_FILE = 2_000_000
+
+# A lookup of more cells than this would skip few files, and reads them all instead of fetching its cells.
+MAX_CELLS = 2**20
+
+_CELLS_PER_DAY = 2**12
+_NO_DAY = -(2**40)
+
+
+def visitor_cell() -> Column:
+    """A cell for a `ClusteredTable` that keeps each visitor's rows together."""
+    return F.pmod(F.xxhash64("visitorid"), F.lit(MAX_CELLS))
+
+
+def visitor_day_cell(millis: str = "timestamp_ms") -> Column:
+    """A cell that keeps each UTC day together, and each visitor within it."""
+    return F.coalesce(period_no(DAY_MS, millis), F.lit(_NO_DAY)) * _CELLS_PER_DAY + visitor_cell() % _CELLS_PER_DAY
+
 
 class BatchTable:
     """An append-only table."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
-        self.spark, self.path, self.partition_by = spark, path, partition_by
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.spark, self.path = spark, path
         self.schema = StructType.fromDDL(f"{schema}, batch bigint")
 
     def batches(self) -> list[int]:
@@ -40,32 +61,83 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Write a batch, in place of anything that an interrupted attempt left behind."""
-        writer = rows.selectExpr(*self.schema.names[:-1]).write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/batch={batch}", mode="overwrite", partitionBy=self.partition_by)
+        writer = rows.selectExpr(*self.schema.names[:-1]).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(f"{self.path}/batch={batch}", mode="overwrite")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all complete ones, with their `batch` number."""
-        folders = [f"{self.path}/batch={batch}" for batch in (self.batches() if batches is None else batches)]
-        if not folders:
+        return self._scan([f"batch={batch}" for batch in (self.batches() if batches is None else batches)])
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
             return small_table(self.spark, [], self.schema.toDDL())
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{part}" for part in parts))
+
+
+class ClusteredTable(BatchTable):
+    """An append-only table in which rows can be looked up without reading it all.
+
+    Each batch is sorted by `cell`, a number that follows from a row's key. The small table `files` lists the
+    cells that each file covers. It is written second, and completes the batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, cell: Column) -> None:
+        super().__init__(spark, path, schema)
+        self.cell = cell
+        self.files = BatchTable(spark, f"{path}/files", "file string, first_cell bigint, last_cell bigint")
+
+    def batches(self) -> list[int]:
+        return self.files.batches()
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        # The hash lets a cell that is too large for one task run over several.
+        ranges = rows.repartitionByRange(self.cell, F.xxhash64(*self.schema.names[:-1]))
+        super().write(batch, ranges.sortWithinPartitions(self.cell))
+        by_file = self.read([batch]).groupBy(F.col("_metadata.file_name").alias("file"))
+        self.files.write(batch, by_file.agg(F.min(self.cell).alias("first_cell"), F.max(self.cell).alias("last_cell")))
+
+    def candidates(self, wanted: DataFrame, on: Sequence[str], batches: Sequence[int] | None = None) -> DataFrame:
+        """All stored rows that agree with a wanted row `on` these columns, and a few others. Nulls match.
+
+        Only the files that cover a wanted cell are read, once. Wanted rows beyond the last stored cell, such as
+        the events of a new day, take no room in the key filter.
+        """
+        files = self.files.read(batches).toArrow()
+        if not len(files):
+            return self._scan([])
+        first, last = files["first_cell"].to_numpy(), files["last_cell"].to_numpy()
+        wanted = wanted.where(self.cell <= int(last.max()))
+        cells = np.sort(wanted.select(self.cell).distinct().limit(MAX_CELLS + 1).toArrow()[0].to_numpy())
+        if len(cells) <= MAX_CELLS:
+            files = files.filter(cells.searchsorted(first) < cells.searchsorted(last, side="right"))
+        return narrow_to(self._scan([f"batch={row['batch']}/{row['file']}" for row in files.to_pylist()]), wanted, on)
+
+    def matching(self, wanted: DataFrame, on: Sequence[str], batches: Sequence[int] | None = None) -> DataFrame:
+        """Exactly the stored rows that agree with a wanted row `on` these columns, which hold no nulls."""
+        return self.candidates(wanted, on, batches).join(wanted.select(*on).distinct(), list(on), "left_semi")
 
 
 class UpsertTable:
-    """A table with one row per key, kept as batches of changed and deleted rows."""
+    """A table with one row per key, kept as batches of changed and deleted rows. A `cell` clusters them."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        self.log = BatchTable(spark, path, f"{schema}, deleted boolean")
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], cell: Column | None = None
+    ) -> None:
+        schema = f"{schema}, deleted boolean"
+        self.log = BatchTable(spark, path, schema) if cell is None else ClusteredTable(spark, path, schema, cell)
         self.key = list(key)
 
     def read(self) -> DataFrame:
         return self.latest(self.versions())
 
+    def matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows of a clustered table that agree with a wanted row `on` some key columns."""
+        return self.latest(self.log.matching(wanted, on, self._live_batches()))
+
     def versions(self) -> DataFrame:
         """The last snapshot and the changes since. They can be narrowed by key before `latest`."""
-        batches = self.log.batches()
-        snapshot = max(len(batches) - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
-        return self.log.read(batches[snapshot:])
+        return self.log.read(self._live_batches())
 
     def latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
@@ -80,3 +152,7 @@ class UpsertTable:
             merged = self.versions().unionByName(changes.withColumn("batch", F.lit(batch)))
             changes = self.latest(merged).withColumn("deleted", F.lit(False))
         self.log.write(batch, changes)
+
+    def _live_batches(self) -> list[int]:
+        batches = self.log.batches()
+        return batches[max(len(batches) - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT :]

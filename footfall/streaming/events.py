@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.calendar import utc_date
-from footfall.operators.joins import Lookup, narrow_to
 from footfall.operators.sessions import TIMED_VISITS, number_spans, session_fragments
 from footfall.plans.event_store import EventStore
 from footfall.plans.feature_store import FeatureStore
 from footfall.settings import DEFAULTS, Settings
-from footfall.sources.batch_tables import UpsertTable
+from footfall.sources.batch_tables import UpsertTable, visitor_cell, visitor_day_cell
 from footfall.streaming.feeds import StreamingJob
 
 
@@ -47,33 +46,45 @@ class EventIngest(_BatchByBatch):
 
 
 class BotAlerts(_BatchByBatch):
-    """One alert per visitor and UTC day over the bot threshold, with the time at which it was crossed."""
+    """One alert per visitor and UTC day over the bot threshold, with the time at which it was crossed.
+
+    Every visitor's day is stored as a count and its earliest times, into which new events are folded.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.folder, self.threshold = folder, settings.bot_threshold
         self.store = EventStore(spark, f"{folder}/events")
-        schema = "visitorid bigint, event_date date, events bigint, crossed_at timestamp"
-        self.alerts = UpsertTable(spark, f"{folder}/alerts", schema, ["visitorid", "event_date"])
+        schema = "visitorid bigint, event_date date, events bigint, earliest array<bigint>"
+        cell = visitor_day_cell("earliest[0]")
+        self.days = UpsertTable(spark, f"{folder}/alerts", schema, ["visitorid", "event_date"], cell)
 
     def process(self, events: DataFrame, batch: int) -> None:
-        if not self.alerts.log.is_new(batch):
+        if not self.days.log.is_new(batch):
             return
-        day = self.alerts.key
+        day, enough = self.days.key, self.threshold + 1
         new = self.store.add(batch, events.where(TIMED_VISITS)).withColumn("event_date", utc_date())
-        stored = self.store.same_weeks(new).withColumn("event_date", utc_date())
-        counts = narrow_to(stored, new, day).groupBy(*day).agg(F.expr("count(*) AS events"))
-        over = Lookup.of(counts.where(f"events > {self.threshold}"))
-        # Each task passes on only its earliest events of a day, so a crawler's day is no hot key.
-        crossings = (
-            over.join(stored.select(*day, "timestamp_ms"), day)
-            .withColumn("place", F.row_number().over(Window.partitionBy(*day).orderBy("timestamp_ms")))
-            .where(f"place = {self.threshold + 1}")
-            .selectExpr(*day, "events", "timestamp_millis(timestamp_ms) AS crossed_at")
+        new = new.selectExpr(*day, "timestamp_ms", "array(timestamp_ms) AS earliest")
+        # Each task passes on only its counts and its earliest events of a day, so a crawler's day is no hot key.
+        counts = new.groupBy(*day).agg(F.expr("count(*) AS events"))
+        place = F.row_number().over(Window.partitionBy(*day).orderBy("timestamp_ms"))
+        times = new.withColumn("place", place).where(f"place <= {enough}").select(*day, "earliest")
+        folded = (
+            self.days.matching(new, day)
+            .unionByName(counts, allowMissingColumns=True)
+            .unionByName(times, allowMissingColumns=True)
+            .groupBy(*day)
+            .agg(
+                F.expr("sum(events) AS events"),
+                F.expr(f"slice(sort_array(flatten(collect_list(earliest))), 1, {enough}) AS earliest"),
+            )
         )
-        self.alerts.apply(batch, crossings)
+        self.days.apply(batch, folded)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        # Counts only grow, so the versions below the threshold can be left unread.
+        over = self.days.latest(self.days.versions().where(f"events > {self.threshold}"))
+        crossed_at = f"timestamp_millis(earliest[{self.threshold}]) AS crossed_at"
+        return over.selectExpr(*self.days.key, "events", crossed_at)
 
 
 class LiveSessions(_BatchByBatch):
@@ -83,13 +94,13 @@ class LiveSessions(_BatchByBatch):
         self.folder, self.gap_seconds = folder, settings.session_gap_seconds
         self.store = EventStore(spark, f"{folder}/events")
         schema = "visitorid bigint, start_ms bigint, end_ms bigint, events bigint, purchased int"
-        self.sessions = UpsertTable(spark, f"{folder}/sessions", schema, ["visitorid", "start_ms"])
+        self.sessions = UpsertTable(spark, f"{folder}/sessions", schema, ["visitorid", "start_ms"], visitor_cell())
 
     def process(self, events: DataFrame, batch: int) -> None:
         if not self.sessions.log.is_new(batch):
             return
         new = self.store.add(batch, events.where(TIMED_VISITS))
-        known = self.sessions.latest(narrow_to(self.sessions.versions(), new, ["visitorid"]))
+        known = self.sessions.matching(new, ["visitorid"])
         spans = known.selectExpr("*", "true AS stored").unionByName(
             session_fragments(new, self.gap_seconds).selectExpr("*", "false AS stored")
         )

@@ -13,7 +13,7 @@ from footfall.plans.feature_store import FeatureStore
 from footfall.queries import deliveries, deliveries_sql
 from footfall.schemas import EVENT_TYPES, ddl
 from footfall.sources import batch_tables
-from footfall.sources.batch_tables import BatchTable, UpsertTable
+from footfall.sources.batch_tables import BatchTable, ClusteredTable, UpsertTable
 from footfall.streaming.events import BotAlerts, EventIngest, LiveFeatures, LiveSessions
 from footfall.streaming.feeds import read_deliveries
 from footfall.streaming.monitors import HourlyAudit, ModelMonitor
@@ -34,9 +34,9 @@ from tests.support import (
 
 # For each job: the table it reads, what it should end up with, and the last table that a batch writes.
 JOBS = {
-    EventIngest: ("event_batches", deliveries_sql.STREAM_INGEST_EVENTS, "events"),
-    BotAlerts: ("shop_events", deliveries_sql.STREAM_BOT_ALERTS, "alerts"),
-    LiveSessions: ("shop_events", deliveries_sql.STREAM_SESSIONS, "sessions"),
+    EventIngest: ("event_batches", deliveries_sql.STREAM_INGEST_EVENTS, "events/files"),
+    BotAlerts: ("shop_events", deliveries_sql.STREAM_BOT_ALERTS, "alerts/files"),
+    LiveSessions: ("shop_events", deliveries_sql.STREAM_SESSIONS, "sessions/files"),
     LiveFeatures: ("shop_events", deliveries_sql.STREAM_USER_FEATURES, "activity"),
     HourlyAudit: ("shop_events", deliveries_sql.STREAM_HOURLY_AUDIT, "hours"),
     ModelMonitor: ("model_scores", deliveries_sql.STREAM_MODEL_MONITOR, "figures"),
@@ -120,6 +120,37 @@ def test_a_delivery_applied_again_changes_nothing(spark, tmp_path):
         assert [(row.total_events, row.recency_days) for row in features.read().collect()] == [(2, 1)]
 
 
+@pytest.mark.parametrize("job", [EventIngest, BotAlerts, LiveSessions, LiveFeatures], ids=lambda job: job.__name__)
+def test_a_small_delivery_with_late_rows_skips_most_stored_files(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(batch_tables, "ROWS_PER_FILE", 50)
+    history = [event(MONDAY + (visitor + visit) % 9 * DAY, visitor) for visitor in range(500) for visit in range(3)]
+    delivery = [history[7], event(MONDAY + 2 * DAY + 1, 100), event(MONDAY + 20 * DAY, 9_000)]
+    running, scan, lookups = job(spark, str(tmp_path)), BatchTable._scan, []
+    running.process(event_frame(spark, history), 0)
+
+    def noted_scan(table, parts):
+        if isinstance(table, ClusteredTable) and any(part.startswith("batch=0") for part in parts):
+            lookups.append((table, parts))
+        return scan(table, parts)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "_scan", noted_scan)
+        running.process(event_frame(spark, delivery), 1)
+    assert len(lookups) == len(dict(lookups)) > 0
+    for table, parts in lookups:
+        assert all(part.endswith(".parquet") for part in parts) and len(parts) <= 4
+        assert table.files.read([0]).count() >= 30
+    name, sql, _ = JOBS[job]
+    assert_same_rows(running.read(), run_sql(sql, **{name: event_table(history + delivery)}))
+
+
+def test_the_feature_store_keeps_each_event_once(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    for batch in range(2):
+        store.apply(batch, event_frame(spark, [event(MONDAY, 1), event(MONDAY + batch, 1), event(None, 1)] * 2))
+    assert store.events.read().count() == 3
+
+
 def test_half_of_a_batch_is_not_read_and_is_written_again(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     (tmp_path / "batch=0").mkdir()
@@ -153,6 +184,7 @@ def test_snapshots_bound_what_an_upsert_table_reads(spark, tmp_path, monkeypatch
 def test_deliveries_too_large_to_broadcast_give_the_same_tables(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "FILTER_WORD_BITS", 1)
+    monkeypatch.setattr(batch_tables, "MAX_CELLS", 2)
     expected = run_sql(getattr(deliveries_sql, name.upper()), odd_dir)
     assert_same_rows(getattr(deliveries, name)(spark, odd_dir), expected)
 

@@ -9,7 +9,7 @@ from footfall.plans.scorecards import write_model_results
 from footfall.queries import events, events_sql
 from footfall.sources import event_csv
 from footfall.sources.tables import read_csv, write_csv
-from tests.support import assert_same_rows, read_export, run_sql
+from tests.support import assert_same_rows, physical_plan, read_export, run_sql
 
 HEADER = "timestamp,visitorid,event,itemid"
 
@@ -41,6 +41,12 @@ def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, tmp_path):
     assert [line.line_text for line in lines if not line.accepted] == [HEADER] * 99
 
 
+def test_a_header_is_found_without_reading_the_rest_of_its_file(spark, tmp_path):
+    # The end of this file is cut off on purpose, so reading all of it fails.
+    (tmp_path / "large.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n".encode() + b"1,2,view,3\n" * 5_000_000)[:-500])
+    assert [row.header_text for row in event_csv._first_lines(spark, str(tmp_path)).collect()] == [HEADER]
+
+
 def test_a_large_archived_file_is_restored_in_parts(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(event_csv, "LINES_PER_PART", 7)
     assert_same_rows(events.read_events_csv(spark, odd_dir), run_sql(events_sql.READ_EVENTS_CSV, odd_dir))
@@ -52,7 +58,7 @@ def test_loading_sets_bad_lines_aside_and_reports_on_the_rest(spark, tmp_path):
     lines = [f"{HEADER},page.kind", "1,2,view,3,a", "1,2,view,3,a", "1,2,view,3,b", "soon,2,view,3,a"]
     (tmp_path / "in" / "events.csv").write_text("\n".join(lines))
     log = load_event_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert log.clean().count() == 2
+    assert log.clean().count() == 2 and "Exchange hashpartitioning" not in physical_plan(log.clean())
     assert read_export(tmp_path / "out/rejected_lines").values.tolist() == [["events.csv", lines[-1]]]
     assert read_export(tmp_path / "out/reports/cleaning_summary").values.tolist() == [[3, 1, 0, 0, 2, 1]]
     assert set(read_export(tmp_path / "out/reports/null_audit").column_name) == {"transactionid", "referrer"}
