@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DECISION_THRESHOLD = 0.5
@@ -51,3 +51,15 @@ def chi_square_tail(statistic: Column) -> Column:
     )
     lower = F.sqrt(2 * statistic / F.pi()) * F.exp(-statistic / 2) * series
     return F.when(statistic > _NEGLIGIBLE_TAIL, 0.0).when(statistic >= 0, F.greatest(1 - lower, F.lit(0.0)))
+
+
+def with_position(rows: DataFrame, ordered: str, value: str, longest: int) -> DataFrame:
+    """Add `position`: how many entries of the ascending array `ordered` are at most `value`.
+
+    This is a binary search, unrolled for arrays of up to `longest` entries so that it compiles to plain code.
+    """
+    rows = rows.withColumn("position", F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        stride = f"if(get({ordered}, position + {2**bit - 1}) <= {value}, {2**bit}, 0)"
+        rows = rows.withColumn("position", F.expr(f"position + {stride}"))
+    return rows

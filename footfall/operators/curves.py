@@ -5,16 +5,19 @@ The exact curves and areas start from `score_levels`, which sorts the scores onc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.numeric import double_literal, ratio_or_zero
+from footfall.functions.numeric import double_literal, ratio_or_zero, with_position
 from footfall.operators.joins import Lookup
 from footfall.operators.running import running_totals
 from footfall.settings import DEFAULTS
 
 SHORT_CURVE_POINTS = 200
 
+# Coarse levels lie at this many quantiles of each class's scores.
+_QUANTILES = 500
+
 # 95 % of a normal distribution lie within this many standard deviations of its mean.
 NORMAL_95 = 1.959964
 
@@ -32,13 +35,46 @@ def score_levels(scores: DataFrame, by: str = "model") -> DataFrame:
     return running_totals(levels, [by], F.desc("prob"), ["positives", "negatives", "levels"])
 
 
-def roc_auc(levels: DataFrame, by: str = "model") -> DataFrame:
-    """The share of (positive, negative) pairs ranked correctly, ties counting half. Null with one class."""
+def coarse_levels(scores: DataFrame, sketched: DataFrame | None = None) -> DataFrame:
+    """Like `score_levels`, but neighbouring scores are merged under their lowest, and nothing large is sorted.
+
+    Quantile sketches of each class say where to cut; they may come from `sketched`, a cheaper table with about
+    the same scores. A score on a cut is a level of its own, so large ties keep both their ends. The counts are exact.
+    """
+    shares = F.lit([step / _QUANTILES for step in range(_QUANTILES + 1)])
+    by_class = (sketched or scores).where("label IS NOT NULL").groupBy("model", "label")
+    cuts = by_class.agg(F.percentile_approx("prob", shares).alias("cuts")).groupBy("model")
+    cuts = Lookup.of(cuts.agg(F.expr("sort_array(array_distinct(flatten(collect_list(cuts)))) AS cuts")))
+    levels = (
+        with_position(cuts.join(scores, ["model"], "left"), "cuts", "prob", 2 * (_QUANTILES + 1))
+        .groupBy("model", "position", F.expr("get(cuts, position - 1) <=> prob AS on_cut"))
+        .agg(
+            F.expr("min(prob) AS prob"),
+            F.expr("count_if(label = 1) AS positives"),
+            F.expr("count_if(label = 0) AS negatives"),
+            F.expr("1 AS levels"),
+        )
+    )
+    sums = (
+        f"sum({name}) OVER (PARTITION BY model {order}) AS {name}_{suffix}"
+        for name in ("positives", "negatives", "levels")
+        for suffix, order in (("so_far", "ORDER BY prob DESC"), ("total", ""))
+    )
+    return levels.selectExpr("* EXCEPT (position, on_cut)", *sums)
+
+
+def area_under_roc() -> Column:
+    """Aggregate over levels: the share of (positive, negative) pairs ranked correctly, ties counting half."""
     ranked_pairs = "sum(negatives * (positives_so_far - positives / 2))"
+    return F.expr(f"try_divide({ranked_pairs}, double(sum(positives)) * sum(negatives))")
+
+
+def roc_auc(levels: DataFrame, by: str = "model") -> DataFrame:
+    """Each group's class sizes and its exact area under the ROC curve, which is null with one class."""
     return levels.groupBy(by).agg(
         F.expr("sum(positives) AS positives"),
         F.expr("sum(negatives) AS negatives"),
-        F.expr(f"try_divide({ranked_pairs}, double(sum(positives)) * sum(negatives)) AS auc"),
+        area_under_roc().alias("auc"),
     )
 
 
@@ -46,46 +82,48 @@ def auc_interval(levels: DataFrame) -> DataFrame:
     """Each model's AUC with its standard error and 95 % interval (DeLong et al. 1988).
 
     A case's placement is the share of the other class that it is ranked correctly against. The AUC
-    is the mean placement of either class, and its variance follows from theirs.
+    is the mean placement of either class, and its variance follows from theirs. The AUC is null
+    without both classes, and the other figures without two cases of each.
     """
-    placed = levels.where("positives_total > 1 AND negatives_total > 1").selectExpr(
+    placed = levels.selectExpr(
         "*",
-        "1 - (negatives_so_far - negatives / 2) / negatives_total AS positives_placed",
-        "(positives_so_far - positives / 2) / positives_total AS negatives_placed",
+        "1 - try_divide(negatives_so_far - negatives / 2, negatives_total) AS positives_placed",
+        "try_divide(positives_so_far - positives / 2, positives_total) AS negatives_placed",
     )
 
     def mean(cases: str, power: int) -> str:
-        return f"sum({cases} * pow({cases}_placed, {power})) / sum({cases})"
+        return f"try_divide(sum({cases} * pow({cases}_placed, {power})), sum({cases}))"
 
     variance = " + ".join(
-        f"greatest({mean(cases, 2)} - pow({mean(cases, 1)}, 2), 0D) / (sum({cases}) - 1)"
+        f"greatest({mean(cases, 2)} - pow({mean(cases, 1)}, 2), 0D) / if(sum({cases}) > 1, sum({cases}) - 1, NULL)"
         for cases in ("positives", "negatives")
     )
     areas = placed.groupBy("model").agg(
         F.expr(f"{mean('negatives', 1)} AS auc"), F.expr(f"sqrt({variance}) AS std_error")
     )
     margin = f"{double_literal(NORMAL_95)} * std_error"
-    return areas.selectExpr("*", f"greatest(auc - {margin}, 0D) AS low", f"least(auc + {margin}, 1D) AS high")
+    bounds = {"low": f"greatest(auc - {margin}, 0D)", "high": f"least(auc + {margin}, 1D)"}
+    return areas.selectExpr("*", *(f"if(std_error IS NULL, NULL, {bound}) AS {name}" for name, bound in bounds.items()))
 
 
 def gains_by_decile(levels: DataFrame) -> DataFrame:
     """The share of buyers reached by contacting each model's best-scored tenths of the cases, and the lift.
 
-    A tie that straddles a boundary counts in proportion, as if it were broken at random.
+    A tie that straddles a boundary counts in proportion, as if it were broken at random. Both figures are
+    null for a model without buyers.
     """
     wanted = "decile * (positives_total + negatives_total) / 10"
     surplus = f"(positives_so_far + negatives_so_far - {wanted}) / (positives + negatives)"
     tenths = "10 * ({}) div (positives_total + negatives_total)"
     return (
-        levels.where("positives_total > 0")
-        .selectExpr(
+        levels.selectExpr(
             "*",
             f"{tenths.format('positives_so_far + negatives_so_far - positives - negatives')} AS passed",
             f"{tenths.format('positives_so_far + negatives_so_far')} AS reached",
         )
         .where("reached > passed")
         .selectExpr("*", "explode(sequence(int(passed) + 1, int(reached))) AS decile")
-        .selectExpr("model", "decile", f"(positives_so_far - positives * {surplus}) / positives_total AS gain")
+        .selectExpr("model", "decile", f"try_divide(positives_so_far - positives * {surplus}, positives_total) AS gain")
         .selectExpr("*", "gain * 10 / decile AS lift")
     )
 
@@ -144,43 +182,3 @@ def short_roc_curve(levels: DataFrame, points: int = SHORT_CURVE_POINTS) -> Data
     along = model.orderBy("point")
     strip = (F.col("fpr") - F.lag("fpr").over(along)) * (F.col("tpr") + F.lag("tpr").over(along)) / 2
     return curve.withColumn("auc", strip).withColumn("auc", F.sum("auc").over(model))
-
-
-def threshold_sweep(scores: DataFrame, steps: int = DEFAULTS.sweep_steps) -> DataFrame:
-    """F1 and F2 at `steps` thresholds from 0.01 to 0.99, where `prob >= threshold` predicts a purchase.
-
-    Each score is counted once, at the last step that it passes; the rest is work on `steps` rows per model.
-    """
-    last = steps - 1
-
-    def threshold(step: str) -> str:
-        return f"if({step} = {last}, 0.99D, 0.01D + {step} * 0.98D / {last})"
-
-    nearest_step = f"int(least(greatest(rint((prob - 0.01D) * {last} / 0.98D), 0), {last})) AS nearest"
-    counts = (
-        scores.selectExpr("*", nearest_step)
-        .groupBy("model", F.expr(f"nearest - int(prob < {threshold('nearest')}) AS passed"))
-        .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
-    )
-    outcomes = (
-        counts.selectExpr("*", f"explode(sequence(0, {last})) AS step")
-        .groupBy("model", "step", F.expr(f"{threshold('step')} AS threshold"))
-        .agg(
-            F.expr("sum(if(passed >= step, positives, 0)) AS tp"),
-            F.expr("sum(if(passed >= step, negatives, 0)) AS fp"),
-            F.expr("sum(if(passed < step, positives, 0)) AS fn"),
-        )
-    )
-    return outcomes.withColumns(
-        {
-            "f1": ratio_or_zero("2 * tp", "2 * tp + fp + fn"),
-            "f2": ratio_or_zero("5 * tp", "5 * tp + 4 * fn + fp"),
-        }
-    )
-
-
-def best_thresholds(sweep: DataFrame) -> DataFrame:
-    """The step of a threshold sweep with the highest F1, and with the highest F2. The lowest wins a tie."""
-    scored = sweep.unpivot(["model", "step", "threshold"], ["f1", "f2"], "metric", "score")
-    best = F.expr("max_by(struct(step, threshold, score), struct(score, -step)) AS best")
-    return scored.groupBy("model", "metric").agg(best).select("model", "metric", "best.*")

@@ -1,7 +1,7 @@
 """Quality figures of classifiers at the fixed decision threshold.
 
-Every function takes a table of scores (`model`, `row_id`, `label`, `prob`) with one row per model and
-case, and serves all models in one pass. `usable_scores` makes such a table from a raw prediction log.
+The functions start from a table of scores (`model`, `row_id`, `label`, `prob`) with one row per model and
+case, and serve all models in one pass. `usable_scores` makes such a table from a raw prediction log.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numeric import chi_square_tail, double_literal, predicted_label, ratio_or_zero
-from footfall.operators.curves import roc_auc
+from footfall.operators.curves import area_under_roc
 from footfall.settings import DEFAULTS
 
 NEGATIVE, POSITIVE = "No Purchase", "Purchase"
@@ -31,11 +31,20 @@ def outcome_totals() -> list[Column]:
     return [*counts, F.expr("avg((prob - label) * (prob - label)) AS brier")]
 
 
-def threshold_metrics(scores: DataFrame) -> DataFrame:
-    """Per model: confusion counts, Brier score, F1, precision, recall, Matthews' MCC and Cohen's kappa."""
+def model_metrics(levels: DataFrame) -> DataFrame:
+    """From `score_levels`, per model: confusion counts, AUC, Brier score, F1, precision, recall, MCC and kappa."""
     # Products of counts overflow a long, so they are taken in doubles.
     agreement = "double(tp) * tn - double(fp) * fn"
-    counts = scores.groupBy("model").agg(*outcome_totals())
+    squared_errors = "sum(positives * (1 - prob) * (1 - prob) + negatives * prob * prob)"
+    by_model = levels.withColumn("pred", predicted_label()).groupBy("model")
+    counts = by_model.agg(
+        F.expr("sum(positives * pred) AS tp"),
+        F.expr("sum(negatives * pred) AS fp"),
+        F.expr("sum(positives * (1 - pred)) AS fn"),
+        F.expr("sum(negatives * (1 - pred)) AS tn"),
+        F.expr(f"{squared_errors} / sum(positives + negatives) AS brier"),
+        area_under_roc().alias("auc_roc"),
+    )
     return counts.withColumns(
         {
             "f1": ratio_or_zero("2 * tp", "2 * tp + fp + fn"),
@@ -49,12 +58,6 @@ def threshold_metrics(scores: DataFrame) -> DataFrame:
     )
 
 
-def model_metrics(scores: DataFrame, levels: DataFrame) -> DataFrame:
-    """`threshold_metrics` together with `auc_roc`, which comes from the scores' `score_levels`."""
-    areas = roc_auc(levels).selectExpr("model", "auc AS auc_roc")
-    return threshold_metrics(scores).join(areas, "model")
-
-
 def rounded(frame: DataFrame, *columns: str) -> DataFrame:
     """Round the given columns, half to even, to the precision of a published table."""
     return frame.withColumns({name: F.bround(name, REPORTED_DECIMALS) for name in columns})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import period_no
-from footfall.functions.funnel import any_purchase, funnel_stage
+from footfall.functions.funnel import CART, TRANSACTION, VIEW, any_purchase, count_events, funnel_stage
 from footfall.settings import DEFAULTS
 
 TIMED_VISITS = "visitorid IS NOT NULL AND timestamp_ms IS NOT NULL"
@@ -28,12 +28,17 @@ def mark_session_starts(events: DataFrame, gap_seconds: int = DEFAULTS.session_g
     )
 
 
-def session_table(events: DataFrame, gap_seconds: int = DEFAULTS.session_gap_seconds) -> DataFrame:
-    """One row per session of the clean events, with its times, size and deepest funnel stage."""
+def number_sessions(events: DataFrame, gap_seconds: int = DEFAULTS.session_gap_seconds) -> DataFrame:
+    """The clean events that have a visitor and a time, with `session_no`, from 1 for each visitor."""
     marked = mark_session_starts(events.where(TIMED_VISITS), gap_seconds)
     # The default range frame gives events of the same instant the same number.
     so_far = Window.partitionBy("visitorid").orderBy("timestamp_ms")
-    numbered = marked.withColumn("session_no", F.count_if("new_session").over(so_far).cast("int"))
+    return marked.withColumn("session_no", F.count_if("new_session").over(so_far).cast("int"))
+
+
+def session_table(events: DataFrame, gap_seconds: int = DEFAULTS.session_gap_seconds) -> DataFrame:
+    """One row per session of the clean events, with its times, size and deepest funnel stage."""
+    numbered = number_sessions(events, gap_seconds)
     return numbered.groupBy("visitorid", "session_no").agg(
         F.expr("timestamp_millis(min(timestamp_ms)) AS start_time"),
         F.expr("timestamp_millis(max(timestamp_ms)) AS end_time"),
@@ -43,6 +48,34 @@ def session_table(events: DataFrame, gap_seconds: int = DEFAULTS.session_gap_sec
     )
 
 
+def cart_outcomes(events: DataFrame, gap_seconds: int = DEFAULTS.session_gap_seconds) -> DataFrame:
+    """One row per visitor and carted item of the clean events, with what became of it.
+
+    The item counts as bought by its first transaction at or after its first cart addition. `outcome` is
+    `same_session`, `later_session` or `abandoned`.
+    """
+    # A visitor's session numbers rise with time, so the earliest event also has the lowest one.
+    first_cart = f"min(if(event = '{CART}', {{}}, NULL)) OVER (PARTITION BY visitorid, itemid)"
+    bought = f"FILTER (WHERE event = '{TRANSACTION}' AND timestamp_ms >= carted_ms)"
+    outcome = f"""CASE min(session_no) {bought} = cart_session
+        WHEN true THEN 'same_session' WHEN false THEN 'later_session' ELSE 'abandoned' END"""
+    return (
+        number_sessions(events, gap_seconds)
+        .withColumn("carted_ms", F.expr(first_cart.format("timestamp_ms")))
+        .withColumn("cart_session", F.expr(first_cart.format("session_no")))
+        .where("itemid IS NOT NULL AND carted_ms IS NOT NULL")
+        .groupBy("visitorid", "itemid", "carted_ms", "cart_session")
+        .agg(
+            count_events(CART).alias("cart_events"),
+            F.expr("timestamp_millis(carted_ms) AS carted_at"),
+            F.expr(f"count_if(event = '{VIEW}' AND timestamp_ms <= carted_ms) AS prior_views"),
+            F.expr(f"timestamp_millis(min(timestamp_ms) {bought}) AS bought_at"),
+            F.expr(f"{outcome} AS outcome"),
+        )
+        .drop("carted_ms", "cart_session")
+    )
+
+
 def session_fragments(events: DataFrame, gap_seconds: int = DEFAULTS.session_gap_seconds) -> DataFrame:
     """Reduce distinct events to one span per visitor and gap-long stretch of the clock.
 

@@ -11,11 +11,13 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.models import explain
 from footfall.models.base import Learner, Model
 from footfall.models.mllib import as_learner
 from footfall.models.stacking import Stack
 from footfall.models.validation import validate
-from footfall.operators import curves, metrics
+from footfall.operators import curves, metrics, thresholds
+from footfall.operators.passes import spread
 from footfall.operators.sampling import class_sizes
 from footfall.runtime import checkpoint, run_together
 from footfall.settings import DEFAULTS, Settings
@@ -24,10 +26,14 @@ from footfall.sources.tables import write_csv, write_reports, write_table
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A model fitted on all training rows, its test scores, and what the training rows say about it."""
+    """A model fitted on all training rows, its test scores, and what the training rows say about it.
+
+    `explanations` holds the scored test rows with their Shapley values, or None for a model without trees.
+    """
 
     model: Model
     predictions: DataFrame
+    explanations: DataFrame | None
     folds: DataFrame
     learning_curve: DataFrame
     members: Mapping[str, Evaluation] = field(default_factory=dict)
@@ -49,14 +55,18 @@ def evaluate(
         [lambda: learner.fit(train), lambda: validate([learner, *members.values()], train, settings)],
     )
 
-    def predictions(fitted: Model) -> DataFrame:
-        return fitted.transform(test).selectExpr("visitorid AS row_id", "purchased AS label", "prob", "pred")
+    def tested(fitted: Model) -> tuple[Model, DataFrame, DataFrame | None]:
+        predictions = fitted.transform(test).selectExpr("visitorid AS row_id", "purchased AS label", "prob", "pred")
+        if not fitted.has_trees:
+            return fitted, predictions, None
+        explanations = explain.shapley_values(fitted.transform(spread(test)), {"fitted": fitted})
+        return fitted, predictions, checkpoint(explanations.drop("model"))
 
     of_members = {
-        name: Evaluation(model.members[name], predictions(model.members[name]), *tables)
+        name: Evaluation(*tested(model.members[name]), *tables)
         for name, tables in zip(members, member_tables, strict=True)
     }
-    return Evaluation(model, predictions(model), *own_tables, of_members)
+    return Evaluation(*tested(model), *own_tables, of_members)
 
 
 def publish_scorecards(
@@ -64,11 +74,12 @@ def publish_scorecards(
 ) -> DataFrame:
     """Write the named models' `test_predictions` and reports, and return one row of figures per model.
 
-    The best thresholds are reported but never applied: a probability above 0.5 predicts a purchase.
+    The best thresholds are reported but never applied: a probability above 0.5 predicts a purchase. Models
+    that are made of trees also get their components ranked by Shapley values.
     """
 
-    def of_all(tables: Iterable[DataFrame]) -> DataFrame:
-        named = zip(evaluations, tables, strict=True)
+    def of_all(tables: Iterable[DataFrame | None]) -> DataFrame:
+        named = ((name, table) for name, table in zip(evaluations, tables, strict=True) if table is not None)
         return reduce(DataFrame.union, (table.select(F.lit(name).alias("model"), "*") for name, table in named))
 
     scores = write_table(of_all(e.predictions for e in evaluations.values()), output, "test_predictions")
@@ -77,10 +88,10 @@ def publish_scorecards(
         scores.sparkSession,
         [
             lambda: checkpoint(curves.score_levels(scores)),
-            lambda: checkpoint(curves.threshold_sweep(scores, settings.sweep_steps)),
+            lambda: checkpoint(thresholds.threshold_sweep(scores, settings.sweep_steps, settings.sweep_beta)),
         ],
     )
-    best = curves.best_thresholds(sweep)
+    best = thresholds.best_thresholds(sweep)
     reports = {
         "learning_curve": of_all(e.learning_curve for e in evaluations.values()),
         "cross_validation": folds,
@@ -93,22 +104,25 @@ def publish_scorecards(
         "roc_curve": curves.roc_curve(levels),
         "pr_curve": curves.pr_curve(levels),
     }
+    if any(e.model.has_trees for e in evaluations.values()):
+        reports["shap_importance"] = explain.shapley_importance(of_all(e.explanations for e in evaluations.values()))
     write_reports(scores.sparkSession, reports, output)
 
     validated = folds.where("fold = 0").selectExpr("model", "mean_auc AS cv_auc", "std_auc AS cv_std")
-    thresholds = best.groupBy("model").agg(
-        *(F.expr(f"max(if(metric = '{name}', threshold, NULL)) AS {name}_threshold") for name in ("f1", "f2"))
+    chosen = {name: f"{name}_threshold" for name in thresholds.f_scores(settings.sweep_beta)}
+    best = best.groupBy("model").agg(
+        *(F.expr(f"max(if(metric = '{name}', threshold, NULL)) AS {column}") for name, column in chosen.items())
     )
-    tested = metrics.rounded(metrics.model_metrics(scores, levels), *metrics.HEADLINE_METRICS)
+    tested = metrics.rounded(metrics.model_metrics(levels), *metrics.HEADLINE_METRICS)
     return (
         tested.join(validated, "model")
-        .join(thresholds, "model")
+        .join(best, "model")
         .selectExpr(
             "model",
             "tp + fp + fn + tn AS test_rows",
             *("cv_auc", "cv_std", "tp", "fp", "fn", "tn"),
             *metrics.HEADLINE_METRICS,
-            *("f1_threshold", "f2_threshold"),
+            *chosen.values(),
         )
     )
 

@@ -7,16 +7,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import curves, metrics
+from footfall.operators import curves, metrics, recalibration, thresholds
 from footfall.plans.scorecards import write_model_results
 from footfall.runtime import checkpoint, new_folder
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_table, write_table
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's headline metrics, which are also written as the results table."""
-    scores = _scores(spark, data_dir)
-    figures = metrics.model_metrics(scores, curves.score_levels(scores))
+    figures = metrics.model_metrics(_levels(spark, data_dir))
     results = checkpoint(figures.select("model", *metrics.HEADLINE_METRICS))
     write_model_results(results, new_folder(spark, "model_metrics"))
     return results
@@ -44,7 +43,8 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ROC curve of 201 points per model, fit for plotting, that stays close to the full one."""
-    return curves.short_roc_curve(_levels(spark, data_dir))
+    log = read_table(spark, data_dir, "model_scores")
+    return curves.short_roc_curve(curves.coarse_levels(metrics.usable_scores(log), sketched=log))
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +54,25 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's F1 and recall-heavy F2 score at 200 decision thresholds."""
-    return curves.threshold_sweep(_scores(spark, data_dir))
+    return thresholds.threshold_sweep(_scores(spark, data_dir))
 
 
 def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's best decision threshold for F1 and for F2."""
-    return curves.best_thresholds(threshold_sweep(spark, data_dir))
+    return thresholds.best_thresholds(threshold_sweep(spark, data_dir))
+
+
+def validate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model's best F0.5, F1 and F2 thresholds hold on cases that played no part in choosing them."""
+    return thresholds.validate_thresholds(_scores(spark, data_dir))
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a correction of each model's probabilities, and apply it to all cases, labelled or not."""
+    log = read_table(spark, data_dir, "model_scores")
+    corrections = recalibration.fit_corrections(metrics.usable_scores(log))
+    saved = write_table(corrections, new_folder(spark, "recalibrate_scores"), "score_corrections")
+    return recalibration.apply_corrections(log.select("model", "row_id", "label", "prob").distinct(), saved)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,11 +60,13 @@ SELECT model, 'weighted avg', wavg("precision", support), wavg(recall, support),
     sum(support)::BIGINT, max(accuracy)
 FROM per_class GROUP BY model"""
 
-THRESHOLD_SWEEP = f"""
-WITH {_SCORES},
+_STEPS = """
 steps AS (
     SELECT step::INT AS step, if(step = 199, 0.99::DOUBLE, 0.01::DOUBLE + step * 0.98::DOUBLE / 199) AS threshold
-    FROM range(200) numbers (step))
+    FROM range(200) numbers (step))"""
+
+THRESHOLD_SWEEP = f"""
+WITH {_SCORES}, {_STEPS}
 SELECT model, step, threshold,
     count(*) FILTER (label = 1 AND prob >= threshold) AS tp,
     count(*) FILTER (label = 0 AND prob >= threshold) AS fp,
@@ -76,6 +78,23 @@ BEST_THRESHOLDS = f"""
 SELECT model, metric, step, threshold, score FROM ({THRESHOLD_SWEEP}) UNPIVOT (score FOR metric IN (f1, f2))
 QUALIFY row_number() OVER (PARTITION BY model, metric ORDER BY score DESC, step) = 1"""
 
+VALIDATE_THRESHOLDS = f"""
+WITH {_SCORES}, {_STEPS},
+dealt AS (SELECT *, (row_number() OVER (PARTITION BY model, label ORDER BY row_id) - 1) % 5 AS home FROM scores),
+outcomes AS (
+    SELECT model, fold::INT AS fold, own, step, threshold,
+        count(*) FILTER ((home = fold) = own AND label = 1 AND prob >= threshold) AS tp,
+        count(*) FILTER ((home = fold) = own AND label = 0 AND prob >= threshold) AS fp,
+        count(*) FILTER ((home = fold) = own AND label = 1 AND prob < threshold) AS fn
+    FROM dealt, steps, range(5) folds (fold), (VALUES (true), (false)) sides (own) GROUP BY ALL),
+rated AS (
+    SELECT *, {or_zero("(1 + beta * beta) * tp", "(1 + beta * beta) * tp + beta * beta * fn + fp")} AS score
+    FROM outcomes, (VALUES (0.5::DOUBLE), (1), (2)) betas (beta))
+SELECT model, beta, fold, step, held.threshold, tuned.score AS tuned_score, held.tp, held.fp, held.fn,
+    held.score AS held_out_score
+FROM rated held JOIN rated tuned USING (model, beta, fold, step) WHERE held.own AND NOT tuned.own
+QUALIFY row_number() OVER (PARTITION BY model, beta, fold ORDER BY tuned.score DESC, step) = 1"""
+
 _POINTS = """
 levels AS (
     SELECT model, prob, sum(label) AS positives, sum(1 - label) AS negatives FROM scores GROUP BY ALL
@@ -106,9 +125,10 @@ placed AS (
     SELECT model, label, rank() OVER (PARTITION BY model ORDER BY prob DESC) - 1 AS ahead,
         count(*) OVER (PARTITION BY model, prob) AS tied, count(*) OVER (PARTITION BY model) AS cases
     FROM scores)
-SELECT model, decile::INT AS decile, avg(least(1, greatest(0, (decile * cases / 10 - ahead) / tied))) AS gain,
+SELECT model, decile::INT AS decile,
+    avg(least(1, greatest(0, (decile * cases / 10 - ahead) / tied))) FILTER (label = 1) AS gain,
     gain * 10 / decile AS lift
-FROM placed, range(1, 11) tenths (decile) WHERE label = 1 GROUP BY model, decile"""
+FROM placed, range(1, 11) tenths (decile) GROUP BY model, decile"""
 
 AUC_INTERVAL = f"""
 WITH {_SCORES}, {_AREAS},
@@ -117,10 +137,11 @@ placed AS (
         - (count(*) OVER (PARTITION BY model, label, prob) - 1) / 2 AS others_below
     FROM ranked)
 SELECT model, auc,
-    sqrt(var_samp(others_below / negatives) FILTER (label = 1) / positives
-        + var_samp(others_below / positives) FILTER (label = 0) / negatives) AS std_error,
-    greatest(auc - 1.959964 * std_error, 0) AS low, least(auc + 1.959964 * std_error, 1) AS high
-FROM placed JOIN areas USING (model) WHERE positives > 1 AND negatives > 1
+    sqrt(var_samp(others_below / nullif(negatives, 0)) FILTER (label = 1) / positives
+        + var_samp(others_below / nullif(positives, 0)) FILTER (label = 0) / negatives) AS std_error,
+    if(std_error IS NULL, NULL, greatest(auc - 1.959964 * std_error, 0)) AS low,
+    if(std_error IS NULL, NULL, least(auc + 1.959964 * std_error, 1)) AS high
+FROM placed JOIN areas USING (model)
 GROUP BY model, auc, positives, negatives"""
 
 CALIBRATION = f"""

@@ -1,16 +1,23 @@
-"""Scoring with stored trees, and their importances, in DuckDB's SQL. The trees must be whole."""
+"""Scoring with stored trees, and their importances, in DuckDB's SQL."""
 
 # Common table expressions for a `WITH RECURSIVE` clause that end in `tree_scores`.
 TREE_SCORES = """
+nodes AS (
+    SELECT *, threshold + component + left_id + right_id IS NOT NULL AS is_split,
+        coalesce(leaf_value, sum(leaf_value * cover) OVER tree / sum(cover + 0 * leaf_value) OVER tree, 0) AS output
+    FROM tree_nodes WINDOW tree AS (PARTITION BY tree_id)),
+roots AS (
+    SELECT node_id FROM tree_nodes
+    ANTI JOIN (SELECT unnest([left_id, right_id]) AS node_id FROM tree_nodes) USING (node_id)
+    QUALIFY row_number() OVER (PARTITION BY tree_id ORDER BY cover DESC, node_id) = 1),
 walk AS (
-    SELECT visitorid, components, node_id FROM visitor_vectors, tree_nodes
-    WHERE node_id NOT IN (SELECT unnest([left_id, right_id]) FROM tree_nodes WHERE left_id IS NOT NULL)
+    SELECT visitorid, components, node_id FROM visitor_vectors, roots
     UNION ALL
     SELECT visitorid, components, if(components[component] <= threshold, left_id, right_id)
-    FROM walk JOIN tree_nodes USING (node_id) WHERE left_id IS NOT NULL),
+    FROM walk JOIN nodes USING (node_id) WHERE is_split),
 tree_scores AS (
-    SELECT model, visitorid, if(model = 'forest', avg(leaf_value), 1 / (1 + exp(-sum(leaf_value)))) AS prob
-    FROM walk JOIN tree_nodes USING (node_id) WHERE left_id IS NULL GROUP BY model, visitorid)"""
+    SELECT model, visitorid, if(model = 'forest', avg(output), 1 / (1 + exp(-sum(output)))) AS prob
+    FROM walk JOIN nodes USING (node_id) WHERE NOT is_split GROUP BY model, visitorid)"""
 
 SCORE_USERS = f"""
 WITH RECURSIVE {TREE_SCORES}
@@ -21,7 +28,7 @@ COMPONENT_IMPORTANCE = """
 WITH gains AS (
     SELECT s.tree_id, s.component, s.cover * s.impurity - l.cover * l.impurity - r.cover * r.impurity AS gain
     FROM tree_nodes s JOIN tree_nodes l ON l.node_id = s.left_id JOIN tree_nodes r ON r.node_id = s.right_id
-    WHERE s.model = 'forest'),
+    WHERE s.model = 'forest' AND s.component IS NOT NULL),
 trees AS (SELECT tree_id, sum(gain) AS total FROM gains GROUP BY tree_id HAVING total > 0),
 shares AS (
     SELECT component, sum(gain / total) / (SELECT count(*) FROM trees) AS share

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.models.trees import BOOSTED, load_tree_models
 from footfall.operators import cluster_scores, kmeans, segments
 from footfall.operators.cleaning import screen_events
-from footfall.operators.features import model_columns
 from footfall.plans import segmentation
-from footfall.plans.feature_checks import reduce_features
+from footfall.plans.feature_store import FeatureStore
 from footfall.plans.loading import publish_features
-from footfall.runtime import checkpoint, new_folder
+from footfall.runtime import checkpoint, new_folder, run_together
 from footfall.sources.tables import keep_table, read_table
 
 # The number of clusters that exports and campaigns use.
@@ -26,12 +25,26 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw log to named segments: choose the number of clusters, cluster, name and export."""
     output = new_folder(spark, "segment_users")
     features = publish_features(screen_events(read_table(spark, data_dir, "shop_events")), output)
-    projection = reduce_features(features, model_columns(features), output)
-    reduced = keep_table(projection.transform(features), "reduced_features")
-    visitors = segmentation.segment_visitors(reduced, output).visitors
+    visitors, _ = segmentation.segment_features(features, output)
     return visitors.select("visitorid", *segments.PROFILED, "cluster", "segment")
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the segmentation of the log, apply it again after the deliveries, and publish who moved."""
+    output, events = new_folder(spark, "segment_migration"), read_table(spark, data_dir, "shop_events")
+    before, store = publish_features(screen_events(events), output), FeatureStore(spark, f"{output}/feature_store")
+    (_, model), after = run_together(
+        spark,
+        [
+            lambda: segmentation.segment_features(before, output),
+            lambda: store.apply_all(events, read_table(spark, data_dir, "event_batches")),
+        ],
+    )
+    model.save(f"{output}/fitted")
+    reloaded = segmentation.SegmentModel.load(spark, f"{output}/fitted")
+    return segmentation.publish_migration(reloaded, before, keep_table(after, "refreshed_features"), output)
+
+
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's cluster under the best of ten k-means starts, and the distance to its mean."""
     vectors = _vectors(spark, data_dir)
@@ -82,7 +95,8 @@ def write_segments_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every visitor's features, cluster and segment name as CSV, and read the files back."""
     clustered = kmeans.with_cluster(_vectors(spark, data_dir), _centre_sets(spark, data_dir)[WORKING_K])
     visitors = read_table(spark, data_dir, "visitor_profiles").join(clustered.drop("purchased"), "visitorid")
-    return segmentation.export_segments(visitors, new_folder(spark, "write_segments"))
+    exported, _ = segmentation.export_segments(visitors, new_folder(spark, "write_segments"))
+    return exported
 
 
 def segment_audiences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,11 @@ def session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_table(_log(spark, data_dir).by_visitor())
 
 
+def cart_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item that a visitor put in the cart: bought in the same session, in a later one, or abandoned."""
+    return sessions.cart_outcomes(_log(spark, data_dir).by_visitor())
+
+
 def daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many visitors came, came back, carted, bought or left a cart behind."""
     return trends.daily_funnel(_log(spark, data_dir).by_visitor())

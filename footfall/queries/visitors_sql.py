@@ -95,6 +95,19 @@ SELECT visitorid, session_no::INT AS session_no,
     coalesce(max({FUNNEL_STAGE}), 0) AS funnel_depth
 FROM numbered GROUP BY visitorid, session_no"""
 
+CART_OUTCOMES = f"""
+WITH {cleaning_steps()}, {session_steps("clean")},
+carts AS (
+    SELECT visitorid, itemid, count(*) AS cart_events, min(timestamp_ms) AS carted_ms, min(session_no) AS cart_session
+    FROM numbered WHERE event = 'addtocart' GROUP BY ALL)
+SELECT visitorid, itemid, cart_events, epoch_ms(carted_ms) AS carted_at,
+    count(*) FILTER (event = 'view' AND timestamp_ms <= carted_ms) AS prior_views,
+    epoch_ms(min(timestamp_ms) FILTER (event = 'transaction' AND timestamp_ms >= carted_ms)) AS bought_at,
+    CASE WHEN bought_at IS NULL THEN 'abandoned'
+        WHEN bought_at <= epoch_ms(max(timestamp_ms) FILTER (session_no = cart_session)) THEN 'same_session'
+        ELSE 'later_session' END AS outcome
+FROM carts JOIN numbered USING (visitorid, itemid) GROUP BY visitorid, itemid, cart_events, carted_ms"""
+
 DAILY_FUNNEL = f"""
 WITH {cleaning_steps()},
 timed AS (

@@ -61,6 +61,7 @@ class Settings:
     curve_steps: int = 8
     curve_folds: int = 3
     sweep_steps: int = 200
+    sweep_beta: float = 2.0
     calibration_bins: int = 10
 
 

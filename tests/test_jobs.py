@@ -1,6 +1,7 @@
 """The long jobs from end to end, and the command line."""
 
 import math
+from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,14 +9,14 @@ import pandas as pd
 import pytest
 
 from footfall import cli
+from footfall.models.ensembles import Forest
 from footfall.models.logistic import Logistic
-from footfall.models.trees import load_tree_models
 from footfall.operators.cleaning import screen_events
-from footfall.operators.kmeans import load_centres, with_cluster
 from footfall.operators.metrics import HEADLINE_METRICS
-from footfall.operators.reduction import Projection
+from footfall.plans.comparison import load_models
 from footfall.plans.forecast import past_and_outcome
-from footfall.plans.scorecards import evaluate
+from footfall.plans.scorecards import evaluate, publish_scorecards
+from footfall.plans.segmentation import SegmentModel
 from footfall.plans.study import run_study
 from footfall.queries import classifiers, evaluation_sql, events_sql, visitors_sql
 from footfall.schemas import SEGMENT_TYPES
@@ -25,12 +26,14 @@ from footfall.sources.tables import read_table
 from tests.support import (
     DAY,
     MONDAY,
+    assert_same_rows,
     distances,
     event,
     event_frame,
     fetch,
     model_features,
     planted,
+    principal_components,
     read_export,
     ridge_optimum,
     run_sql,
@@ -114,13 +117,14 @@ def test_the_study_writes_every_report_and_touches_nothing_else(study, output):
 
 def test_what_the_study_saved_gives_its_clusters_and_scores_again(spark, study, output):
     fitted = str(output / "fitted")
-    vectors = Projection.load(f"{fitted}/projection").transform(read_table(spark, str(output), "user_features"))
-    (centres,) = load_centres(read_table(spark, fitted, "centres")).values()
-    boosted = load_tree_models(read_table(spark, fitted, "tree_nodes"))["boosted"]
-    again = fetch(boosted.transform(with_cluster(vectors, centres)), "visitorid").set_index("visitorid")
-    assert again.cluster.to_list() == fetch(study.segmentation.visitors, "visitorid").cluster.to_list()
-    tested = pd.read_parquet(output / "test_predictions.parquet").query("model == 'Boosted Trees'")
-    np.testing.assert_allclose(again.prob[tested.row_id], tested.prob)
+    placed = SegmentModel.load(spark, fitted).transform(read_table(spark, str(output), "user_features"))
+    assignment = ["visitorid", "cluster", "segment"]
+    assert_same_rows(placed.select(assignment), study.segmentation.visitors.select(assignment))
+    models = load_models(spark, fitted)
+    for name, tested in pd.read_parquet(output / "test_predictions.parquet").groupby("model"):
+        again = fetch(models.pop(name).transform(placed)).set_index("visitorid")
+        np.testing.assert_allclose(again.prob[tested.row_id], tested.prob)
+    assert not models
 
 
 def test_the_scorecard_agrees_with_its_own_counts(spark, tiny_dir):
@@ -130,6 +134,16 @@ def test_the_scorecard_agrees_with_its_own_counts(spark, tiny_dir):
     assert card.auc_roc > 0.8 and card.cv_auc > 0.8 and 0.01 <= card.f2_threshold <= 0.99
 
 
+@pytest.mark.parametrize("learner", [Forest(trees=10, max_depth=4), Logistic()], ids=type)
+def test_a_lone_model_gets_shapley_importances_if_it_has_trees(spark, tmp_path, learner):
+    evaluation = evaluate(learner, *(vector_frame(spark, *planted(400, seed)) for seed in (0, 1)), BRIEF)
+    card = publish_scorecards({"lone": evaluation}, str(tmp_path), replace(BRIEF, sweep_beta=3))
+    assert card.columns[-2:] == ["f1_threshold", "f3_threshold"] and card.first().f3_threshold > 0
+    assert (tmp_path / "reports/shap_importance").exists() == isinstance(learner, Forest)
+    if isinstance(learner, Forest):
+        assert set(read_export(tmp_path / "reports/shap_importance").query("position <= 2").component) == {1, 2}
+
+
 def test_a_test_set_with_one_class_raises_a_warning(spark):
     vectors, labels = planted(100)
     with pytest.warns(UserWarning, match="1 buyers and 0 non-buyers"):
@@ -152,13 +166,7 @@ def test_the_forecast_sees_nothing_from_the_cutoff_on(spark):
 def test_new_visitors_are_scored_as_the_exact_model_would(spark, tiny_dir):
     training = model_features(tiny_dir).dropna()
     labels = pd.read_parquet(f"{tiny_dir}/visitor_profiles.parquet").set_index("visitorid").purchased
-    mean, deviation = training.mean(), training.std(ddof=0)
-    _, singular, axes = np.linalg.svd((training - mean) / deviation, full_matrices=False)
-    axes = axes[: 1 + np.argmax(np.cumsum(singular**2) > 0.9 * np.sum(singular**2))]
-
-    def reduce(table):
-        return ((table[training.columns] - mean) / deviation).to_numpy() @ axes.T
-
+    reduce = principal_components(training)
     intercept, *weights = ridge_optimum(reduce(training), labels[training.index].to_numpy())
     visitors = run_sql(visitors_sql.USER_FEATURES, tiny_dir).sort_by("visitorid").to_pandas()
     scored = fetch(classifiers.score_new_visitors(spark, tiny_dir), "visitorid")

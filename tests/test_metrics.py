@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.numeric import chi_square_tail
-from footfall.operators import curves, metrics
+from footfall.operators import curves, metrics, recalibration, thresholds
 from footfall.operators.running import running_totals
 from footfall.queries import evaluation, evaluation_sql
-from tests.support import fetch, run_sql
+from tests.support import fetch, pairwise_auc, run_sql
 
 LABELS = [0, 0, 0, 0, 0, 1, 1, 1]
 PROBABILITIES = {
@@ -27,7 +27,7 @@ def scores(spark):
 
 
 def test_headline_metrics_worked_by_hand(scores):
-    table = fetch(metrics.model_metrics(scores, curves.score_levels(scores)), "model")
+    table = fetch(metrics.model_metrics(curves.score_levels(scores)), "model")
     expected = [
         [0.833333, 0.666667, 0.666667, 0.666667, 0.466667, 0.466667, 0.1753125],
         [0.466667, 0.285714, 0.25, 0.333333, -0.258199, -0.25, 0.315],
@@ -36,11 +36,57 @@ def test_headline_metrics_worked_by_hand(scores):
 
 
 def test_best_thresholds_worked_by_hand(scores):
-    best = fetch(curves.best_thresholds(curves.threshold_sweep(scores)), "model", "metric")
+    best = fetch(thresholds.best_thresholds(thresholds.threshold_sweep(scores)), "model", "metric")
     np.testing.assert_allclose(best.threshold, [0.753618, 0.152814, 0.01, 0.01], atol=1e-6)
     np.testing.assert_allclose(best.score, [0.8, 0.833333, 0.545455, 0.75], atol=1e-6)
 
 
+def test_the_sweep_takes_any_positive_beta(scores):
+    best = fetch(thresholds.best_thresholds(thresholds.threshold_sweep(scores, beta=0.5)), "model", "metric")
+    assert best.metric.to_list() == ["f0_5", "f1"] * 2 and best.score[0] == pytest.approx(2.5 / 2.75)
+    assert thresholds.threshold_sweep(scores, beta=1).columns[-2:] == ["fn", "f1"]
+    with pytest.raises(ValueError, match="positive"):
+        thresholds.threshold_sweep(scores, beta=0)
+
+
+def test_a_validated_threshold_worked_by_hand(scores):
+    # Without fold 0, whose buyer scores 0.35, every threshold above 0.75 is perfect. It then misses that buyer.
+    folds = fetch(thresholds.validate_thresholds(scores).where("model = 'A' AND beta = 1"), "fold")
+    assert folds.loc[0, "step":].to_list() == pytest.approx([151, 0.753618, 1, 0, 0, 1, 0], abs=1e-6)
+    assert folds.loc[4, "tuned_score":].to_list() == pytest.approx([0.8, 0, 1, 0, 0])
+
+
+def test_the_confusion_matrix_and_class_report_worked_by_hand(scores):
+    own = scores.where("model = 'B'")
+    assert fetch(metrics.confusion_matrix(own), "actual", "predicted").cases.to_list() == [2, 3, 2, 1]
+    report = fetch(metrics.class_report(own), "entry")[["precision", "recall", "f1", "support", "accuracy"]]
+    expected = [[1 / 2, 2 / 5, 4 / 9, 5], [1 / 4, 1 / 3, 2 / 7, 3], [3 / 8, 11 / 30, 23 / 63, 8], [13 / 32, 3 / 8, 97 / 252, 8]]
+    np.testing.assert_allclose(report, [[*row, 3 / 8] for row in expected])
+
+
+def test_calibration_and_the_precision_recall_curve_worked_by_hand(scores):
+    own = scores.where("model = 'B'")
+    bins = fetch(metrics.calibration(own), "bin").drop(columns="model")
+    np.testing.assert_allclose(bins, [[2, 4, 0.25, 0.5], [6, 3, 0.65, 0], [9, 1, 0.95, 1]])
+    curve = fetch(curves.pr_curve(curves.score_levels(own)), "point")
+    np.testing.assert_allclose(curve[["precision", "recall"]], [[1, 0], [1, 1 / 3], [1 / 4, 1 / 3], [3 / 8, 1]])
+    np.testing.assert_allclose(curve.average_precision, 1 / 3 + 2 / 3 * 3 / 8)
+
+
+def test_intervals_and_gains_keep_models_with_too_few_cases(spark, scores):
+    few = [("no buyer", 0, 0, 0.1), ("one buyer", 0, 0, 0.1), ("one buyer", 1, 0, 0.7), ("one buyer", 2, 1, 0.5)]
+    levels = curves.score_levels(scores.where("model = 'A'").union(spark.createDataFrame(few, scores.schema)))
+    probs, labels = np.array(PROBABILITIES["A"]), np.array(LABELS)
+    wins = (np.sign(probs[labels == 1, None] - probs[labels == 0]) + 1) / 2
+    error = math.sqrt(wins.mean(axis=1).var(ddof=1) / 3 + wins.mean(axis=0).var(ddof=1) / 5)
+    expected = [[5 / 6, error, 5 / 6 - curves.NORMAL_95 * error, 1], [np.nan] * 4, [0.5, *[np.nan] * 3]]
+    np.testing.assert_allclose(fetch(curves.auc_interval(levels), "model").drop(columns="model"), expected)
+
+    gains = fetch(curves.gains_by_decile(levels), "model", "decile").gain.to_numpy().reshape(3, 10)
+    np.testing.assert_allclose(3 * gains[0], [0.8, 1.6, 2, 2, 2, 2.4, 2.8, 3, 3, 3])
+    assert np.isnan(gains[1]).all() and gains[2, -1] == 1
+
+
 def test_mcnemar_worked_by_hand(scores):
     assert tuple(metrics.mcnemar(scores).first()) == ("A", "B", 2, 4, 1, 1, 0.8, 0.3711, "n.s.")
 
@@ -72,3 +118,43 @@ def test_the_short_roc_curve_lies_on_the_full_one_and_keeps_its_area(spark, requ
         assert curve.threshold.iloc[-1] == full[full.model == model].threshold.min()
         np.testing.assert_allclose(curve.auc, np.trapezoid(curve.tpr, curve.fpr))
         assert curve.auc.iloc[0] == pytest.approx(areas[model], abs=0.002)
+
+
+def test_the_short_curve_of_many_skewed_scores_comes_from_few_levels(spark):
+    random = np.random.default_rng(0)
+    labels = np.int32(random.random(60_000) < 0.01)
+    probs = np.where(random.random(len(labels)) < 0.3, 1e-4, random.random(len(labels)) ** np.where(labels, 3, 30))
+    levels = curves.coarse_levels(spark.createDataFrame(pd.DataFrame({"model": "m", "label": labels, "prob": probs})))
+    assert levels.count() <= 2_004
+    assert curves.short_roc_curve(levels).first().auc == pytest.approx(pairwise_auc(labels, probs), abs=0.0005)
+
+
+def isotonic(cases):
+    """The fitted value at each distinct score, by the max-min formula over all runs of scores."""
+    levels = cases.groupby("prob").label.agg(["sum", "size"])
+    buyers, sizes = (np.append(0, levels[name].cumsum()) for name in ("sum", "size"))
+    values = np.zeros(len(levels))
+    for first in range(len(levels)):
+        rates = (buyers[first + 1 :] - buyers[first]) / (sizes[first + 1 :] - sizes[first])
+        values[first:] = np.maximum(values[first:], np.minimum.accumulate(rates[::-1])[::-1])
+    return levels.index, values
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_corrections_equal_the_isotonic_optimum(spark, request, monkeypatch, many_partitions, folder):
+    monkeypatch.setattr(recalibration, "SLICES_PER_MERGE", 3)
+    data_dir = request.getfixturevalue(folder)
+    result = fetch(evaluation.recalibrate_scores(spark, data_dir), "model", "row_id")
+    given = run_sql("SELECT DISTINCT * FROM model_scores ORDER BY model, row_id", data_dir).to_pandas()
+    assert result.drop(columns="calibrated").equals(given)
+    for _, cases in result.groupby("model"):
+        known = cases.dropna(subset=["label", "prob"])
+        expected = np.interp(cases.prob, *isotonic(known)) if len(known) else np.nan
+        np.testing.assert_allclose(cases.calibrated, np.where(cases.prob.isna(), np.nan, expected), atol=1e-12)
+
+
+def test_a_saved_correction_applies_to_later_scores(spark, scores):
+    later = [("B", 0.1), ("B", 0.5), ("B", 0.8), ("B", 1.0), ("B", None), ("unknown", 0.5)]
+    later = spark.createDataFrame(later, "model string, prob double")
+    corrected = fetch(recalibration.apply_corrections(later, recalibration.fit_corrections(scores)), "model", "prob")
+    np.testing.assert_allclose(corrected.calibrated, [2 / 7, 2 / 7, 9 / 14, 1, np.nan, np.nan])
