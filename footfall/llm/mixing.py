@@ -1,8 +1,8 @@
 """Mixing sources to target weights by weighted fair queueing (Demers, Keshav and Shenker 1989).
 
-Each source is a queue of its shuffled documents, once per allowed pass over it. A document's virtual finish
-time is the source's words up to and including it, divided by the source's share of the budget. Sorting all
-queues by that time interleaves them in proportion, so every prefix of the mix has the target weights, and
+Each source queues its shuffled documents, pass after pass, until they reach its target. A document's virtual
+finish time is the source's words up to and including it, divided by the source's share of the budget. Sorting
+all queues by that time interleaves them in proportion, so every prefix of the mix has the target weights, and
 the mix is the prefix that fits the budget.
 
 Only ids and sizes are sorted. All running sums are taken over ranges of the sort order, so neither a
@@ -68,7 +68,7 @@ def mix_sources(
     shared among the others by weight. Reruns agree, whatever the order and partitioning.
 
     Null is a source of its own and comes last. Null and empty texts have size 0 and are never drawn. A
-    document is not cut, so a source may miss its target by about its longest one. Ties in finish time go to
+    document is not cut, so a source misses its target by less than its longest one. Ties in finish time go to
     the earlier source. Rows without an id are left out, and rows that share one count once (see
     `one_row_per_id`). No rows give an empty mix. Other columns pass through `Mix.mixed` untouched.
     """
@@ -123,7 +123,8 @@ def _schedule(queued: DataFrame, budget: float, max_epochs: int, seed: int) -> D
         "doc_id", "source_no", "size", "target", f"explode(sequence(0, {max_epochs - 1})) AS epoch"
     )
     shuffled = F.struct("epoch", random_key(seed, "mixing", "doc_id", "epoch"), "doc_id")
-    timed = running_totals(uses, ["source_no"], shuffled, ["size"]).select(
+    queues = running_totals(uses, ["source_no"], shuffled, ["size"]).where("size_so_far - size < target")
+    timed = queues.select(
         "doc_id",
         "epoch",
         "size",

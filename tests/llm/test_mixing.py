@@ -34,7 +34,7 @@ def assert_standard_mix(usage, texts, sources):
     for name, rows in members.items():
         assert rows.source_size.eq(sizes[name]).all()
         np.testing.assert_allclose(rows.target, targets[name])
-        assert abs(rows.taken.sum() - targets[name]) <= max(rows["size"].max(), 0.03 * targets[name])
+        assert abs(rows.taken.sum() - targets[name]) <= rows["size"].max()
     assert (usage.taken <= 2 * usage["size"]).all() and 0 <= budget - usage.taken.sum() < usage["size"].max()
 
 
