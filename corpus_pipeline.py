@@ -10,6 +10,8 @@ the second stage at the latest; only the mix repeats ids, on purpose.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ from footfall.llm.jaccard_join import drop_near_duplicates
 from footfall.llm.quality_rules import choose_cutoffs, keep_good_documents
 from footfall.llm.queries import standard_mix, standard_packing
 from footfall.llm.repeats import without_repeats
-from footfall.runtime import new_folder
-from footfall.sources.tables import read_table, write_table
+from footfall.runtime import new_folder, session_builder
+from footfall.sources.tables import read_table
 
 # Fifty words of prose take about 300 bytes. This leaves room for short words, and is well above a stock phrase.
 PASSAGE_BYTES = 240
@@ -60,9 +62,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, and return the packed pieces as stored."""
-    folder, docs = new_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+def run_stages(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply all stages to the table `documents`, write each result under `output`, and return the last."""
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        result, path = stage(spark, docs, sf_dir), f"{output}/{name}.parquet"
+        result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the pipeline in a new folder under the shared one, and return the packed pieces."""
+    return run_stages(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for every stage's result; packing.parquet is the last")
+    arguments = parser.parse_args()
+    run_stages(session_builder("corpus").getOrCreate(), arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

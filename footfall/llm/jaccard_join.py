@@ -9,7 +9,8 @@
    inequality. They are never compared with each other, so a huge group of close copies costs linear work.
 5. The rest is compared in blocks of bounded size, which report counts and spanning links instead of pairs.
 
-Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. Nothing else is approximate.
+Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. Nothing else is approximate. Work is
+quadratic only in a family's members outside its core, whose links cannot be counted without comparing them.
 """
 
 from __future__ import annotations
@@ -123,14 +124,14 @@ def _encode_blocks(width: int, threshold: Fraction, batches: Iterator[pa.RecordB
     encoded, held = [], 0
     for batch in batches:
         for family, members, voters in zip(batch["family"], batch["members"], batch["voters"], strict=True):
-            ids, copies, texts = members.values.flatten()
-            sets = shingle_sets(texts, width)
+            ids, copies = (members.values.field(name).to_numpy() for name in ("doc_id", "copies"))
+            sets = shingle_sets(members.values.field("text"), width)
             pivot = consensus(shingle_sets(voters.values, width) if voters.is_valid else sets)
             overlaps, sizes = np.array([(contains(pivot, one).sum(), len(one)) for one in sets]).T
             in_core = similar(overlaps, sizes + len(pivot), (1 + threshold) / 2)
             for is_core in set(in_core.tolist()):
                 chosen = np.flatnonzero(in_core == is_core)
-                block = Block.around(pivot, [sets[n] for n in chosen], ids.to_numpy()[chosen], copies.to_numpy()[chosen])
+                block = Block.around(pivot, [sets[n] for n in chosen], ids[chosen], copies[chosen])
                 row = {"family": family.as_py(), "is_core": is_core, "ids": block.ids, "copies": block.copies}
                 encoded.append(row | {"block": pickle.dumps(block)})
                 held += len(encoded[-1]["block"])
@@ -146,8 +147,9 @@ def _links_between(blocks: DataFrame, pairs: DataFrame, threshold: Fraction) ->
     ours = pairs.join(labels, "family").where("family != partner OR NOT is_core").drop("is_core")
     tiles = ours.join(labels.toDF("partner", "is_core", "theirs"), "partner")
     tiles = tiles.where("family != partner OR is_core OR ours <= theirs").select("ours", "theirs")
-    contents = blocks.selectExpr("ids[0]", "block")
-    tiles = tiles.join(contents.toDF("ours", "our_block"), "ours").join(contents.toDF("theirs", "block"), "theirs")
+    tiles = tiles.join(blocks.selectExpr("ids[0] AS ours", "block AS our_block"), "ours")
+    # Shuffled with a block in hand, the pairs are dealt to tasks by their size even where the blocks are few.
+    tiles = tiles.join(blocks.selectExpr("ids[0] AS theirs", "block").hint("merge"), "theirs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "block", _BYTES_AT_ONCE):

@@ -52,6 +52,7 @@ def pack_documents(
         raise ValueError("capacity and pool_size must be positive")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
     pools = max(1, math.ceil(texts.count() / pool_size))
+    tasks = min(pools, 2 * max(texts.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, rows in batches_by_group(batches, "pool"):
@@ -61,7 +62,7 @@ def pack_documents(
 
     return (
         texts.withColumn("pool", random_index(pools, seed, "packing", "doc_id").cast("int"))
-        .repartitionById(pools, F.col("pool"))
+        .repartitionById(tasks, F.col("pool"))
         .sortWithinPartitions("pool", "doc_id", "text")
         .transform(map_batches, pack, from_arrow_schema(_PIECES))
     )

@@ -89,7 +89,9 @@ def gather_families(entries: DataFrame) -> DataFrame:
 
     holders = entries.select("doc_id", "shingle").join(proposals, "doc_id")
     votes = holders.groupBy("shingle", "proposal").agg(F.count("*").alias("votes"))
-    votes = votes.selectExpr("struct(shingle, proposal.indexed) AS proposal", "struct(votes, proposal AS family) AS vote")
+    votes = votes.selectExpr(
+        "struct(shingle, proposal.indexed) AS proposal", "struct(votes, proposal AS family) AS vote"
+    )
     leaders = keep_table(votes.groupBy("proposal").agg(F.max("vote")["family"].alias("family")), "leaders")
     return proposals.join(leaders, "proposal").select("doc_id", "size", "family")
 

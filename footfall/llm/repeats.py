@@ -55,11 +55,11 @@ def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
     A character that loses some of its bytes goes altogether, so the text stays valid. A null text stays null.
     """
-    whole_characters = F.transform(
-        "spans",
-        lambda span: F.struct(_to_boundary(span["first"], -1).alias("first"), _to_boundary(span["last"], 1).alias("last")),
-    )
-    text = F.when(F.size("spans") > 0, _between(whole_characters)).otherwise(F.col("row.text"))
+
+    def widened(span: Column) -> Column:
+        return F.struct(_to_boundary(span["first"], -1).alias("first"), _to_boundary(span["last"], 1).alias("last"))
+
+    text = F.when(F.size("spans") > 0, _between(F.transform("spans", widened))).otherwise(F.col("row.text"))
     return _with_spans(docs, min_bytes).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -72,7 +72,8 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     spans = keep_table(_merged(_covered(texts, Anchoring(min_bytes, (min_bytes + 1) // 2))), "spans")
 
     # Most documents are known to be untouched without shuffling them.
-    suspects, untouched = split_by(docs.select(F.col("doc_id").alias("key"), F.struct("*").alias("row")), spans, ["key"])
+    keyed = docs.select(F.col("doc_id").alias("key"), F.struct("*").alias("row"))
+    suspects, untouched = split_by(keyed, spans, ["key"])
     rows = suspects.join(spans.hint("shuffle_hash"), "key", "left").unionByName(untouched, allowMissingColumns=True)
     found = F.coalesce("spans", F.array().cast(_SPANS))
     return rows.select("row", or_empty("row.text").cast("binary").alias("bytes"), found.alias("spans"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.documents import ascii_lower, or_empty
+from footfall.operators.joins import narrow_to
 from footfall.sources.tables import keep_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -87,7 +88,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     tokens = urls.select("url", F.explode(F.array_append(_tokens(F.col("url"), "[A-Za-z0-9]+"), _ANY_URL)))
     tokens = tokens.toDF("url", "token")
 
-    matches = tokens.join(index_rules(rules, tokens), "token").where(F.regexp_like("url", "regex"))
+    index = index_rules(rules, tokens)
+    matches = narrow_to(tokens, index, ["token"]).join(index, "token").where(F.regexp_like("url", "regex"))
     precedence = F.struct("is_site", F.length("rule").alias("length"), "verdict", "rule")
     winners = keep_table(matches.groupBy("url").agg(F.max(precedence).alias("winner")), "winners")
 
@@ -108,8 +110,9 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
 
     The index is stored, so Spark knows its size and broadcasts it only if it is small.
     """
-    popularity = url_tokens.groupBy("token").agg(F.count("*").alias("urls"))
-    options = rules.withColumn("token", F.explode(F.array_append("tokens", _ANY_URL))).join(popularity, "token", "left")
+    options = rules.withColumn("token", F.explode(F.array_append("tokens", _ANY_URL)))
+    popularity = narrow_to(url_tokens, options, ["token"]).groupBy("token").agg(F.count("*").alias("urls"))
+    options = options.join(keep_table(popularity, "token_popularity"), "token", "left")
     rarest = F.min_by("token", F.struct(F.zeroifnull("urls"), -F.length("token"), "token"))
     return keep_table(options.groupBy("rule", "is_site", "verdict", "regex").agg(rarest.alias("token")), "rule_index")
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -38,6 +39,10 @@ from footfall.sources.tables import keep_table
 # The first ids of the ranges are sent to all tasks. Beyond this many, ranges get longer and roll more files.
 MAX_RANGES = 1_000_000
 
+# Once there are this many ranges to keep a cluster busy, they grow until they fill a few files each.
+_ENOUGH_RANGES = 4_096
+_FILES_PER_RANGE = 8
+
 _HEADER_BYTES = 500
 _BYTES_AT_ONCE = 4 * 2**20
 
@@ -67,7 +72,7 @@ _RECORDS = pa.schema(
 
 @dataclass(frozen=True)
 class WarcLayout:
-    """`file_bytes` limits a compressed file, and `range_bytes` is a task's share of the uncompressed records.
+    """`file_bytes` limits a compressed file, and `range_bytes` is a task's least share of the uncompressed records.
 
     Payloads under `min_revisit_bytes` are always stored. All records carry `date`, since a clock would make
     reruns differ.
@@ -95,7 +100,7 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout())
     pages = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
     digests = pages.selectExpr("page_id", "unhex(sha2(payload, 256)) AS digest", "bigint(length(payload)) AS bytes")
     digests = keep_table(digests, "digests")
-    later_ranges = _range_starts(digests, layout.range_bytes)[1:]
+    later_ranges = _range_starts(digests, layout)[1:]
 
     @F.arrow_udf("int")
     def range_of(page_ids: pa.Array) -> pa.Array:
@@ -107,7 +112,7 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout())
         .withColumn("range", range_of("page_id"))
         .repartitionById(len(later_ranges) + 1, F.col("range"))
         .sortWithinPartitions("page_id")
-        .transform(map_batches, partial(_write_ranges, folder, layout), from_arrow_schema(_MANIFEST))
+        .transform(map_batches, partial(_write_ranges, _uri_of(spark, folder), layout), from_arrow_schema(_MANIFEST))
         .write.json(f"{folder}/manifest")
     )
     return read_manifest(spark, folder)
@@ -126,7 +131,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """
     manifest = read_manifest(spark, folder)
     files = manifest.repartitionByRange(max(1, manifest.count()), "file")
-    return map_batches(files, partial(_read_files, folder), from_arrow_schema(_RECORDS))
+    return map_batches(files, partial(_read_files, _uri_of(spark, folder)), from_arrow_schema(_RECORDS))
 
 
 def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
@@ -136,21 +141,26 @@ def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
     return repeats.select("page_id", "refers_to")
 
 
-def _range_starts(digests: DataFrame, range_bytes: int) -> np.ndarray:
+def _range_starts(digests: DataFrame, layout: WarcLayout) -> np.ndarray:
     """The first id of each range, in order: at most `MAX_RANGES` numbers."""
     sizes = digests.selectExpr("page_id", f"bytes + {_HEADER_BYTES} AS bytes", "0 AS archive")
-    length = max(range_bytes, math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 0) / MAX_RANGES))
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    grown = min(total // _ENOUGH_RANGES, _FILES_PER_RANGE * layout.file_bytes)
+    length = max(layout.range_bytes, grown, math.ceil(total / MAX_RANGES))
     placed = running_totals(sizes, ["archive"], F.asc("page_id"), ["bytes"])
     starts = placed.groupBy(F.expr(f"(bytes_so_far - bytes) div {length}")).agg(F.min("page_id").alias("page_id"))
     return np.sort(starts.select("page_id").toArrow()["page_id"].to_numpy())
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+def _uri_of(spark: SparkSession, folder: str) -> str:
+    """Where Spark takes the folder to be, in PyArrow's terms. To PyArrow alone, a bare path would be a local disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+    return re.sub("^s3a:", "s3:", qualified.toUri().toASCIIString())
 
 
-def _write_ranges(folder: str, layout: WarcLayout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, path = _open_folder(folder)
+def _write_ranges(uri: str, layout: WarcLayout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, path = fs.FileSystem.from_uri(uri)
     system.create_dir(path)
     for number, rows in batches_by_group(batches, "range"):
         for name, members in groupby(_rolled(number, rows, layout), itemgetter(0)):
@@ -188,8 +198,8 @@ def _write_file(system: fs.FileSystem, path: str, name: str, members: Iterable[t
     return entry | {"sha256": digest.hexdigest()}
 
 
-def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, path = _open_folder(folder)
+def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, path = fs.FileSystem.from_uri(uri)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         pages, held, records = [], 0, 0
         with system.open_input_file(f"{path}/{entry['file']}") as archive:

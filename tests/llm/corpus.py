@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from footfall.llm.tokens import tokenizer_path
+from tests.support import table_of
 
 DOCUMENT_TYPES = {
     "doc_id": pa.int64(),
@@ -40,8 +41,8 @@ WORKING_NAMES = """
 
 def prose(seed, words, per_line=30):
     """Sentences of invented words. Different seeds share no long passage."""
-    draw = random.Random(seed)
-    parts = ["".join(draw.choices(["ta", "ko", "ri", "mé", "su", "lan", "e", "ver"], k=draw.randint(1, 4))) for _ in range(words)]
+    draw, syllables = random.Random(seed), ["ta", "ko", "ri", "mé", "su", "lan", "e", "ver"]
+    parts = ["".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words)]
     return "\n".join(" ".join(parts[at : at + per_line]).capitalize() + "." for at in range(0, words, per_line))
 
 
@@ -71,8 +72,7 @@ def documents(spark, texts, **columns):
 
 
 def label_frame(spark, qualities):
-    table = pa.table({"doc_id": pa.array(range(len(qualities)), pa.int64()), "quality": pa.array(qualities, pa.int32())})
-    return spark.createDataFrame(table)
+    return spark.createDataFrame(table_of({"doc_id": pa.int64(), "quality": pa.int32()}, enumerate(qualities)))
 
 
 def with_clashing_columns(rows):

@@ -68,7 +68,8 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
 
     urls = [f"http://{joined(2, '.-')}org/{joined(draw.randint(0, 3), ['/', '?', '.', '+', ''])}" for _ in range(300)]
     bodies = (joined(draw.randint(2, 3), [*"./-*^+", ""]) for _ in range(200))
-    rules = [(draw.choice(["", "", "||", "|"]) + body + draw.choice(["", "", "|"]), draw.choice(["allow", "block"])) for body in bodies]
+    anchored = (draw.choice(["", "", "||", "|"]) + body + draw.choice(["", "", "|"]) for body in bodies)
+    rules = [(pattern, draw.choice(["allow", "block"])) for pattern in anchored]
 
     def winner(url):
         matches = ((len(pattern), verdict, pattern) for pattern, verdict in rules if plain_match(pattern, url))
@@ -81,7 +82,7 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    tokens = spark.createDataFrame([(token,) for token in [""] * 9 + ["com"] * 8 + ["shop"] * 3 + ["sale"]], "token string")
+    tokens = spark.createDataFrame([""] * 9 + ["com"] * 8 + ["shop"] * 3 + ["sale"], "string").toDF("token")
     rules = patterns(spark, [(pattern, "block") for pattern in ("||shop.com/sale/", "||shop.com/sale", "*sale*")])
     filed = dict(rows_of(index_rules(rules, tokens).select("rule", "token")))
     assert filed == {"||shop.com/sale/": "sale", "||shop.com/sale": "shop", "*sale*": ""}
@@ -98,4 +99,5 @@ def test_repeated_rows_and_extra_columns_pass_through(spark):
 
 @pytest.mark.parametrize("urls", [[], ["http://a.org/"]])
 def test_without_rules_everything_gets_the_default(spark, urls):
-    assert rows_of(judge_urls(page_frame(spark, urls), patterns(spark, [])).select("verdict")) == [("allow",)] * len(urls)
+    judged = judge_urls(page_frame(spark, urls), patterns(spark, []))
+    assert rows_of(judged.select("verdict")) == [("allow",)] * len(urls)
