@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from footfall.functions.numeric import double_literal, ratio_or_zero, with_position
 from footfall.operators.joins import Lookup
 from footfall.operators.running import running_totals
-from footfall.settings import DEFAULTS
 
 SHORT_CURVE_POINTS = 200
 

@@ -29,7 +29,9 @@ def fit_corrections(scores: DataFrame) -> DataFrame:
     ship_package(scores.sparkSession)
     levels = scores.groupBy("model", "prob").agg(F.sum("label").alias("buyers"), F.count("*").alias("cases"))
     sliced = levels.repartitionByRange("model", "prob").sortWithinPartitions("model", "prob")
-    pools = sliced.selectExpr("model", "spark_partition_id() AS slice", "prob AS low", "prob AS high", "buyers", "cases")
+    pools = sliced.selectExpr(
+        "model", "spark_partition_id() AS slice", "prob AS low", "prob AS high", "buyers", "cases"
+    )
     schema = pools.schema.simpleString()
     pools = checkpoint(pools.mapInArrow(_pool, schema))
 
@@ -38,7 +40,8 @@ def fit_corrections(scores: DataFrame) -> DataFrame:
         last_slice //= SLICES_PER_MERGE
         merged = pools.withColumn("slice", F.expr(f"int(slice div {SLICES_PER_MERGE})")).repartition("model", "slice")
         pools = merged.sortWithinPartitions("model", "low").mapInArrow(_pool, schema)
-    return pools.selectExpr("model", "explode(array_distinct(array(low, high))) AS prob", "buyers / cases AS calibrated")
+    ends = "explode(array_distinct(array(low, high))) AS prob"
+    return pools.selectExpr("model", ends, "buyers / cases AS calibrated")
 
 
 def apply_corrections(scores: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -54,7 +57,8 @@ def apply_corrections(scores: DataFrame, corrections: DataFrame) -> DataFrame:
     below, above = "greatest(position - 1, 0)", "least(position, size(xs) - 1)"
     along = f"coalesce(try_divide(prob - xs[{below}], xs[{above}] - xs[{below}]), 0D)"
     value = f"if(prob IS NULL, NULL, ys[{below}] + (ys[{above}] - ys[{below}]) * {along}) AS calibrated"
-    return with_position(curves.join(scores, ["model"], "left"), "xs", "prob", longest).selectExpr(*scores.columns, value)
+    placed = with_position(curves.join(scores, ["model"], "left"), "xs", "prob", longest)
+    return placed.selectExpr(*scores.columns, value)
 
 
 def _pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

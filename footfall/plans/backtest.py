@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,6 +27,13 @@ _PREDICTIONS = "cutoff_ms bigint, visitorid bigint, label int, prob double"
 _SIZES = "cutoff_ms bigint, train_rows bigint, train_buyers bigint, test_rows bigint, test_buyers bigint"
 
 
+class _Snapshot(NamedTuple):
+    cutoff: int
+    features: DataFrame
+    visitors: int
+    buyers: int
+
+
 def backtest_purchases(
     log: ScreenedEvents, output: str, period_days: int = HORIZON_DAYS, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -39,32 +47,31 @@ def backtest_purchases(
     start, end = log.rows.selectExpr("min(if(visitorid IS NULL, NULL, timestamp_ms))", "max(timestamp_ms)").first()
     cutoffs = [] if start is None else range(end - period, start, -period)[::-1]
 
-    def take(cutoff: int) -> tuple[DataFrame, tuple[int, int]]:
+    def take(cutoff: int) -> _Snapshot:
         until = None if cutoff == cutoffs[-1] else cutoff + period
         stored = keep_table(snapshot(log, cutoff, until, settings.session_gap_seconds), "snapshot")
         non_buyers, buyers = class_sizes(stored)
-        return stored, (non_buyers + buyers, buyers)
+        return _Snapshot(cutoff, stored, non_buyers + buyers, buyers)
 
-    snapshots = run_together(spark, (partial(take, cutoff) for cutoff in cutoffs))
-    periods = list(zip(cutoffs[1:], pairwise(snapshots), strict=True))
-    scored = run_together(spark, (partial(_predict, at, train, test, settings) for at, ((train, _), (test, _)) in periods))
+    periods = list(pairwise(run_together(spark, (partial(take, cutoff) for cutoff in cutoffs))))
+    scored = run_together(spark, (partial(_predict, train, test, settings) for train, test in periods))
     predictions = reduce(DataFrame.union, scored, small_table(spark, [], _PREDICTIONS))
     predictions = write_table(predictions, output, "backtest_predictions")
 
     levels = score_levels(predictions.where("prob IS NOT NULL").withColumnRenamed("cutoff_ms", "model"))
     figures = model_metrics(levels).selectExpr("model AS cutoff_ms", "auc_roc", "brier")
-    sizes = small_table(spark, ((at, *train, *test) for at, ((_, train), (_, test)) in periods), _SIZES)
-    return sizes.join(figures, "cutoff_ms", "left")
+    sizes = ((test.cutoff, train.visitors, train.buyers, test.visitors, test.buyers) for train, test in periods)
+    return small_table(spark, sizes, _SIZES).join(figures, "cutoff_ms", "left")
 
 
-def _predict(cutoff: int, train: DataFrame, test: DataFrame, settings: Settings) -> DataFrame:
-    if all(class_sizes(train)):
-        columns = model_columns(train, settings.excluded_features)
-        projection = fit_projection(train, columns, settings.variance_threshold)
-        vectors = projection.transform(train).select("visitorid", "components", "purchased")
+def _predict(train: _Snapshot, test: _Snapshot, settings: Settings) -> DataFrame:
+    if 0 < train.buyers < train.visitors:
+        columns = model_columns(train.features, settings.excluded_features)
+        projection = fit_projection(train.features, columns, settings.variance_threshold)
+        vectors = projection.transform(train.features).select("visitorid", "components", "purchased")
         # With nothing to tell the visitors apart, balanced classes give even odds.
         model = Logistic().fit(checkpoint(vectors)) if projection.size else LinearModel(np.zeros(1))
-        scored = model.transform(projection.transform(test))
+        scored = model.transform(projection.transform(test.features))
     else:
-        scored = test.withColumn("prob", F.lit(None).cast("double"))
-    return scored.selectExpr(f"{cutoff}L AS cutoff_ms", "visitorid", "purchased AS label", "prob")
+        scored = test.features.withColumn("prob", F.lit(None).cast("double"))
+    return scored.selectExpr(f"{test.cutoff}L AS cutoff_ms", "visitorid", "purchased AS label", "prob")

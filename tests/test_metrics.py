@@ -60,7 +60,12 @@ def test_the_confusion_matrix_and_class_report_worked_by_hand(scores):
     own = scores.where("model = 'B'")
     assert fetch(metrics.confusion_matrix(own), "actual", "predicted").cases.to_list() == [2, 3, 2, 1]
     report = fetch(metrics.class_report(own), "entry")[["precision", "recall", "f1", "support", "accuracy"]]
-    expected = [[1 / 2, 2 / 5, 4 / 9, 5], [1 / 4, 1 / 3, 2 / 7, 3], [3 / 8, 11 / 30, 23 / 63, 8], [13 / 32, 3 / 8, 97 / 252, 8]]
+    expected = [
+        [1 / 2, 2 / 5, 4 / 9, 5],
+        [1 / 4, 1 / 3, 2 / 7, 3],
+        [3 / 8, 11 / 30, 23 / 63, 8],
+        [13 / 32, 3 / 8, 97 / 252, 8],
+    ]
     np.testing.assert_allclose(report, [[*row, 3 / 8] for row in expected])
 
 

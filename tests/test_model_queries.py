@@ -47,7 +47,8 @@ def snapshot_of(clean, cutoff, until):
     sql = f"WITH {visitors_sql.feature_steps('earlier')} SELECT * FROM features ORDER BY visitorid"
     table = run_sql(sql, earlier=run_sql(f"FROM clean WHERE timestamp_ms < {cutoff}", clean=clean)).to_pandas()
     bought = f"FROM clean WHERE event = 'transaction' AND timestamp_ms >= {cutoff} AND timestamp_ms < {until}"
-    return table.assign(purchased=table.visitorid.isin(run_sql(bought, clean=clean)["visitorid"].to_pylist()).astype(int))
+    buyers = run_sql(bought, clean=clean)["visitorid"].to_pylist()
+    return table.assign(purchased=table.visitorid.isin(buyers).astype(int))
 
 
 @pytest.mark.parametrize("name", ["forest_model", "boosted_model"])
@@ -149,7 +150,9 @@ def test_the_migration_places_both_feature_tables_with_one_model(spark, tiny_dir
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize(("name", "grid"), [("random_search_forest", FOREST_GRID), ("random_search_boosting", BOOSTING_GRID)])
+@pytest.mark.parametrize(
+    ("name", "grid"), [("random_search_forest", FOREST_GRID), ("random_search_boosting", BOOSTING_GRID)]
+)
 def test_a_full_search_tries_twenty_settings_and_finds_a_good_one(spark, small_dir, name, grid):
     candidates = fetch(getattr(classifiers, name)(spark, small_dir), "candidate")
     assert list(candidates) == ["candidate", *grid, "mean_auc", "best"]
