@@ -19,12 +19,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.functions.draws import random_index
 from footfall.llm.arrays import batches_by_group, bounded_batches, map_batches
-from footfall.llm.tokens import ID_TYPE, TEXT_BYTES_AT_ONCE, Encoder, encoder_for
+from footfall.llm.tokens import ID_TYPE, Encoder, borrowed_encoder
 from footfall.settings import DEFAULTS
 
 # A pool's sequences are numbered from the pool's number times this.
 SEQUENCE_IDS_PER_POOL = 2**32
 
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 _NUMBERS = ("doc_id", "copy", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 
@@ -55,10 +56,11 @@ def pack_documents(
     tasks = min(pools, 2 * max(texts.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool, rows in batches_by_group(batches, "pool"):
-            pieces = _cut(rows, encoder_for(tokenizer), end_id, capacity)
-            for placed in _place(pieces, capacity, count(pool * SEQUENCE_IDS_PER_POOL), 2 * pool_size):
-                yield pa.RecordBatch.from_pylist(placed, _PIECES)
+        with borrowed_encoder(tokenizer) as encoder:
+            for pool, rows in batches_by_group(batches, "pool"):
+                pieces = _cut(rows, encoder, end_id, capacity)
+                for placed in _place(pieces, capacity, count(pool * SEQUENCE_IDS_PER_POOL), 2 * pool_size):
+                    yield pa.RecordBatch.from_pylist(placed, _PIECES)
 
     return (
         texts.withColumn("pool", random_index(pools, seed, "packing", "doc_id").cast("int"))
@@ -125,7 +127,7 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int, new_ids: Iterator
 def _cut(rows: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int) -> Iterator[list[dict]]:
     """The pieces of a pool's documents, a bounded number of documents at a time."""
     copies: Counter[int] = Counter()
-    for batch in bounded_batches(rows, "text", TEXT_BYTES_AT_ONCE):
+    for batch in bounded_batches(rows, "text", _TEXT_BYTES_AT_ONCE):
         ids, offsets = encoder.encode(batch["text"], end_id)
         pieces = []
         for doc_id, (first, end) in zip(batch["doc_id"].to_pylist(), pairwise(offsets.tolist()), strict=True):

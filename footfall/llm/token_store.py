@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from footfall.llm.arrays import binary_slices, bounded_batches, map_batches
 from footfall.llm.documents import one_row_per_id
 from footfall.llm.grammar import GRAMMAR_COLUMNS, Grammar
-from footfall.llm.tokens import TEXT_BYTES_AT_ONCE, encoder_for
+from footfall.llm.tokens import borrowed_encoder
 from footfall.operators.running import running_totals
 
 _EXTENT = "first_doc_id bigint, last_doc_id bigint, n_tokens bigint"
@@ -42,9 +42,7 @@ _LAYOUT = {
 _ANY_ID = (-(2**63), 2**63 - 1)
 
 
-def write_token_store(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int, shard_bytes: int = TEXT_BYTES_AT_ONCE
-) -> None:
+def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shard_bytes: int = 6 * 2**20) -> None:
     """Encode each whole `text`, append `end_id`, and write the ids in ascending `doc_id` order to a new store.
 
     `tokenizer` is the path of a `tokenizers` file on the executors. A shard holds the ids of about
@@ -59,12 +57,13 @@ def write_token_store(
     schema = to_arrow_schema(StructType.fromDDL(_SHARDS))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in bounded_batches(batches, "text", shard_bytes):
-            ids, offsets = encoder_for(tokenizer).encode(shard["text"], end_id)
-            doc_ids = shard["doc_id"].to_numpy()
-            extent = {"first_doc_id": doc_ids[0], "last_doc_id": doc_ids[-1], "n_tokens": len(ids)}
-            row = extent | {"doc_ids": doc_ids, "doc_ends": offsets[1:]} | Grammar.compress(ids).to_columns()
-            yield pa.RecordBatch.from_pylist([row], schema)
+        with borrowed_encoder(tokenizer) as encoder:
+            for shard in bounded_batches(batches, "text", shard_bytes):
+                ids, offsets = encoder_for(tokenizer).encode(shard["text"], end_id)
+                doc_ids = shard["doc_id"].to_numpy()
+                extent = {"first_doc_id": doc_ids[0], "last_doc_id": doc_ids[-1], "n_tokens": len(ids)}
+                row = extent | {"doc_ids": doc_ids, "doc_ends": offsets[1:]} | Grammar.compress(ids).to_columns()
+                yield pa.RecordBatch.from_pylist([row], schema)
 
     shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").transform(map_batches, compress, _SHARDS)
     shards.write.options(**_LAYOUT).parquet(f"{folder}/shards")

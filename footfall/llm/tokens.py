@@ -11,7 +11,9 @@ import re
 import string
 import struct
 import sys
-from functools import lru_cache
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,11 @@ from footfall.llm.arrays import binary_slices, flat_bytes
 # Ids are stored and handed on as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-TEXT_BYTES_AT_ONCE = 6 * 2**20
 REMEMBERED_BYTES = 112 * 2**20
 
+# A Python worker keeps its encoder this long for the next task of the stage, and then frees the memory.
+IDLE_SECONDS = 2.0
+
 # What Python needs for a remembered piece beyond its bytes and its ids: two objects and their place in a dict.
 _ENTRY_BYTES = 2 * sys.getsizeof(b"") + 56
 
@@ -106,10 +110,22 @@ class Encoder:
             self._common, self._remembered = {}, 0
 
 
-@lru_cache(maxsize=1)
-def encoder_for(path: str) -> Encoder:
-    """The encoder that the tasks of one Python worker share."""
-    return Encoder(path)
+_idle: dict[str, tuple[Encoder, threading.Timer]] = {}
+
+
+@contextmanager
+def borrowed_encoder(path: str) -> Iterator[Encoder]:
+    """An encoder for one task. Tasks that follow each other in a Python worker share what it has learned."""
+    if kept := _idle.pop(path, None):
+        encoder, expiry = kept
+        expiry.cancel()
+    else:
+        encoder = Encoder(path)
+    yield encoder
+    expiry = threading.Timer(IDLE_SECONDS, _idle.pop, (path, None))
+    expiry.daemon = True
+    _idle[path] = encoder, expiry
+    expiry.start()
 
 
 def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:

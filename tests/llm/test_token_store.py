@@ -1,5 +1,7 @@
 """Encoding, grammar compression and the token store, by exact round trips."""
 
+import threading
+import weakref
 import zlib
 from itertools import accumulate
 
@@ -29,9 +31,20 @@ def assert_encodes_like_the_library(encoder, name, texts):
 @settings(deadline=None, max_examples=150, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join), min_size=1, max_size=5))
 def test_encoding_by_pieces_equals_encoding_whole_texts(name, texts):
-    encoder = tokens.encoder_for(tokens.tokenizer_path(name))
-    assert encoder.cuts_texts
-    assert_encodes_like_the_library(encoder, name, texts)
+    with tokens.borrowed_encoder(tokens.tokenizer_path(name)) as encoder:
+        assert encoder.cuts_texts
+        assert_encodes_like_the_library(encoder, name, texts)
+
+
+def test_an_encoder_is_handed_on_between_tasks_and_freed_when_idle(monkeypatch):
+    with tokens.borrowed_encoder(tokens.tokenizer_path(WORDS)) as encoder:
+        first = weakref.ref(encoder)
+    monkeypatch.setattr(tokens, "IDLE_SECONDS", 0.01)
+    with tokens.borrowed_encoder(tokens.tokenizer_path(WORDS)) as encoder:
+        assert encoder is first()
+        weakref.finalize(encoder, (freed := threading.Event()).set)
+    del encoder
+    assert freed.wait(10)
 
 
 def test_forgetting_pieces_changes_no_ids(monkeypatch):
