@@ -59,7 +59,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with borrowed_encoder(tokenizer) as encoder:
             for shard in bounded_batches(batches, "text", shard_bytes):
-                ids, offsets = encoder_for(tokenizer).encode(shard["text"], end_id)
+                ids, offsets = encoder.encode(shard["text"], end_id)
                 doc_ids = shard["doc_id"].to_numpy()
                 extent = {"first_doc_id": doc_ids[0], "last_doc_id": doc_ids[-1], "n_tokens": len(ids)}
                 row = extent | {"doc_ids": doc_ids, "doc_ends": offsets[1:]} | Grammar.compress(ids).to_columns()
