@@ -21,7 +21,7 @@ from footfall.llm.top_k import quantize, top_matches
 from footfall.llm.url_filter import ALLOW, BLOCK, judge_urls, pattern_rules, site_rules
 from footfall.llm.warc import read_warc, write_warc
 from footfall.runtime import new_folder
-from footfall.sources.tables import read_table
+from footfall.sources.tables import keep_table, read_table
 
 # Sites by host and start of path.
 SITES = (
@@ -113,7 +113,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth embedding, find the five others with the highest inner product, exactly."""
-    vectors = quantize(read_table(spark, sf_dir, "embeddings"), scale=256)
+    vectors = keep_table(quantize(read_table(spark, sf_dir, "embeddings"), scale=256), "vectors")
     return top_matches(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 

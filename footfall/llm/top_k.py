@@ -44,8 +44,9 @@ def top_matches(
 ) -> DataFrame:
     """The `k` candidates with the highest inner product for each query: `query_id`, `rank`, `vec_id`, `score`.
 
-    Both tables have `vec_id` and an integer `vector`, as `quantize` gives. A query never matches its own id,
-    ties go to the smaller id, and a query with fewer than `k` candidates gets them all.
+    Both tables have `vec_id` and an integer `vector`, as `quantize` gives. They are read three times, and should
+    be stored. A query never matches its own id, ties go to the smaller id, and a query with fewer than `k`
+    candidates gets them all.
 
     Rows with a null id, vector or component take no part, and rows that share an id count once (see
     `one_row_per_id`). A shorter vector is read as ending in zeros. An empty table gives no rows. Other columns
@@ -119,7 +120,9 @@ def _merge(rows: np.ndarray, scores: np.ndarray, new: np.ndarray, products: np.n
 
 def _deal(vectors: DataFrame, group: str, size: int) -> tuple[DataFrame, int]:
     """The usable vectors, dealt at random into groups of about `size`, and the number of groups."""
-    whole = vectors.selectExpr("bigint(vec_id) AS vec_id", "vector").where("forall(vector, x -> x IS NOT NULL)")
+    whole = vectors.selectExpr("bigint(vec_id) AS vec_id", "vector")
+    # The search for an impossible value gives null just where something is null. Unlike `forall`, it is compiled.
+    whole = whole.where(F.array_contains(F.col("vector").cast("array<bigint>"), int(_NO_SCORE)).isNotNull())
     usable = one_row_per_id(whole, "vec_id", "vector")
     groups = max(1, math.ceil(usable.count() / size))
     return usable.withColumn(group, random_index(groups, DEFAULTS.seed, group, "vec_id")), groups
