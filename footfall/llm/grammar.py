@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from footfall.llm.arrays import offsets_of, run_starts
+from footfall.llm.arrays import binary_slices, flat_bytes, offsets_of
 from footfall.llm.tokens import ID_TYPE
 
 GRAMMAR_COLUMNS = "alphabet binary, rules binary, lengths binary, sequence binary, marks binary"
@@ -47,22 +47,23 @@ class Grammar:
     @classmethod
     def compress(cls, ids: np.ndarray) -> Grammar:
         """Replace pairs until none is worth a rule, or the symbols run out."""
-        ordered = np.sort(ids)
-        alphabet = ordered[run_starts(ordered)].astype(ID_TYPE)
+        ids = ids.astype(np.intp)
+        occurs = np.zeros(int(ids.max(initial=0)) + 1, bool)
+        occurs[ids] = True
+        alphabet = np.flatnonzero(occurs).astype(ID_TYPE)
         symbol = _symbol_type(len(alphabet))
-        codes = np.zeros(int(alphabet.max(initial=0)) + 1, symbol)
-        codes[alphabet] = np.arange(len(alphabet))
-        sequence, lengths = codes[ids], np.ones(len(alphabet), ID_TYPE)
+        sequence, lengths = (occurs.cumsum() - 1).astype(symbol).take(ids), np.ones(len(alphabet), ID_TYPE)
 
-        rules, quota, is_open = [np.zeros((0, 2), symbol)], _FIRST_QUOTA, np.ones(len(sequence), bool)
+        rules, quota, open_places = [np.zeros((0, 2), symbol)], _FIRST_QUOTA, None
         while room := np.iinfo(symbol).max + 1 - len(lengths):
-            sequence, is_open, added = _sweep(sequence, is_open, min(quota, room), len(lengths))
+            sequence, open_places, added = _sweep(sequence, open_places, min(quota, room), len(lengths))
             if not len(added):
                 break
             rules.append(added)
             lengths = np.concatenate([lengths, lengths[added].sum(axis=1, dtype=ID_TYPE)])
             quota *= 4
-        marks = offsets_of(lengths[sequence])[::MARK_SPACING].astype(_MARK_TYPE)
+        marked = sequence[: len(sequence) // MARK_SPACING * MARK_SPACING].reshape(-1, MARK_SPACING)
+        marks = offsets_of(lengths.take(marked).sum(axis=1)).astype(_MARK_TYPE)
         return cls(alphabet, np.concatenate(rules), lengths, sequence, marks)
 
     def extract(self, start: int, stop: int) -> np.ndarray:
@@ -73,11 +74,18 @@ class Grammar:
         if not 0 <= start <= stop <= start + bounds[-1]:
             raise IndexError(f"ids {start} to {stop} are not all in this shard")
         wanted = slice(np.searchsorted(bounds, 0, side="right") - 1, np.searchsorted(bounds, stop - start))
-        overhang = -bounds[wanted.start]
-        symbols, places = symbols[wanted], bounds[wanted] + overhang
-
+        overhang, symbols = -bounds[wanted.start], symbols[wanted]
+        occurs = np.zeros(len(self.lengths), bool)
+        occurs[symbols] = True
+        expansions = binary_slices(*self._expand(np.flatnonzero(occurs)))
+        ids, _ = flat_bytes(expansions.take((occurs.cumsum(dtype=np.int32) - 1)[symbols]))
+        return ids.view(ID_TYPE)[overhang : overhang + stop - start]
+
+    def _expand(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the symbols, one after the other, and the symbols' offsets in them."""
+        offsets = offsets_of(self.lengths[symbols])
         # Every symbol is noted at its place. A rule is then overwritten by its left half, and so on down.
-        expanded = np.zeros(bounds[wanted.stop] + overhang, self.sequence.dtype)
+        expanded, places = np.zeros(offsets[-1], self.sequence.dtype), offsets[:-1]
         lefts, rights = np.ascontiguousarray(self.rules.T, np.intp)
         while len(symbols):
             expanded[places] = symbols
@@ -86,7 +94,7 @@ class Grammar:
             left = lefts[rule]
             symbols = np.concatenate([left, rights[rule]])
             places = np.concatenate([places, places + self.lengths[left]])
-        return self.alphabet[expanded[overhang : overhang + stop - start]]
+        return self.alphabet[expanded], offsets
 
     def to_columns(self) -> dict[str, bytes]:
         """The values of `GRAMMAR_COLUMNS`: little-endian integers, 16 bits per symbol where that is enough."""
@@ -104,17 +112,18 @@ def _symbol_type(different_ids: int) -> np.dtype:
     return np.dtype("<u2" if different_ids <= 2**16 - 2**13 else "<u4")
 
 
-def _sweep(sequence: np.ndarray, is_open: np.ndarray, quota: int, next_symbol: int) -> tuple[np.ndarray, ...]:
-    """Make at most `quota` rules. Returns the shorter sequence, the places where a pair is open, and the rules."""
+def _sweep(
+    sequence: np.ndarray, open_places: np.ndarray | None, quota: int, next_symbol: int
+) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
+    """Make at most `quota` rules. Returns the shorter sequence, its open places (None for all), and the rules."""
     width = sequence.itemsize
     # Each symbol together with the next, read as one integer of twice the width.
     keys = np.ndarray(max(len(sequence) - 1, 0), f"<u{2 * width}", sequence, strides=width)
-    open_places = None if is_open.all() else np.flatnonzero(is_open[:-1])
     keys = keys.copy() if open_places is None else keys[open_places]
     frequent = _frequent_pairs(keys)
     pairs = frequent[:quota]
     suspects, ranks = _probe(keys, pairs)
-    hits = np.flatnonzero(pairs[ranks] == keys[suspects])
+    hits = np.flatnonzero(pairs.take(ranks) == keys.take(suspects))
     suspects = suspects if open_places is None else open_places[suspects]
     places, ranks = _without_overlaps(suspects[hits], ranks[hits])
 
@@ -122,22 +131,26 @@ def _sweep(sequence: np.ndarray, is_open: np.ndarray, quota: int, next_symbol: i
     chosen = np.flatnonzero(worthwhile[ranks])
     places = places[chosen]
     sequence[places] = (next_symbol - 1 + worthwhile.cumsum())[ranks[chosen]]
-    if len(frequent) <= quota:
-        is_open = np.zeros_like(is_open)
-        is_open[suspects] = True
-    is_open[places - 1] = True
-    stays = np.ones(len(sequence), bool)
-    stays[places + 1] = False
-    return sequence[stays], is_open[stays], pairs[worthwhile].view(sequence.dtype).reshape(-1, 2)
+    still_open = None if len(frequent) > quota else _still_open(suspects, places, len(sequence))
+    return np.delete(sequence, places + 1), still_open, pairs[worthwhile].view(sequence.dtype).reshape(-1, 2)
+
+
+def _still_open(suspects: np.ndarray, replaced: np.ndarray, length: int) -> np.ndarray:
+    """Where, once the sequence has closed up, a frequent pair may be left or a new symbol has made a new pair."""
+    is_open, is_gone = np.zeros(length, bool), np.zeros(length, bool)
+    is_open[suspects] = is_open[replaced - 1] = is_open[replaced + 1] = is_gone[replaced + 1] = True
+    places = np.flatnonzero(is_open)
+    gone = is_gone[places]
+    places = (places - gone.cumsum())[~gone]
+    return places[: np.searchsorted(places, length - len(replaced) - 1)]
 
 
 def _frequent_pairs(keys: np.ndarray) -> np.ndarray:
     """The keys of the pairs that are worth a rule, the most frequent first."""
-    # In sorted keys, a pair with n uses equals the key so many places on exactly n - reach times.
+    # In sorted keys, a pair with n uses equals the key so many places on n - reach times in a row.
     keys, reach = np.sort(keys), FEWEST_USES - 1
-    surplus = keys[reach:][keys[reach:] == keys[:-reach]]
-    starts = run_starts(surplus)
-    return surplus[starts[np.argsort(-np.diff(starts, append=len(surplus)), kind="stable")]]
+    starts, ends = np.flatnonzero(np.diff(keys[reach:] == keys[:-reach], prepend=False, append=False)).reshape(-1, 2).T
+    return keys[starts[np.argsort(starts - ends, kind="stable")]]
 
 
 def _probe(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +165,7 @@ def _probe(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     is_taken[taken], rank_at[taken] = True, first
     parts = np.array_split(keys, 1 + len(keys) // _KEYS_AT_ONCE)
     suspects = np.flatnonzero(np.concatenate([is_taken.take(slots(part)) for part in parts]))
-    return suspects, rank_at.take(slots(keys[suspects]))
+    return suspects, rank_at.take(slots(keys.take(suspects))).astype(np.intp)
 
 
 def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from footfall.functions.numeric import with_position
 from footfall.llm.arrays import binary_slices, bounded_batches, map_batches
 from footfall.llm.documents import one_row_per_id
 from footfall.llm.grammar import GRAMMAR_COLUMNS, Grammar
@@ -65,8 +66,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                 row = extent | {"doc_ids": doc_ids, "doc_ends": offsets[1:]} | Grammar.compress(ids).to_columns()
                 yield pa.RecordBatch.from_pylist([row], schema)
 
-    shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").transform(map_batches, compress, _SHARDS)
-    shards.write.options(**_LAYOUT).parquet(f"{folder}/shards")
+    map_batches(_in_id_order(texts), compress, _SHARDS).write.options(**_LAYOUT).parquet(f"{folder}/shards")
 
     extents = _shards(spark, folder).select("first_doc_id", "last_doc_id", "n_tokens", F.lit(0).alias("store"))
     index = running_totals(extents, ["store"], F.asc("first_doc_id"), ["n_tokens"])
@@ -96,6 +96,16 @@ def with_corpus_start(documents: DataFrame, folder: str) -> DataFrame:
     return documents.drop("start").join(starts, "shard").withColumn("start", F.col("start") + F.col("offset"))
 
 
+def _in_id_order(texts: DataFrame) -> DataFrame:
+    """A range sort whose bounds come from the ids alone. Spark's own would read all texts once more to sample them."""
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.expr(f"array({', '.join(f'{task}D / {tasks}' for task in range(1, tasks + 1))})")
+    bounds = texts.agg(F.percentile_approx("doc_id", shares, 100 * tasks)).scalar()
+    placed = with_position(texts.withColumn("bounds", bounds), "bounds", "doc_id", tasks).drop("bounds")
+    ranges = placed.repartitionById(tasks, F.least("position", F.lit(tasks - 1)))
+    return ranges.sortWithinPartitions("doc_id").drop("position")
+
+
 def _shards(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
 

@@ -37,9 +37,9 @@ _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
 # A tokenizer that gives other ids for these texts once they are cut is given whole texts instead.
 _PROBES = [
-    "One two,  three.\n\nFour's  é ü,\tfive... 12 345 \n x.y, (z) 漢字 of the  end. ",
+    "One two,  three.\n\nFour's\nSix  é ü,\tfive... 12 345 \n x.y, (z) 漢字 of the  end. ",
     f"{_LATIN_LETTERS} {_LATIN_LETTERS[::-1]}\n",
-    " a b",
+    ' a b A!! b"c#d$e%f&g(h)i*j+k-l',
 ]
 
 
@@ -96,7 +96,10 @@ class Encoder:
     def _tokenize(self, text: str) -> bytes:
         """Two thirds of the tokenizer's time goes into preparing text for its model, which a plain word can skip."""
         if self._spelling and _PLAIN_WORD.fullmatch(text):
-            ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+            word, usual = text.translate(self._spelling), f" {text.lstrip().lower()}"
+            if text != usual and word == usual.translate(self._spelling):
+                return self._common.get(usual.encode()) or self._learn(usual.encode())
+            ids = [token.id for token in self._model.tokenize(word)]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -143,12 +146,15 @@ def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each position in UTF-8 text, whether a word ends there: before white space, a comma or a full stop."""
+    """For each position in UTF-8 text, whether a word ends there: before white space or common punctuation."""
     is_cut = np.zeros(len(data) + 1, bool)
     lead, last, following = data[:-2], data[1:-1], data[2:]
     # No two-byte character from U+00C0 on is white space, and those from ß to ö are letters.
     after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead > 0xC2) & (lead < 0xE0))
-    after_letter = ((last >= ord("a")) & (last <= ord("z"))) | ((lead == 0xC3) & (last >= 0x9F) & (last <= 0xB6))
+    lower = last | 0x20
+    after_letter = ((lower >= ord("a")) & (lower <= ord("z"))) | ((lead == 0xC3) & (last >= 0x9F) & (last <= 0xB6))
     is_cut[2:-1] = after_visible & ((following == ord(" ")) | (following == ord("\n")))
-    is_cut[2:-1] |= after_letter & ((following == ord(",")) | (following == ord(".")))
+    # The word after a single line break stands alone.
+    is_cut[3:-1] |= is_cut[2:-2] & (data[2:-1] == ord("\n")) & (data[3:] >= ord("A")) & (data[3:] <= ord("Z"))
+    is_cut[2:-1] |= after_letter & (following >= ord("!")) & (following <= ord(".")) & (following != ord("'"))
     return is_cut

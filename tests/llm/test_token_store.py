@@ -19,7 +19,7 @@ from footfall.llm.token_store import read_token_store, with_corpus_start, write_
 from tests.llm.corpus import ODD_TEXTS, documents, id_bytes, plain_ids, prose, rows_of, stored_texts, untidy
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = [*"ab A1,.' \n\t\ré×Σ \u0085 ́漢🙂", "'s", "  ", "<|endoftext|>", "Ä", "ß", "ÿ"]
+AWKWARD = [*"ab A1,.' \n\t\ré×Σ \u0085 ́漢🙂", "'s", "  ", "<|endoftext|>", *"Äßÿ!-#"]
 
 
 def assert_encodes_like_the_library(encoder, name, texts):
