@@ -19,8 +19,12 @@ from xxhash import xxh3_128_digest
 
 from footfall.llm.arrays import bounded_batches, map_batches, offsets_of
 from footfall.llm.shingles import shingle_sets
+from footfall.operators.joins import Lookup
 from footfall.sources.tables import keep_table
 
+# A block of an index list holds about this many entries at most. It changes the plan, never the result.
+BLOCK_ENTRIES = 1_024
+
 # Prefixes are chosen among the shingles with the lowest hashes, from this many times as many as they need. Only
 # those are counted. The others come last in the order, by hash; any order finds every link.
 _CHOICE = Fraction(4, 3)
@@ -123,9 +127,15 @@ def candidate_families(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _skippable_blocks(entries: DataFrame) -> DataFrame:
-    """Per shingle and size: the `families` by position, and how many of them lie `up_to` each position."""
+    """Blocks of one shingle and size: the `families` by position, and how many of them lie `up_to` each position.
+
+    The entries are counted first, and a list that is too long for one row is dealt into several blocks.
+    """
+    parts = entries.groupBy("shingle", "size").agg(F.ceil(F.count("*") / BLOCK_ENTRIES).alias("parts"))
+    dealt = Lookup.of(parts.where("parts > 1")).join(entries, ["shingle", "size"], "left")
+    part = F.expr("pmod(xxhash64(family), coalesce(parts, 1)) AS part")
     listed = F.sort_array(F.collect_list(F.struct("position", "family"))).alias("listed")
-    blocks = entries.groupBy("shingle", F.col("size").alias("block_size"))
+    blocks = dealt.groupBy("shingle", F.col("size").alias("block_size"), part)
     blocks = blocks.agg(listed, F.min("position").alias("earliest"), F.max("position").alias("latest"))
     up_to = "transform(sequence(earliest, latest), last -> size(filter(listed, entry -> entry.position <= last)))"
     return blocks.selectExpr("shingle", "block_size", "earliest", "listed.family AS families", f"{up_to} AS up_to")
