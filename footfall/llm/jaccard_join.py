@@ -9,14 +9,16 @@
    inequality. They are never compared with each other, so a huge group of close copies costs linear work.
 5. The rest is compared in blocks of bounded size, which report counts and spanning links instead of pairs.
 
-Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. Nothing else is approximate. Work is
-quadratic only in a family's members outside its core, whose links cannot be counted without comparing them.
+Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. Nothing else is approximate. Counting links
+is quadratic in a family's members outside its core. Dropping near duplicates needs no counts, and leaves out the
+comparisons between sets that are already known to be connected.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -38,6 +40,10 @@ from footfall.sources.tables import keep_table
 BLOCK_SHINGLES = 2**18
 BLOCK_SETS = 512
 
+# Where only components are sought, a family is first compared through this many of its blocks. Any number gives
+# the same components.
+LEADING_BLOCKS = 4
+
 # All blocks of a large family take their pivot from the same few members.
 _PIVOT_VOTERS = 9
 
@@ -46,6 +52,7 @@ _BYTES_AT_ONCE = 4 * 2**20
 _BLOCKS = pa.schema(
     {
         "family": pa.int64(),
+        "number": pa.int64(),
         "is_core": pa.bool_(),
         "ids": pa.list_(pa.int64()),
         "copies": pa.list_(pa.int64()),
@@ -64,35 +71,113 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     to nothing. A similarity of exactly the threshold links. Rows without an id are left out, and rows that share
     one count once (see `one_row_per_id`). No rows give no rows, and other columns are ignored.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    sketches = keep_table(sketch_sets(texts, shingle_words, ratio), "sketches")
-    sets = sketches.where("size > 0").groupBy("digest", "size", "counted")
-    sets = keep_table(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "sets")
-
-    entries = keep_table(prefix_entries(sketches, sets, ratio), "entries")
-    members = _deal_into_blocks(keep_table(gather_families(entries), "families"))
-    pairs = candidate_families(entries.join(members.select("doc_id", "family"), "doc_id"), ratio)
-    pairs = keep_table(pairs.union(members.where("has_pairs").select("family", "family").distinct()), "pairs")
-
-    involved = members.join(pairs.select("family").union(pairs.select("partner")), "family", "left_semi")
-    involved = keep_table(involved.join(sets.select("doc_id", "copies"), "doc_id"), "involved")
-    blocks = keep_table(_build_blocks(texts, involved, shingle_words, ratio), "blocks")
-    links = keep_table(_links_between(blocks, pairs, ratio).union(_links_in_cores(blocks)), "links")
-    return _per_document(sketches, sets, links)
+    index = _Index.of(docs, shingle_words, threshold)
+    links = index.all_links(index.members, index.pairs)
+    return _per_document(index.sketches, index.sets, links)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each component of `jaccard_join`, the document with the smallest id, with all its columns."""
-    copies = jaccard_join(docs, shingle_words, threshold).where("doc_id != component_id").select("doc_id")
-    copies = keep_table(copies, "copies")
+    index = _Index.of(docs, shingle_words, threshold)
+    grouped = index.sets.join(_roots(index), "doc_id", "left").where("copies > 1 OR root IS NOT NULL")
+    grouped = keep_table(grouped.selectExpr("digest", "coalesce(root, doc_id) AS root"), "components")
+    copies = keep_table(index.sketches.join(grouped, "digest").where("doc_id != root").select("doc_id"), "copies")
     rows = one_row_per_id(docs).select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
     suspects, originals = split_by(rows, copies, ["doc_id"])
     return originals.union(suspects.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")).select("row.*")
 
 
+@dataclass(frozen=True)
+class _Index:
+    """The `texts`, their `sketches` and different `sets`, the families' `members`, and the `pairs` of families."""
+
+    width: int
+    threshold: Fraction
+    texts: DataFrame
+    sketches: DataFrame
+    sets: DataFrame
+    members: DataFrame
+    pairs: DataFrame
+
+    @classmethod
+    def of(cls, docs: DataFrame, width: int, threshold: float) -> _Index:
+        if width < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
+        ratio = Fraction(threshold).limit_denominator(10**6)
+        texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
+        sketches = keep_table(sketch_sets(texts, width, ratio), "sketches")
+        sets = sketches.where("size > 0").groupBy("digest", "size", "counted")
+        sets = keep_table(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "sets")
+
+        entries = keep_table(prefix_entries(sketches, sets, ratio), "entries")
+        members = _deal_into_blocks(keep_table(gather_families(entries), "families"))
+        pairs = candidate_families(entries.join(members.select("doc_id", "family"), "doc_id"), ratio)
+        pairs = keep_table(pairs.union(members.where("has_pairs").select("family", "family").distinct()), "pairs")
+        return cls(width, ratio, texts, sketches, sets, members, pairs)
+
+    def blocks(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The stored blocks of those families that are in a pair."""
+        involved = members.join(pairs.select("family").union(pairs.select("partner")), "family", "left_semi")
+        involved = keep_table(involved.join(self.sets.select("doc_id", "copies"), "doc_id"), "involved")
+        return keep_table(_build_blocks(self.texts, involved, self.width, self.threshold), "blocks")
+
+    def links(self, blocks: DataFrame, tiles: DataFrame) -> DataFrame:
+        """The stored links within the cores and within these pairs of blocks."""
+        return keep_table(_links_between(blocks, tiles, self.threshold).union(_links_in_cores(blocks)), "links")
+
+    def all_links(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
+        blocks = self.blocks(members, pairs)
+        return self.links(blocks, _tiles(pairs, blocks, blocks))
+
+
+def _roots(index: _Index) -> DataFrame:
+    """Each set's `doc_id` with its `root`, the smallest id that it reaches. The roots themselves are not listed.
+
+    All blocks first meet just the leading blocks of their own and their partner families, which connects most of
+    a large group in linear time. The members of the later blocks then meet only where a link could still matter.
+    """
+    blocks, leads = index.blocks(index.members, index.pairs), F.col("number") < LEADING_BLOCKS
+    leading, later = blocks.where(leads), blocks.where(~leads)
+    links = index.links(blocks, _tiles(index.pairs, leading, blocks).union(_tiles(index.pairs, later, leading)))
+    roots = connected_components(links.select("doc_id", "reaches")).toDF("doc_id", "root")
+
+    latecomers = index.members.where(F.col("block") >= LEADING_BLOCKS)
+    if latecomers.count() == 0:
+        return roots
+    regrouped = keep_table(_set_strays_apart(latecomers, roots), "regrouped")
+    open_pairs = keep_table(_open_pairs(index.pairs, regrouped), "open_pairs")
+    if open_pairs.count() == 0:
+        return roots
+    links = index.all_links(_deal_into_blocks(regrouped), open_pairs)
+    return connected_components(roots.union(links.select("doc_id", "reaches"))).toDF("doc_id", "root")
+
+
+def _set_strays_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Divide each family in two: the members in its `main` component, and the strays.
+
+    A new `family` names its `origin`. Only the strays are `indexed`, since only they must meet each other.
+    """
+    placed = members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    mains = placed.groupBy("family", "root").count().groupBy("family")
+    mains = keep_table(mains.agg(F.max(F.struct("count", "root"))["root"].alias("main")), "mains")
+    return placed.join(mains, "family").selectExpr(
+        "doc_id", "size", "struct(family AS origin, main, root != main AS indexed) AS family"
+    )
+
+
+def _open_pairs(pairs: DataFrame, regrouped: DataFrame) -> DataFrame:
+    """The `pairs` in terms of the divided families, without those that lie within one component."""
+    parts = regrouped.groupBy("family").agg(F.min("doc_id").alias("eldest")).select("family.*", "eldest")
+    parts = keep_table(parts, "parts")
+    both = pairs.join(parts.selectExpr("origin AS family", "struct(*) AS ours"), "family")
+    both = both.join(parts.selectExpr("origin AS partner", "struct(*) AS theirs"), "partner")
+    return (
+        both.where("ours.indexed OR theirs.indexed OR ours.main != theirs.main")
+        .selectExpr("least(ours.eldest, theirs.eldest) AS family", "greatest(ours.eldest, theirs.eldest) AS partner")
+        .distinct()
+    )
+
+
 def _deal_into_blocks(families: DataFrame) -> DataFrame:
     """Each `doc_id` with its `family`, now known by its smallest id, and its `block` out of `blocks`."""
     load = F.sum(F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS)))
@@ -103,7 +188,8 @@ def _deal_into_blocks(families: DataFrame) -> DataFrame:
     )
     members = families.join(keep_table(census, "census"), "family")
     block = "if(doc_id = eldest, 0, pmod(xxhash64(doc_id), blocks)) AS block"
-    return keep_table(members.selectExpr("doc_id", "eldest AS family", block, "blocks", "has_pairs"), "members")
+    members = members.selectExpr("doc_id", "size", "eldest AS family", block, "blocks", "has_pairs")
+    return keep_table(members, "members")
 
 
 def _build_blocks(texts: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -123,7 +209,8 @@ def _encode_blocks(width: int, threshold: Fraction, batches: Iterator[pa.RecordB
     """Each group of members as up to two blocks: those in the family's core, and the others."""
     encoded, held = [], 0
     for batch in batches:
-        for family, members, voters in zip(batch["family"], batch["members"], batch["voters"], strict=True):
+        labels = batch.select(["family", "block"]).rename_columns(["family", "number"]).to_pylist()
+        for label, members, voters in zip(labels, batch["members"], batch["voters"], strict=True):
             ids, copies = (members.values.field(name).to_numpy() for name in ("doc_id", "copies"))
             sets = shingle_sets(members.values.field("text"), width)
             pivot = consensus(shingle_sets(voters.values, width) if voters.is_valid else sets)
@@ -132,7 +219,7 @@ def _encode_blocks(width: int, threshold: Fraction, batches: Iterator[pa.RecordB
             for is_core in set(in_core.tolist()):
                 chosen = np.flatnonzero(in_core == is_core)
                 block = Block.around(pivot, [sets[n] for n in chosen], ids[chosen], copies[chosen])
-                row = {"family": family.as_py(), "is_core": is_core, "ids": block.ids, "copies": block.copies}
+                row = label | {"is_core": is_core, "ids": block.ids, "copies": block.copies}
                 encoded.append(row | {"block": pickle.dumps(block)})
                 held += len(encoded[-1]["block"])
             if held > _BYTES_AT_ONCE:
@@ -141,12 +228,19 @@ def _encode_blocks(width: int, threshold: Fraction, batches: Iterator[pa.RecordB
     yield pa.RecordBatch.from_pylist(encoded, _BLOCKS)
 
 
-def _links_between(blocks: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Rows of `doc_id`, a number of `links`, and an id that it `reaches`, from all blocks that must be compared."""
-    labels = blocks.selectExpr("family", "is_core", "ids[0] AS ours")
-    ours = pairs.join(labels, "family").where("family != partner OR NOT is_core").drop("is_core")
-    tiles = ours.join(labels.toDF("partner", "is_core", "theirs"), "partner")
-    tiles = tiles.where("family != partner OR is_core OR ours <= theirs").select("ours", "theirs")
+def _tiles(pairs: DataFrame, ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The pairs of blocks to compare, by their first ids: one of `ours` in a family, one of `theirs` in its partner.
+
+    Within a family two blocks meet once, and those of the core do not meet each other.
+    """
+    tiles = pairs.join(ours.selectExpr("family", "is_core", "ids[0] AS ours"), "family")
+    tiles = tiles.where("family != partner OR NOT is_core").drop("is_core")
+    tiles = tiles.join(theirs.selectExpr("family AS partner", "is_core", "ids[0] AS theirs"), "partner")
+    return tiles.where("family != partner OR is_core OR ours <= theirs").select("ours", "theirs")
+
+
+def _links_between(blocks: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rows of `doc_id`, a number of `links`, and an id that it `reaches`, from comparing these pairs of blocks."""
     tiles = tiles.join(blocks.selectExpr("ids[0] AS ours", "block AS our_block"), "ours")
     # Shuffled with a block in hand, the pairs are dealt to tasks by their size even where the blocks are few.
     tiles = tiles.join(blocks.selectExpr("ids[0] AS theirs", "block").hint("merge"), "theirs")
