@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from footfall.operators import neighbours, sampling
@@ -88,6 +89,16 @@ def test_neighbours_equal_brute_force(spark, monkeypatch, layout):
     np.testing.assert_allclose(found.distance, apart.ravel(), rtol=1e-12)
 
 
+@pytest.mark.parametrize("levels", [4, 10**6], ids=["ties and twins", "all different"])
+def test_the_cells_of_a_box_give_the_neighbours_of_brute_force(monkeypatch, levels):
+    monkeypatch.setattr(neighbours, "POINTS_PER_CELL", 8)
+    monkeypatch.setattr(neighbours, "_GUESTS_AT_ONCE", 250)
+    vectors = np.random.default_rng(5).integers(levels, size=(900, 4)).astype(float)
+    points = pa.table({"visitorid": np.arange(900), "components": vectors.tolist(), "radius": np.full(900, np.inf)})
+    found = neighbours._nearest_hosts(points, points, 5)
+    assert found["neighbour_id"].to_pylist() == brute_force_neighbours(vectors)[0].ravel().tolist()
+
+
 def test_tiny_limits_bound_every_group_and_change_no_neighbour(spark, monkeypatch):
     for name, limit in {"POINTS_PER_BOX": 32, "BOXES_PER_TREE": 2, "GUESTS_PER_TASK": 60}.items():
         monkeypatch.setattr(neighbours, name, limit)
