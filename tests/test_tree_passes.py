@@ -47,9 +47,32 @@ def test_boosting_measures_one_child_of_each_split_and_shuffles_no_histograms(ro
     assert not shuffles
 
 
+def test_a_deep_forest_sends_only_the_paths_to_its_open_nodes(rows, calls_of):
+    made = calls_of(resident.Resident, "conclude")
+    trees = Forest(trees=10, max_depth=None).fit(rows).trees
+    assert len(made[-1][1][0].frontier.trees.left) < len(trees.left) / 4
+
+
 @pytest.mark.parametrize("learner", [Forest(trees=3, max_depth=4), Boosting(rounds=2, max_depth=3)], ids=type)
 def test_shuffled_and_fetched_histograms_give_the_same_trees(rows, monkeypatch, learner):
     fetched = learner.fit(rows).trees
     monkeypatch.setattr(passes, "UNMERGED_NUMBERS", 0)
     monkeypatch.setattr(resident, "FAN_IN", 2)
     np.testing.assert_equal(astuple(learner.fit(rows).trees), astuple(fetched))
+
+
+@pytest.mark.parametrize("amount", [1, 70_000, -3, 0.25])
+def test_empty_bins_take_almost_no_room_in_a_shuffle(amount):
+    histograms, total = np.zeros((301, 63), type(amount)), np.ones((301, 63))
+    histograms[:, -1] = amount
+    packed = pickle.dumps(resident._Sparse.of(histograms))
+    pickle.loads(packed).add_to(total)
+    np.testing.assert_array_equal(total, histograms + 1)
+    assert len(packed) < histograms.nbytes / 20
+
+
+def test_waves_of_fits_find_the_bins_of_a_subset_once(rows, monkeypatch, calls_of):
+    monkeypatch.setattr(sharding, "WAVE_SIZE", 1)
+    searches = calls_of(ensembles, "quantile_edges")
+    Forest.score_trials(rows, [Trial(Forest(trees=trees, max_depth=1), "true", "true") for trees in (1, 2)])
+    assert len(searches) == 1
