@@ -76,3 +76,12 @@ def test_waves_of_fits_find_the_bins_of_a_subset_once(rows, monkeypatch, calls_o
     searches = calls_of(ensembles, "quantile_edges")
     Forest.score_trials(rows, [Trial(Forest(trees=trees, max_depth=1), "true", "true") for trees in (1, 2)])
     assert len(searches) == 1
+
+
+def test_many_shards_share_a_task(spark, rows, monkeypatch, calls_of):
+    cores, learner = spark.sparkContext.defaultParallelism, Boosting(rounds=1, max_depth=2)
+    on_four_shards = learner.fit(rows).trees
+    monkeypatch.setattr(sharding, "SHARD_ROWS", SIZE // (2 * cores))
+    made = calls_of(resident.Resident, "conclude")
+    np.testing.assert_equal(astuple(learner.fit(rows).trees), astuple(on_four_shards))
+    assert made[0][0]._holdings.getNumPartitions() == cores
