@@ -85,3 +85,9 @@ def test_many_shards_share_a_task(spark, rows, monkeypatch, calls_of):
     made = calls_of(resident.Resident, "conclude")
     np.testing.assert_equal(astuple(learner.fit(rows).trees), astuple(on_four_shards))
     assert made[0][0]._holdings.getNumPartitions() == cores
+
+
+def test_lanes_never_make_a_pass_wait_for_a_core(spark, rows, monkeypatch):
+    monkeypatch.setattr(sharding, "SHARD_ROWS", SIZE // 3 + 1)
+    shards = sharding.Shards(rows, [], jobs=60)
+    assert shards.count * shards.lanes <= max(spark.sparkContext.defaultParallelism, shards.count)
