@@ -1,9 +1,10 @@
 """Encoding, grammar compression and the token store, by exact round trips."""
 
+import cProfile
 import threading
 import weakref
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,16 @@ def test_forgetting_pieces_changes_no_ids(monkeypatch):
         assert_encodes_like_the_library(encoder, BYTES, [prose(seed, 300), *ODD_TEXTS])
 
 
+def test_new_words_are_learned_together_rather_than_call_by_call():
+    # The words are made up for the test.
+    words = ["".join(letters) for letters in product("abcdeéßü", repeat=4)]
+    texts = [" ".join(words), "\n".join(words).title()]
+    encoder = tokens.Encoder(tokens.tokenizer_path(WORDS))
+    with cProfile.Profile(builtins=False) as profile:
+        assert_encodes_like_the_library(encoder, WORDS, texts)
+    assert sum(entry.callcount for entry in profile.getstats() if entry.code.co_filename == tokens.__file__) < 100
+
+
 def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts(tmp_path):
     marking = Tokenizer.from_file(tokens.tokenizer_path(BYTES))
     marking.normalizer = normalizers.Prepend("_")
