@@ -58,7 +58,7 @@ class FeatureStore:
             history = checkpoint(self.events.matching(arrived, ["visitorid"], applied).select(*EVENT_COLUMNS))
             events = history.union(arrived)
         log = screen_events(events, self.settings.bot_threshold)
-        clean = checkpoint(log.by_visitor())
+        clean = log.lay_out(checkpoint(log.by_visitor()))
 
         anonymous = delivery.where("visitorid IS NULL").selectExpr("timestamp_ms AS last_ms")
         anonymous = anonymous.union(self.anonymous.read(applied[-1:]).select("last_ms"))
