@@ -12,7 +12,7 @@ from footfall.models import shards as sharding
 from footfall.models.base import Trial
 from footfall.models.ensembles import Boosting, Forest
 from footfall.operators import passes
-from tests.support import planted, vector_frame
+from tests.support import fetch, planted, vector_frame
 
 SIZE = 1_000
 
@@ -78,6 +78,21 @@ def test_waves_of_fits_find_the_bins_of_a_subset_once(rows, monkeypatch, calls_o
     assert len(searches) == 1
 
 
+def test_forests_inside_a_larger_one_are_not_grown_again_and_score_the_same(rows, monkeypatch, calls_of):
+    monkeypatch.setattr(ensembles, "TREES_PER_PART", 2)
+    inside = [Forest(2, None), Forest(4, 3), Forest(2, 0), Forest(6, 1), Forest(4, 5, max_features="log2")]
+    apart = [Forest(4, None), Forest(6, 2), Forest(3, 2), Forest(2, 3, min_split=200), Forest(2, 2, seed=7)]
+    fits = [*((forest, "true") for forest in inside + apart), (Forest(2, 2), "half = 0")]
+    rows, (vectors, _) = rows.selectExpr("*", "visitorid % 2 AS half"), planted(SIZE)
+    with sharding.Shards(rows, ["half = 0"]) as shards:
+        expected = [model.probability(vectors) for model in Forest.fit_together(shards, fits)]
+
+    grown = calls_of(ensembles, "_grow")
+    scores = fetch(Forest.score_trials(rows, [Trial(*fit, "true") for fit in fits]), "trial", "visitorid")
+    np.testing.assert_array_equal(scores.prob, np.concatenate(expected))
+    assert {(part.learner, part.subset) for _, parts, _ in grown for part in parts} == set(fits[len(inside) :])
+
+
 def test_many_shards_share_a_task(spark, rows, monkeypatch, calls_of):
     cores, learner = spark.sparkContext.defaultParallelism, Boosting(rounds=1, max_depth=2)
     on_four_shards = learner.fit(rows).trees
