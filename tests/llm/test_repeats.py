@@ -76,3 +76,17 @@ def test_the_repeated_passage_query_matches_counting_all_windows(spark, tiny_dir
         for key, size, spans, kept in expected_rows(stored_texts(tiny_dir), 400)
     ]
     assert rows_of(queries.repeated_passages(spark, tiny_dir)) == expected
+
+
+def test_the_repeated_passage_query_goes_by_bytes_and_not_by_words(spark, tmp_path):
+    # Made up for the test: 100 words in 399 bytes, and one word of 200 characters in 400 bytes.
+    wordy, wide = " ".join(map(str, range(100, 200))), "".join(map(chr, range(0x100, 0x100 + 200)))
+    texts = [f"<{wordy}>", f"[{wordy}]", f"<{wide}>", f"[{wide}]"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    digests = [hashlib.sha256(kept.encode()).hexdigest() for kept in (*texts[:2], "<>", "[]")]
+    assert rows_of(queries.repeated_passages(spark, str(tmp_path))) == [
+        (0, 401, 0, 0, digests[0]),
+        (1, 401, 0, 0, digests[1]),
+        (2, 402, 400, 1, digests[2]),
+        (3, 402, 400, 1, digests[3]),
+    ]
